@@ -1,44 +1,76 @@
-"""Stored tables and the shared working folder.
+"""Stored tables and the shared working folders.
 
-Results are saved as catalog tables (``saveAsTable``), which on a cluster
-live in the shared warehouse. Lineage is cut with ``checkpoint()`` into the
-folder the cluster names in ``spark.checkpoint.dir``; only when that is
-unset (local runs and tests) is a folder under the warehouse used instead.
+Results are stored as Parquet tables under a workspace folder: the session
+setting ``spark.geoweave.workspace`` when given, else ``geoweave`` under the
+SQL warehouse, which on a cluster is shared storage. Each stored table is
+also registered as a temporary view of the same name (non-word characters
+as ``_``) for SQL use.
+
+Lineage is cut with ``checkpoint()`` into the folder the cluster names in
+``spark.checkpoint.dir``; only when that is unset (local runs and tests) is a
+folder under the workspace used instead.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
+WORKSPACE_CONF = "spark.geoweave.workspace"
+
 
-def warehouse_dir(spark: SparkSession) -> str:
-    path = spark.conf.get("spark.sql.warehouse.dir")
+def _strip_scheme(path: str) -> str:
     return path[len("file:") :] if path.startswith("file:") else path
 
 
+def workspace(spark: SparkSession) -> str:
+    configured = spark.conf.get(WORKSPACE_CONF, None)
+    if configured:
+        return configured.rstrip("/")
+    return f"{_strip_scheme(spark.conf.get('spark.sql.warehouse.dir')).rstrip('/')}/geoweave"
+
+
+def table_path(spark: SparkSession, name: str) -> str:
+    return f"{workspace(spark)}/{name}"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set under the warehouse when unset."""
+    """The session's checkpoint folder, set under the workspace only when unset."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    path = configured or f"{warehouse_dir(spark).rstrip('/')}/_checkpoints"
-    spark.sparkContext.setCheckpointDir(path)
-    return spark.sparkContext.getCheckpointDir() or path
+    spark.sparkContext.setCheckpointDir(configured or f"{workspace(spark)}/_checkpoints")
+    return spark.sparkContext.getCheckpointDir()
 
 
 def write_table(df: DataFrame, name: str, mode: str = "overwrite", **options) -> DataFrame:
-    """Saves ``df`` as catalog table ``name`` and returns the stored rows.
+    """Stores ``df`` as table ``name`` and returns the stored rows.
 
     ``mode='errorifexists'`` fails when the table is already there, as a
-    ``CREATE TABLE AS`` does.
+    ``CREATE TABLE AS`` does; ``overwrite`` replaces it.
     """
-    writer = df.write.mode(mode).format("parquet")
+    spark = df.sparkSession
+    path = table_path(spark, name)
+    writer = df.write.mode(mode)
     for key, value in options.items():
         writer = writer.option(key, value)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+    writer.parquet(path)
+    return read_table(spark, name)
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    stored = spark.read.parquet(table_path(spark, name))
+    stored.createOrReplaceTempView(re.sub(r"\W", "_", name))
+    return stored
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
+    """True when a stored table folder with a commit marker exists."""
+    jvm_path = table_path(spark, name)
+    try:
+        spark.read.parquet(jvm_path).schema
+    except Exception:
+        return False
+    return True
