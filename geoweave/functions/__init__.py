@@ -37,6 +37,8 @@ __all__ = [
     "union_all",
     "union_agg",
     "shared_points",
+    "point",
+    "near_length",
     "round_half_up",
     "round_sum",
 ]
@@ -154,6 +156,16 @@ def shared_points(a, b) -> Column:
     return _call("geo_shared_points", a, b)
 
 
+def point(x, y) -> Column:
+    """A 2D point as WKB."""
+    return _call("geo_point", x, y)
+
+
+def near_length(line, others, d) -> Column:
+    """Length of ``line`` lying within ``d`` of any shape in the array ``others`` (exact)."""
+    return _call("geo_near_length", line, others, F.lit(float(d)) if isinstance(d, (int, float)) else d)
+
+
 def round_half_up(col, digits: int = 2) -> Column:
     """Decimal rounding with halves away from zero (Spark's ``round``)."""
     return F.round(_c(col), digits)

@@ -33,6 +33,9 @@ SRID = 3005
 HA = 10_000.0
 KM2 = 1_000_000.0
 KM = 1_000.0
+# Grid cell edge for the spatial joins: a tuning knob sized to the larger
+# features (watersheds are a few km across); answers do not depend on it.
+CELL_M = 2_500.0
 
 
 def _layer(spark, base_dir, name, **kw) -> DataFrame:
@@ -49,7 +52,7 @@ def watershed_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ids of watersheds meeting at least one selected habitat area."""
     sheds = usable(_layer(spark, base_dir, "watersheds")).select("WATERSHED_FEATURE_ID", GEOMETRY, BBOX)
     wha = usable(selected_habitat(spark, base_dir)).select(GEOMETRY, BBOX)
-    return SJ.semi_join(sheds, wha).select("WATERSHED_FEATURE_ID").distinct()
+    return SJ.semi_join(sheds, wha, cell_size=CELL_M).select("WATERSHED_FEATURE_ID").distinct()
 
 
 def selected_watersheds(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -61,18 +64,18 @@ def selected_watersheds(spark: SparkSession, base_dir: str) -> DataFrame:
 def harvested_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
     blocks = _layer(spark, base_dir, "cut_blocks").filter(F.col("HARVEST_YEAR") >= HARVEST_FROM_YEAR)
     blocks = usable(blocks).select("VEG_CONSOLIDATED_CUT_BLOCK_ID", "HARVEST_YEAR", GEOMETRY, BBOX)
-    return SJ.semi_join(blocks, usable(selected_watersheds(spark, base_dir)))
+    return SJ.semi_join(blocks, usable(selected_watersheds(spark, base_dir)), cell_size=CELL_M)
 
 
 def approved_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
     auths = _layer(spark, base_dir, "harvest_auths").filter(F.col("LIFE_CYCLE_STATUS_CODE") == APPROVED_STATUS)
     auths = usable(auths).select("MAP_LABEL", GEOMETRY, BBOX)
-    return SJ.semi_join(auths, usable(selected_watersheds(spark, base_dir)))
+    return SJ.semi_join(auths, usable(selected_watersheds(spark, base_dir)), cell_size=CELL_M)
 
 
 def streams_meeting(spark: SparkSession, base_dir: str) -> DataFrame:
     streams = usable(_layer(spark, base_dir, "stream_lines")).select("LINEAR_FEATURE_ID", GEOMETRY, BBOX)
-    return SJ.semi_join(streams, usable(selected_watersheds(spark, base_dir)))
+    return SJ.semi_join(streams, usable(selected_watersheds(spark, base_dir)), cell_size=CELL_M)
 
 
 # --- extracts, as stored layers -------------------------------------------
@@ -114,7 +117,7 @@ def _with_area(layer: DataFrame, name: str, divisor: float) -> DataFrame:
 
 
 def _overlay(blocks: DataFrame, zones: DataFrame, columns: list[str]) -> DataFrame:
-    pairs = SJ.overlap_join(blocks, zones, "_overlap")
+    pairs = SJ.overlap_join(blocks, zones, "_overlap", cell_size=CELL_M)
     pairs = pairs.withColumn("INTRSCT_AREA_HA", G.round_half_up(F.col("_overlap") / HA))
     return pairs.select(*columns).dropDuplicates()
 
@@ -171,7 +174,7 @@ def usable_roads(spark: SparkSession, base_dir: str) -> DataFrame:
 def _road_density(zones: DataFrame, zone_cols: list[str], roads: DataFrame) -> DataFrame:
     z = usable(zones).select(*zone_cols, GEOMETRY, BBOX)
     z = z.withColumn("WSH_AREA_sqKM", G.round_half_up(G.area(GEOMETRY) / KM2))
-    pairs = SJ.intersects_join(roads, z)
+    pairs = SJ.intersects_join(roads, z, cell_size=CELL_M)
     cols = [*zone_cols[:1], *zone_cols[1:], "INTEGRATED_ROADS_ID", "WSH_AREA_sqKM", "RDS_LENGTH_km"]
     return pairs.select(*cols).dropDuplicates()
 

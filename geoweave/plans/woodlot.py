@@ -25,6 +25,8 @@ RETIRED = "RETIRED"
 WOODLOT_DISTANCE_M = 500.0
 DEFERRAL_DISTANCE_M = 5_000.0
 HA = 10_000.0
+# Grid cell edge for the overlap joins (a tuning knob; answers do not depend on it).
+CELL_M = 2_000.0
 WOODLOT_COLUMNS = [
     "FOREST_FILE_ID", "MAP_BLOCK_ID", "ML_TYPE_CODE", "MAP_LABEL", "WDLT_AREA_HA",
     "LIFE_CYCLE_STATUS_CODE", "CLIENT_NUMBER", "CLIENT_NAME", "ADMIN_DISTRICT_CODE",
@@ -82,7 +84,7 @@ def _summed_overlaps(woodlots: DataFrame, partners: DataFrame, name: str) -> Dat
     pairs are all unmatched sums to NULL; touch-only pairs give 0.00.
     """
     left = woodlots.select("MAP_LABEL", "WDLT_AREA_HA", GEOMETRY, BBOX)
-    pairs = SJ.left_join(left, partners.select(GEOMETRY, BBOX), "_overlap")
+    pairs = SJ.left_join(left, partners.select(GEOMETRY, BBOX), "_overlap", cell_size=CELL_M)
     per_pair = pairs.select("MAP_LABEL", "WDLT_AREA_HA", G.round_half_up(F.col("_overlap") / HA).alias("_ha"))
     return per_pair.groupBy("MAP_LABEL", "WDLT_AREA_HA").agg(G.round_sum("_ha").alias(name))
 

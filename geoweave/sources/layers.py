@@ -78,9 +78,11 @@ def to_layer(
     if empty_as_null:
         geom = F.when(~G.is_empty(geom), geom)
     attrs = [F.col(f"`{c}`") for c in df.columns if c != src and c.lower() not in (GEOMETRY, BBOX)]
-    out = df.select(*attrs, geom.alias(GEOMETRY, metadata=geometry_field_metadata(srid)))
+    # The generator keeps later filters from inlining (and re-running) the parse.
+    out = df.select(*attrs, F.explode(F.array(geom)).alias(GEOMETRY))
+    out = out.withColumn(GEOMETRY, F.col(GEOMETRY).alias(GEOMETRY, metadata=geometry_field_metadata(srid)))
     if with_bbox:
-        out = out.withColumn(BBOX, G.bbox(GEOMETRY))
+        out = out.select("*", F.explode(F.array(G.bbox(GEOMETRY))).alias(BBOX))
     return out
 
 
