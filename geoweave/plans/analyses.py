@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from geoweave import functions as G
 from geoweave.operators import spatial_join as SJ
+from geoweave.operators.components import connected_components
+from geoweave.operators.nearest import nearest
 from geoweave.operators.dissolve import dissolve
 from geoweave.operators.latest import latest_by_key
 from geoweave.plans import habitat
@@ -435,3 +437,51 @@ def road_stream_crossings(spark: SparkSession, base_dir: str) -> DataFrame:
     inside = SJ.intersects_join(located.select(*keys, GEOMETRY, BBOX), sheds, cell_size=CELL_M)
     owner = inside.groupBy(*keys).agg(F.min("WATERSHED_FEATURE_ID").alias("WATERSHED_FEATURE_ID"))
     return points.join(owner, keys, "left").select(*keys, "WATERSHED_FEATURE_ID")
+
+
+# --- networks and patches ---------------------------------------------------------
+
+
+def _self_meeting_pairs(layer: DataFrame, key: str) -> DataFrame:
+    """Pairs of different ids whose shapes share a point, each unordered pair once."""
+    a = layer.select(F.col(key).alias("src"), GEOMETRY, BBOX)
+    b = layer.select(F.col(key).alias("dst"), GEOMETRY, BBOX)
+    cands = SJ.candidate_pairs(a, b, CELL_M).filter(F.col("src") < F.col("dst"))
+    return cands.filter(G.intersects(SJ.L_GEOM, SJ.R_GEOM)).select("src", "dst")
+
+
+def road_network_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each road labelled with its connected network (roads sharing any point are linked)."""
+    roads = road_lines(spark, base_dir).select("INTEGRATED_ROADS_ID", GEOMETRY, BBOX, G.length(GEOMETRY).alias("_len"))
+    roads = roads.persist()
+    labels = connected_components(roads.select("INTEGRATED_ROADS_ID"), _self_meeting_pairs(roads, "INTEGRATED_ROADS_ID"),
+                                  "INTEGRATED_ROADS_ID")
+    sized = labels.join(roads.select("INTEGRATED_ROADS_ID", "_len"), "INTEGRATED_ROADS_ID")
+    nets = sized.groupBy("component").agg(F.count(F.lit(1)).alias("NETWORK_SIZE"), (F.sum("_len") / KM).alias("NETWORK_KM"))
+    out = sized.join(nets, "component").select(
+        "INTEGRATED_ROADS_ID", F.col("component").alias("NETWORK_ID"), "NETWORK_SIZE", "NETWORK_KM"
+    )
+    return write_table(out, "road_networks")
+
+
+def cut_block_patches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current blocks that touch or overlap merged into patches, with size and year range."""
+    blocks = usable(current_blocks(spark, base_dir)).select(BLOCK_ID, "HARVEST_YEAR", GEOMETRY, BBOX).persist()
+    labels = connected_components(blocks.select(BLOCK_ID), _self_meeting_pairs(blocks, BLOCK_ID), BLOCK_ID)
+    members = blocks.join(labels, BLOCK_ID)
+    patches = dissolve(members.select("component", GEOMETRY, BBOX), ["component"], tile_size=CELL_M, name="_u")
+    stats = members.groupBy("component").agg(
+        F.count(F.lit(1)).alias("BLOCKS"), F.min("HARVEST_YEAR").alias("MIN_YEAR"), F.max("HARVEST_YEAR").alias("MAX_YEAR")
+    )
+    out = stats.join(patches, "component").select(
+        F.col("component").alias("PATCH_ID"), "BLOCKS", (G.area("_u") / HA).alias("AREA_HA"), "MIN_YEAR", "MAX_YEAR"
+    )
+    return write_table(out, "cut_block_patches")
+
+
+def nearest_road_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each current usable block, the nearest road and its distance (ties to the smallest id)."""
+    blocks = usable(current_blocks(spark, base_dir)).select(BLOCK_ID, GEOMETRY, BBOX)
+    roads = road_lines(spark, base_dir).select("INTEGRATED_ROADS_ID", GEOMETRY, BBOX)
+    near = nearest(blocks, roads, BLOCK_ID, "INTEGRATED_ROADS_ID")
+    return near.select(BLOCK_ID, F.col("NEAREST").alias("NEAREST_ROAD_ID"), F.col("DISTANCE").alias("DISTANCE_M"))

@@ -12,6 +12,7 @@ delivered tables as ``<name>.parquet``, and returns a DataFrame.
 
 from __future__ import annotations
 
+import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -225,3 +226,65 @@ def road_density_wshd(spark: SparkSession, base_dir: str) -> DataFrame:
 def road_density_wha(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every road meeting a selected habitat area: its km² (as WSH_AREA_sqKM) and whole road km."""
     return write_table(road_density_wha_frame(spark, base_dir), "road_density_wha")
+
+
+def _stored_layer(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Writes an extract and reads it back as a layer (with its box) for later steps."""
+    stored = write_table(df, name)
+    return stored.withColumn(BBOX, G.bbox(GEOMETRY))
+
+
+def run_habitat_overlay(spark: SparkSession, base_dir: str, prefix: str = "habitat_run") -> DataFrame:
+    """Runs the whole habitat overlay job from the delivered tables.
+
+    Selects watershed ids, writes the five extract layers, computes the six
+    overlays from the stored extracts (so each source is read and filtered
+    once), writes them de-duplicated, and returns OUTPUT_NAME and ROW_COUNT per
+    result. The elapsed time is logged. An empty id set gives empty extracts
+    and zero counts.
+    """
+    log = logging.getLogger(__name__)
+    start = time.time()
+    sheds = _stored_layer(spark, f"{prefix}/extract_watersheds",
+                          selected_watersheds(spark, base_dir).select("WATERSHED_FEATURE_ID", GEOMETRY))
+    wha = _stored_layer(spark, f"{prefix}/extract_wha",
+                        selected_habitat(spark, base_dir).select("WHA_TAG", "FEATURE_NOTES", GEOMETRY))
+    blocks = _layer(spark, base_dir, "cut_blocks").filter(F.col("HARVEST_YEAR") >= HARVEST_FROM_YEAR)
+    blocks = usable(blocks).select("VEG_CONSOLIDATED_CUT_BLOCK_ID", "HARVEST_YEAR", GEOMETRY, BBOX)
+    harvested = _stored_layer(spark, f"{prefix}/extract_harvested",
+                              SJ.semi_join(blocks, usable(sheds), cell_size=CELL_M).drop(BBOX))
+    auths = _layer(spark, base_dir, "harvest_auths").filter(F.col("LIFE_CYCLE_STATUS_CODE") == APPROVED_STATUS)
+    auths = usable(auths).select("MAP_LABEL", GEOMETRY, BBOX)
+    approved = _stored_layer(spark, f"{prefix}/extract_approved",
+                             SJ.semi_join(auths, usable(sheds), cell_size=CELL_M).drop(BBOX))
+    streams = usable(_layer(spark, base_dir, "stream_lines")).select("LINEAR_FEATURE_ID", GEOMETRY, BBOX)
+    write_table(SJ.semi_join(streams, usable(sheds), cell_size=CELL_M).drop(BBOX), f"{prefix}/extract_streams")
+
+    wha_cols, shed_cols = ["WHA_TAG", "FEATURE_NOTES"], ["WATERSHED_FEATURE_ID"]
+    roads = usable_roads(spark, base_dir)
+    frames = {}
+    for name, blk, zones, zcols, zarea, cols in [
+        ("ctb_harvested_wha", harvested, wha, wha_cols, "WHA_AREA_HA",
+         ["VEG_CONSOLIDATED_CUT_BLOCK_ID", "HARVEST_YEAR", *wha_cols, "CTB_AREA_HA", "WHA_AREA_HA", "INTRSCT_AREA_HA"]),
+        ("ctb_harvested_wshd", harvested, sheds, shed_cols, "WSH_AREA_HA",
+         ["VEG_CONSOLIDATED_CUT_BLOCK_ID", "HARVEST_YEAR", *shed_cols, "CTB_AREA_HA", "WSH_AREA_HA", "INTRSCT_AREA_HA"]),
+        ("ctb_approved_wha", approved, wha, wha_cols, "WHA_AREA_HA",
+         ["MAP_LABEL", *wha_cols, "CTB_AREA_HA", "WHA_AREA_HA", "INTRSCT_AREA_HA"]),
+        ("ctb_approved_wshd", approved, sheds, shed_cols, "WSH_AREA_HA",
+         ["MAP_LABEL", *shed_cols, "CTB_AREA_HA", "WSH_AREA_HA", "INTRSCT_AREA_HA"]),
+    ]:
+        b, z = _blocks_and_zones(blk, zones, zcols, zarea)
+        frames[name] = _overlay(b, z, cols)
+    frames["road_density_wshd"] = _road_density(sheds, shed_cols, roads)
+    frames["road_density_wha"] = _road_density(wha, wha_cols, roads)
+    counts = []
+    for name, frame in frames.items():
+        stored = write_table(frame, f"{prefix}/{name}")
+        counts.append((name, stored.count()))
+    log.info("habitat overlay finished in %.0f s", time.time() - start)
+    return spark.createDataFrame(counts, "OUTPUT_NAME string, ROW_COUNT bigint")
+
+
+def habitat_overlay_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The habitat overlay job end to end; one row per written overlay result."""
+    return run_habitat_overlay(spark, base_dir)
