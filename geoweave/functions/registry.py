@@ -98,11 +98,39 @@ def build_jar() -> Path:
     return jar
 
 
+def package_zip() -> Path:
+    """Zips the Python package (once per content version) for shipping to executors."""
+    import zipfile
+
+    root = _JAVA_ROOT.parent.parent
+    files = sorted(p for p in root.rglob("*.py") if "_build" not in p.parts)
+    digest = hashlib.sha256()
+    for f in files:
+        digest.update(str(f.relative_to(root.parent)).encode())
+        digest.update(f.read_bytes())
+    target = _BUILD_DIR / f"geoweave-py-{digest.hexdigest()[:16]}.zip"
+    if target.exists():
+        return target
+    _BUILD_DIR.mkdir(parents=True, exist_ok=True)
+    fd, staged = tempfile.mkstemp(suffix=".zip", dir=_BUILD_DIR)
+    os.close(fd)
+    with zipfile.ZipFile(staged, "w") as zf:
+        for f in files:
+            zf.write(f, str(f.relative_to(root.parent)))
+    os.replace(staged, target)
+    return target
+
+
 def register(spark: SparkSession) -> None:
-    """Makes every ``geo_*`` function callable in this session (idempotent)."""
+    """Makes every ``geo_*`` function callable in this session (idempotent).
+
+    Also ships this Python package to the executors, for the parts that run
+    Python in tasks (the shapefile reader and writer).
+    """
     with _LOCK:
         if spark.catalog.functionExists("geo_union_agg"):
             return
+        spark.sparkContext.addPyFile(str(package_zip()))
         jar = build_jar()
         spark.sql(f"ADD JAR '{jar}'")
         for name, (cls, rtype) in SCALAR_FUNCTIONS.items():
