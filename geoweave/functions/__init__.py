@@ -39,6 +39,7 @@ __all__ = [
     "shared_points",
     "point",
     "near_length",
+    "area_in",
     "round_half_up",
     "round_sum",
 ]
@@ -166,6 +167,15 @@ def near_length(line, others, d) -> Column:
     return _call("geo_near_length", line, others, F.lit(float(d)) if isinstance(d, (int, float)) else d)
 
 
+# Square metres per named area unit.
+AREA_UNITS = {"sqm": 1.0, "hectare": 10_000.0, "sqkm": 1_000_000.0}
+
+
+def area_in(col, unit: str = "hectare") -> Column:
+    """Planar area in a named unit: 'sqm', 'hectare' or 'sqkm' (coordinates in metres)."""
+    return area(col) / F.lit(AREA_UNITS[unit.lower()])
+
+
 def round_half_up(col, digits: int = 2) -> Column:
     """Decimal rounding with halves away from zero (Spark's ``round``)."""
     return F.round(_c(col), digits)

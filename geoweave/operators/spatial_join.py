@@ -55,6 +55,20 @@ def _cells(df: DataFrame, box: str, cell: float, expand: float, prefix: str) ->
     )
 
 
+def layer_srid(layer: DataFrame) -> int | None:
+    """SRID recorded in the geometry field's metadata, if any."""
+    if GEOMETRY not in layer.columns:
+        return None
+    return layer.schema[GEOMETRY].metadata.get("srid")
+
+
+def check_same_srid(left: DataFrame, right: DataFrame) -> None:
+    """Raises when both layers carry known SRIDs that differ (coordinates would not compare)."""
+    a, b = layer_srid(left), layer_srid(right)
+    if a is not None and b is not None and a != b:
+        raise ValueError(f"layers are in different coordinate systems: SRID {a} and SRID {b}")
+
+
 def _prepare(layer: DataFrame, geom: str, box: str) -> DataFrame:
     return (
         layer.filter(F.col(BBOX).isNotNull())
@@ -74,6 +88,7 @@ def candidate_pairs(
     Output: left attributes, right attributes, ``l_geometry``, ``r_geometry``.
     Each pair appears exactly once.
     """
+    check_same_srid(left, right)
     if cell_size is None:
         cell_size = estimate_cell_size(left, right) + 2.0 * distance
     cell = float(cell_size)

@@ -485,3 +485,35 @@ def nearest_road_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     roads = road_lines(spark, base_dir).select("INTEGRATED_ROADS_ID", GEOMETRY, BBOX)
     near = nearest(blocks, roads, BLOCK_ID, "INTEGRATED_ROADS_ID")
     return near.select(BLOCK_ID, F.col("NEAREST").alias("NEAREST_ROAD_ID"), F.col("DISTANCE").alias("DISTANCE_M"))
+
+
+# --- region lookups on clustered storage -----------------------------------------
+
+
+def aoi_roads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Roads meeting the first area of interest, with whole and inside lengths in km.
+
+    Reads the location-clustered road layer: the AOI's box becomes plain
+    comparisons on ``bbox`` fields that Parquet uses to skip row groups,
+    then the exact test runs against the broadcast one-row AOI.
+    """
+    from geoweave.plans.layer_jobs import write_clustered_layer
+    from geoweave.plans.woodlot import first_aoi
+    from geoweave.sources.clustered import region_filter
+
+    stored = write_clustered_layer(spark, base_dir)
+    aoi = first_aoi(spark, base_dir)
+    box = aoi.select(BBOX).first()[0]
+    if box is None:
+        # No usable AOI shape: no road can meet it.
+        return stored.limit(0).select("INTEGRATED_ROADS_ID", "ROAD_CLASS", "CLIENT_NUMBER",
+                                      F.lit(0.0).alias("LENGTH_KM"), F.lit(0.0).alias("INSIDE_KM"))
+    candidates = stored.filter(region_filter(box.xmin, box.ymin, box.xmax, box.ymax))
+    inside = SJ.near_region(candidates, aoi, 0.0)
+    # The AOI is one row by construction; its shape rides along as a literal.
+    aoi_wkb = aoi.select(GEOMETRY).first()[0]
+    return inside.select(
+        "INTEGRATED_ROADS_ID", "ROAD_CLASS", "CLIENT_NUMBER",
+        (G.length(GEOMETRY) / KM).alias("LENGTH_KM"),
+        (G.clipped_length(GEOMETRY, F.lit(bytes(aoi_wkb))) / KM).alias("INSIDE_KM"),
+    )

@@ -126,3 +126,15 @@ def test_quarantine_and_clean_split_every_row(spark, sf001):
     reasons = {r.REASON for r in bad.collect()}
     assert reasons <= {"null", "unparseable", "empty", "unclosed_ring", "invalid"}
     assert "unclosed_ring" in reasons
+
+
+def test_aoi_roads_match_brute_force(spark, sf001):
+    views(spark, sf001, ["roads", "aoi_areas"])
+    sql = """
+    WITH aoi AS (SELECT geo_from_wkb(SHAPE) AS g FROM raw_aoi_areas ORDER BY AOI_ID LIMIT 1)
+    SELECT r.INTEGRATED_ROADS_ID FROM raw_roads r CROSS JOIN aoi
+    WHERE geo_bbox(geo_from_wkb(r.SHAPE)) IS NOT NULL AND geo_intersects(geo_from_wkb(r.SHAPE), aoi.g)
+    """
+    want = rows(spark.sql(sql))
+    got = rows(analyses.aoi_roads(spark, sf001).select("INTEGRATED_ROADS_ID"))
+    assert got == want and want

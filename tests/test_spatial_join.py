@@ -85,3 +85,12 @@ def test_overlap_is_symmetric_and_bounded(spark):
     assert ov[(0, 1)] == ov[(1, 0)] == 25.0
     assert ov[(0, 2)] == 0.0  # touching edge
     assert (0, 3) not in ov
+
+
+def test_layers_in_different_systems_are_refused(spark):
+    import pytest
+
+    left = to_layer(spark.createDataFrame([(1, rect(0, 0, 1, 1))], "a int, GEOMETRY string"), srid=3005)
+    right = to_layer(spark.createDataFrame([(1, rect(0, 0, 1, 1))], "b int, GEOMETRY string"), srid=4326)
+    with pytest.raises(ValueError):
+        SJ.intersects_join(left, right, 1.0)
