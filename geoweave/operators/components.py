@@ -29,21 +29,27 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
-    both = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).union(
-        edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
+    both = edges.select(F.col("src").cast("long").alias("a"), F.col("dst").cast("long").alias("b")).union(
+        edges.select(F.col("dst").cast("long").alias("a"), F.col("src").cast("long").alias("b"))
     ).filter(F.col("a") != F.col("b")).distinct().checkpoint()
-    labels = nodes.select(F.col(node).alias("id"), F.col(node).alias("label")).checkpoint()
+    labels = nodes.select(F.col(node).cast("long").alias("id"), F.col(node).cast("long").alias("label")).checkpoint()
     for _ in range(MAX_ROUNDS):
-        offers = both.join(labels.withColumnRenamed("id", "b"), "b").select(F.col("a").alias("id"), "label")
-        merged = labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label"))
+        offers = both.join(labels.withColumnRenamed("id", "b"), "b").select(
+            F.col("a").alias("id"), "label", F.lit(None).cast("long").alias("old")
+        )
+        mine = labels.select("id", "label", F.col("label").cast("long").alias("old"))
+        merged = mine.unionByName(offers.withColumn("label", F.col("label").cast("long"))).groupBy("id").agg(
+            F.min("label").alias("label"), F.max("old").alias("old")
+        )
         parent = merged.select(F.col("id").alias("label"), F.col("label").alias("grand"))
         jumped = merged.join(parent, "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
+            "id", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"), "old"
         ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").filter(F.col("label") != F.col("old")).count()
-        labels = jumped
+        changed = jumped.filter(F.col("label") != F.col("old")).count()
+        labels = jumped.select("id", "label")
         if changed == 0:
             break
     else:
         raise RuntimeError("connected components did not converge")
-    return labels.select(F.col("id").alias(node), F.col("label").alias("component"))
+    id_type = nodes.schema[node].dataType
+    return labels.select(F.col("id").cast(id_type).alias(node), F.col("label").cast(id_type).alias("component"))
