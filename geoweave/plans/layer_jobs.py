@@ -30,7 +30,7 @@ from geoweave.sources.layers import (
     read_source,
     to_layer,
 )
-from geoweave.sources.store import read_table, table_exists, table_path, write_table
+from geoweave.sources.store import checkpoint_dir, read_table, table_exists, write_table
 
 SRID = 3005
 # All delivered vector layers, in the order they are profiled and validated.
@@ -299,8 +299,6 @@ def _upsert(spark: SparkSession, base_dir: str, name: str, key: str, order_col:
     merged = merge_latest(current, delivery, key, order_col)
     if current is not None:
         # Materialize before replacing the table the merge reads from.
-        from geoweave.sources.store import checkpoint_dir
-
         checkpoint_dir(spark)
         merged = merged.checkpoint()
     return write_table(merged, target)

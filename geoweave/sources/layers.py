@@ -21,19 +21,9 @@ GEOMETRY_NAMES = ("geometry", "shape", "geom", "wkt", "wkb", "the_geom")
 
 
 def read_source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Reads one delivered table ``<base_dir>/<name>.parquet``.
-
-    Geometry parsing and validation are CPU-heavy per row, so a source that
-    arrives as fewer splits than the cluster has cores (one large row group,
-    say) is spread round-robin over all cores first. Sources with many splits
-    are read as they are, with no extra shuffle.
-    """
+    """Reads one delivered table ``<base_dir>/<name>.parquet`` (scan splits as stored)."""
     G.register(spark)
-    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
 def geometry_column(df: DataFrame) -> str:

@@ -67,10 +67,14 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
-    """True when a stored table folder with a commit marker exists."""
-    jvm_path = table_path(spark, name)
+    """True when the stored table was completely written (its ``_SUCCESS`` marker exists).
+
+    A write that stopped partway leaves no marker, so it never counts as a
+    stored table. Path resolution happens when the reader loads, on any
+    file system Spark supports.
+    """
     try:
-        spark.read.parquet(jvm_path).schema
+        spark.read.text(f"{table_path(spark, name)}/_SUCCESS")
     except Exception:
         return False
     return True

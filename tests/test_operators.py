@@ -4,7 +4,6 @@ import datetime as dt
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from geoweave import functions as G
 from geoweave.operators.dissolve import dissolve
@@ -81,3 +80,14 @@ def test_clustered_write_round_trips_and_pushes_box_filters(spark, tmp_path):
     assert Counter(r.id for r in back.collect()) == Counter(r[0] for r in rows)
     plan = back.filter(region_filter(0, 0, 100, 100))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "bbox.xmin" in plan
+
+
+def test_partial_table_is_not_taken_as_stored(spark, tmp_path):
+    from geoweave.sources.store import table_exists, table_path, write_table
+
+    write_table(spark.range(5), "complete_table")
+    assert table_exists(spark, "complete_table")
+    # A folder with data files but no commit marker, as left by a stopped write.
+    spark.range(3).write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        table_path(spark, "partial_table"))
+    assert not table_exists(spark, "partial_table")
