@@ -24,9 +24,10 @@ from geoweave.sources.layers import BBOX, GEOMETRY
 L_GEOM, R_GEOM = "l_geometry", "r_geometry"
 _LB, _RB = "_l_bbox", "_r_bbox"
 MIN_CELL = 1.0
-# Upper bound on the grid cells one box may cover at the chosen cell size; the
-# estimate below keeps ordinary features at a few cells each.
+# Quantile of box extents used to size cells when no size is given.
 CELL_QUANTILE = 0.75
+# How much coarser the second grid is for features over the per-feature cell limit.
+COARSE_FACTOR = 32
 
 
 def estimate_cell_size(*layers: DataFrame, quantile: float = CELL_QUANTILE) -> float:
@@ -77,35 +78,66 @@ def _prepare(layer: DataFrame, geom: str, box: str) -> DataFrame:
     )
 
 
+def _cell_count(box: str, cell: float, expand: float):
+    b = F.col(box)
+    nx = F.floor((b.xmax + F.lit(expand)) / cell) - F.floor((b.xmin - F.lit(expand)) / cell) + 1
+    ny = F.floor((b.ymax + F.lit(expand)) / cell) - F.floor((b.ymin - F.lit(expand)) / cell) + 1
+    return nx * ny
+
+
+def _grid_pairs(lp: DataFrame, rp: DataFrame, cell: float, d: float) -> DataFrame:
+    """Box-overlap pairs of two prepared sides on one grid, each pair in exactly one cell."""
+    lp = _cells(lp, _LB, cell, d, "_l")
+    rp = _cells(rp, _RB, cell, 0.0, "_r")
+    lb, rb = F.col(_LB), F.col(_RB)
+    lxmin, lymin = lb.xmin - F.lit(d), lb.ymin - F.lit(d)
+    lxmax, lymax = lb.xmax + F.lit(d), lb.ymax + F.lit(d)
+    overlap = (lxmin <= rb.xmax) & (rb.xmin <= lxmax) & (lymin <= rb.ymax) & (rb.ymin <= lymax)
+    # The overlap's lower-left corner lies in exactly one cell; keep the pair there only.
+    ref_cell = (F.floor(F.greatest(lxmin, rb.xmin) / cell) == F.col("_lcx")) & (
+        F.floor(F.greatest(lymin, rb.ymin) / cell) == F.col("_lcy")
+    )
+    cond = (F.col("_lcx") == F.col("_rcx")) & (F.col("_lcy") == F.col("_rcy")) & overlap & ref_cell
+    return lp.join(rp, cond, "inner").drop("_lcx", "_lcy", "_rcx", "_rcy")
+
+
 def candidate_pairs(
     left: DataFrame,
     right: DataFrame,
     cell_size: float | None = None,
     distance: float = 0.0,
+    max_cells: int | None = None,
 ) -> DataFrame:
     """Pairs whose boxes overlap once the left box is widened by ``distance``.
 
     Output: left attributes, right attributes, ``l_geometry``, ``r_geometry``.
     Each pair appears exactly once.
+
+    With ``max_cells``, features covering more cells than that (a
+    province-sized area, a long river) are matched on a second grid
+    ``COARSE_FACTOR`` times coarser, so no feature is copied into an
+    unbounded number of cells: small-small pairs meet on the fine grid and
+    every pair with a large member meets on the coarse grid, exactly once.
+    It costs two more joins, so it is off by default.
     """
     check_same_srid(left, right)
     if cell_size is None:
         cell_size = estimate_cell_size(left, right) + 2.0 * distance
     cell = float(cell_size)
+    coarse = cell * COARSE_FACTOR
     d = float(distance)
-    lp = _cells(_prepare(left, L_GEOM, _LB), _LB, cell, d, "_l")
-    rp = _cells(_prepare(right, R_GEOM, _RB), _RB, cell, 0.0, "_r")
-    lb, rb = F.col(_LB), F.col(_RB)
-    lxmin, lymin = lb.xmin - F.lit(d), lb.ymin - F.lit(d)
-    lxmax, lymax = lb.xmax + F.lit(d), lb.ymax + F.lit(d)
-    overlap = (lxmin <= rb.xmax) & (rb.xmin <= lxmax) & (lymin <= rb.ymax) & (rb.ymin <= lymax)
-    # The overlap's lower-left corner lies in exactly one cell; keep the pair there only.
-    ref_cell = (F.floor(F.greatest(lxmin, rb.xmin) / cell) == F.col("_lcx")) & (
-        F.floor(F.greatest(lymin, rb.ymin) / cell) == F.col("_lcy")
+    if max_cells is None:
+        return _grid_pairs(_prepare(left, L_GEOM, _LB), _prepare(right, R_GEOM, _RB), cell, d).drop(_LB, _RB)
+    lp = _prepare(left, L_GEOM, _LB).withColumn("_big", _cell_count(_LB, cell, d) > max_cells)
+    rp = _prepare(right, R_GEOM, _RB).withColumn("_big", _cell_count(_RB, cell, 0.0) > max_cells)
+    small_l, big_l = lp.filter(~F.col("_big")).drop("_big"), lp.filter(F.col("_big")).drop("_big")
+    small_r, big_r = rp.filter(~F.col("_big")).drop("_big"), rp.filter(F.col("_big")).drop("_big")
+    pairs = (
+        _grid_pairs(small_l, small_r, cell, d)
+        .unionByName(_grid_pairs(big_l, rp.drop("_big"), coarse, d))
+        .unionByName(_grid_pairs(small_l, big_r, coarse, d))
     )
-    cond = (F.col("_lcx") == F.col("_rcx")) & (F.col("_lcy") == F.col("_rcy")) & overlap & ref_cell
-    joined = lp.join(rp, cond, "inner")
-    return joined.drop("_lcx", "_lcy", "_rcx", "_rcy", _LB, _RB)
+    return pairs.drop(_LB, _RB)
 
 
 def _once(df: DataFrame, name: str, expr: Column) -> DataFrame:
@@ -118,9 +150,10 @@ def _once(df: DataFrame, name: str, expr: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(expr)).alias(name))
 
 
-def intersects_join(left: DataFrame, right: DataFrame, cell_size: float | None = None) -> DataFrame:
+def intersects_join(left: DataFrame, right: DataFrame, cell_size: float | None = None,
+                    max_cells: int | None = None) -> DataFrame:
     """Inner join on 'the shapes share at least one point' (touching counts)."""
-    pairs = candidate_pairs(left, right, cell_size)
+    pairs = candidate_pairs(left, right, cell_size, max_cells=max_cells)
     return pairs.filter(G.intersects(L_GEOM, R_GEOM))
 
 

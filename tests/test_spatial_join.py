@@ -94,3 +94,13 @@ def test_layers_in_different_systems_are_refused(spark):
     right = to_layer(spark.createDataFrame([(1, rect(0, 0, 1, 1))], "b int, GEOMETRY string"), srid=4326)
     with pytest.raises(ValueError):
         SJ.intersects_join(left, right, 1.0)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(a=rects, b=rects)
+def test_large_features_take_the_coarse_grid_and_still_match_brute_force(spark, a, b):
+    # With a tiny cell most boxes exceed the per-feature cell limit.
+    left, right = layer(spark, "a", a + [(-30, -30, 60, 60)]), layer(spark, "b", b)
+    got = Counter((r.a, r.b) for r in SJ.intersects_join(left, right, 0.3, max_cells=256).select("a", "b").collect())
+    want = Counter((r.a, r.b) for r in brute(left, right, lambda x, y: G.intersects(x, y).eqNullSafe(F.lit(True))).select("a", "b").collect())
+    assert got == want
