@@ -142,6 +142,11 @@ def run_report(spark: SparkSession, base_dir: str, run_date: dt.date | None = No
     return spark.createDataFrame(rows, "SHEET string, ROW_COUNT bigint, TOTAL double")
 
 
+RUN_DATE_CONF = "spark.geoweave.runDate"
+
+
 def woodlot_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The woodlot report run for today's date."""
-    return run_report(spark, base_dir)
+    """The woodlot report for the session's run date (``spark.geoweave.runDate``, YYYY-MM-DD), else today."""
+    configured = spark.conf.get(RUN_DATE_CONF, None)
+    run_date = dt.date.fromisoformat(configured) if configured else None
+    return run_report(spark, base_dir, run_date)
