@@ -83,29 +83,35 @@ def streams_meeting(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extract_watershed_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids of the watersheds meeting any habitat area with one of the selected tags (touching counts)."""
     return watershed_ids(spark, base_dir)
 
 
 def extract_wha(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Habitat areas with a selected tag: tag, notes and 2D geometry (NULL when empty or unreadable), stored."""
     out = selected_habitat(spark, base_dir).select("WHA_TAG", "FEATURE_NOTES", GEOMETRY)
     return write_table(out, "extract_wha")
 
 
 def extract_watersheds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The watersheds found by ``extract_watershed_ids`` with 2D geometry, stored as a layer."""
     out = selected_watersheds(spark, base_dir).select("WATERSHED_FEATURE_ID", GEOMETRY)
     return write_table(out, "extract_watersheds")
 
 
 def extract_harvested(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cut blocks harvested in 2016 or later meeting a selected watershed, one row per input row, stored."""
     out = harvested_blocks(spark, base_dir).select("VEG_CONSOLIDATED_CUT_BLOCK_ID", "HARVEST_YEAR", GEOMETRY)
     return write_table(out, "extract_harvested")
 
 
 def extract_approved(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Harvest authorities with status exactly PENDING meeting a selected watershed, stored."""
     return write_table(approved_blocks(spark, base_dir).select("MAP_LABEL", GEOMETRY), "extract_approved")
 
 
 def extract_streams(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream lines meeting a selected watershed, flattened to 2D, stored."""
     return write_table(streams_meeting(spark, base_dir).select("LINEAR_FEATURE_ID", GEOMETRY), "extract_streams")
 
 

@@ -27,6 +27,7 @@ from geoweave.sources.layers import (
     drop_geometry,
     export_wkt,
     geometry_column,
+    normalize_geometry,
     read_source,
     to_layer,
 )
@@ -211,18 +212,8 @@ def source_refresh_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _import_frame(df: DataFrame) -> DataFrame:
-    """Renames the first geometry column to ``geometry`` (2D, unreadable as NULL) in place."""
-    src = geometry_column(df)
-    cols = []
-    for c in df.columns:
-        if c == src:
-            cols.append(G.from_wkb(c).alias(GEOMETRY, metadata={"geometry": "wkb", "srid": SRID})
-                        if isinstance(df.schema[c].dataType, T.BinaryType)
-                        else G.from_wkt(c).alias(GEOMETRY, metadata={"geometry": "wkb", "srid": SRID}))
-        elif c.lower() not in (GEOMETRY, BBOX):
-            cols.append(F.col(f"`{c}`"))
-    out = df.select(*cols)
-    return out.withColumn(BBOX, G.bbox(GEOMETRY))
+    """The layer with its geometry column named ``geometry`` (2D) in place, plus ``bbox``."""
+    return normalize_geometry(df, srid=SRID).withColumn(BBOX, G.bbox(GEOMETRY))
 
 
 def import_layers(spark: SparkSession, layers: dict[str, DataFrame], prefix: str = "imported",

@@ -86,6 +86,28 @@ def to_layer(
     return out
 
 
+def replace_column(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """All other columns in order, then ``expr`` as ``name`` (the replaced column moves last)."""
+    others = [F.col(f"`{c}`") for c in df.columns if c.lower() != name.lower()]
+    return df.select(*others, expr.alias(name))
+
+
+def normalize_geometry(df: DataFrame, srid: int | None = None) -> DataFrame:
+    """Renames the first geometry column to ``geometry`` in place, as 2D WKB.
+
+    Unreadable shapes become NULL; other columns keep their order. Raises
+    ``ValueError`` when the table has no geometry column.
+    """
+    src = geometry_column(df)
+    cols = []
+    for c in df.columns:
+        if c == src:
+            cols.append(parse_geometry(df, c).alias(GEOMETRY, metadata=geometry_field_metadata(srid)))
+        elif c.lower() not in (GEOMETRY, BBOX):
+            cols.append(F.col(f"`{c}`"))
+    return df.select(*cols)
+
+
 def usable(layer: DataFrame) -> DataFrame:
     """Keeps rows whose geometry decodes, is not empty and (polygons) is valid."""
     return layer.filter(F.col(BBOX).isNotNull() & G.usable(GEOMETRY))
