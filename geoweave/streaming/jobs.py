@@ -5,8 +5,10 @@ bounds a micro-batch), keeps its progress in a checkpoint folder, and writes
 its sink so that a stop and restart neither loses nor repeats a row:
 
 * stateful aggregations (latest version per id, per-tile counts) keep their
-  state in Spark's state store and rewrite the small result table from the
-  complete state each micro-batch;
+  state in Spark's state store and run in update mode: each micro-batch
+  writes only the keys it changed, into a folder named by its batch id
+  (overwritten if the batch is replayed), and the current table is the row
+  of the newest batch per key;
 * append jobs write through the file sink, which commits each micro-batch
   exactly once;
 * jobs writing two outputs per batch use ``foreachBatch`` into folders named
@@ -20,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geoweave import functions as G
 from geoweave.operators import quarantine as Q
@@ -55,13 +58,35 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _overwrite_with(path: str):
+BATCH = "_batch"
+
+
+def _changes_into(path: str):
+    """foreachBatch sink: the batch's changed rows into ``path/_batch=<id>``, idempotently."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
 
     return write
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Rows stored at ``path``, or no rows of ``schema`` when nothing was ever written."""
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        return spark.createDataFrame([], schema)
+
+
+def current_from_changes(spark: SparkSession, path: str, key: str, schema) -> DataFrame:
+    """The newest changed row per key over all committed batches."""
+    columns = schema.fieldNames()
+    with_batch = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+    changes = _read_or_empty(spark, path, with_batch)
+    newest = changes.groupBy(key).agg(F.max(F.struct(F.col(BATCH), *[F.col(c) for c in columns if c != key])).alias("_v"))
+    return newest.select(key, *[F.col("_v").getField(c).alias(c) for c in columns if c != key]).select(*columns)
+
+
 def latest_version_stream(stream: DataFrame, key: str, order_col: str) -> DataFrame:
     """Streaming latest version per key (same rule as ``operators.latest``), kept as state."""
     rest = [c for c in stream.columns if c not in (key, order_col)]
@@ -74,19 +99,19 @@ def cut_block_stream_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current cut-block layer kept up to date from streamed deliveries.
 
     The latest version per block id lives in the state store; each
-    micro-batch rewrites the stored layer from it. Rows whose geometry is
+    micro-batch stores the blocks it changed. Rows whose geometry is
     unusable are also appended to a quarantine table with the reason; they
     still count as versions of their block.
     """
     folder = _folder(spark, base_dir, "cut_blocks")
     stream = stream_source(spark, base_dir, "cut_blocks")
     current = latest_version_stream(stream, BLOCK_ID, "WHEN_UPDATED")
-    _run(current.writeStream.outputMode("complete").foreachBatch(_overwrite_with(f"{folder}/current")),
-         f"{folder}/_checkpoint_current")
+    _run(current.writeStream.outputMode("update").foreachBatch(_changes_into(f"{folder}/changes")),
+         f"{folder}/_checkpoint_changes")
     bad = Q.with_reason(stream_source(spark, base_dir, "cut_blocks")).filter(F.col(Q.REASON).isNotNull())
     _run(bad.select(BLOCK_ID, "WHEN_UPDATED", Q.REASON).writeStream.format("parquet")
          .option("path", f"{folder}/quarantine"), f"{folder}/_checkpoint_quarantine")
-    return spark.read.parquet(f"{folder}/current")
+    return current_from_changes(spark, f"{folder}/changes", BLOCK_ID, stream.schema)
 
 
 def cut_block_stream_habitat_overlay(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,7 +122,7 @@ def cut_block_stream_habitat_overlay(spark: SparkSession, base_dir: str) -> Data
     pairs = SJ.overlap_join(blocks, wha, "OVERLAP_M2", cell_size=CELL_M)
     out = pairs.select(BLOCK_ID, "WHEN_UPDATED", "OBJECTID", "OVERLAP_M2")
     _run(out.writeStream.format("parquet").option("path", f"{folder}/pairs"), f"{folder}/_checkpoint")
-    return spark.read.parquet(f"{folder}/pairs")
+    return _read_or_empty(spark, f"{folder}/pairs", out.schema)
 
 
 def road_tile_stream_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,9 +135,9 @@ def road_tile_stream_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.sum(length) / 1_000.0).alias("KM"),
         F.sum(F.when(F.col("CLIENT_NUMBER") == BUSY_CLIENT, 1).otherwise(0)).cast("bigint").alias("HOT_CLIENT_ROADS"),
     )
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_with(f"{folder}/counts")),
-         f"{folder}/_checkpoint")
-    return spark.read.parquet(f"{folder}/counts")
+    _run(counts.writeStream.outputMode("update").foreachBatch(_changes_into(f"{folder}/changes")),
+         f"{folder}/_checkpoint_changes")
+    return current_from_changes(spark, f"{folder}/changes", "MAP_TILE", counts.schema)
 
 
 def stream_geometry_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -127,5 +152,7 @@ def stream_geometry_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
             "overwrite").parquet(f"{folder}/quarantine/batch={batch_id}")
         checked.unpersist()
 
-    _run(stream_source(spark, base_dir, "tenures").writeStream.foreachBatch(split), f"{folder}/_checkpoint")
-    return spark.read.parquet(f"{folder}/quarantine").select("INTRID_SID", "WHEN_UPDATED", Q.REASON)
+    source = stream_source(spark, base_dir, "tenures")
+    _run(source.writeStream.foreachBatch(split), f"{folder}/_checkpoint")
+    schema = source.select("INTRID_SID", "WHEN_UPDATED", F.lit("").alias(Q.REASON)).schema
+    return _read_or_empty(spark, f"{folder}/quarantine", schema).select("INTRID_SID", "WHEN_UPDATED", Q.REASON)

@@ -38,3 +38,20 @@ def test_stream_quarantine_equals_batch_split(spark, sf001):
     streamed = rows(jobs.stream_geometry_quarantine(spark, sf001))
     _, bad = Q.split(read_source(spark, sf001, "tenures"))
     assert streamed == rows(bad.select("INTRID_SID", "WHEN_UPDATED", Q.REASON))
+
+
+def test_stream_jobs_on_an_empty_delivery(spark, tmp_path):
+    # A delivery folder holding empty tables with the real schemas.
+    import os
+
+    base = str(tmp_path / "empty")
+    os.makedirs(base)
+    src = os.environ["TEST_DATA_DIR"] + "/sf0.01"
+    for name in ("cut_blocks", "roads", "tenures", "habitat_areas"):
+        spark.read.parquet(f"{src}/{name}.parquet").limit(0).coalesce(1).write.parquet(f"{base}/{name}.parquet.d")
+        os.rename(next(f for f in (tmp_path / "empty" / f"{name}.parquet.d").iterdir() if f.name.endswith(".parquet")),
+                  f"{base}/{name}.parquet")
+    assert jobs.cut_block_stream_upsert(spark, base).count() == 0
+    assert jobs.road_tile_stream_counts(spark, base).count() == 0
+    assert jobs.stream_geometry_quarantine(spark, base).count() == 0
+    assert jobs.cut_block_stream_habitat_overlay(spark, base).count() == 0
