@@ -44,3 +44,32 @@ def box_subquery(template: str, xmin: float, ymin: float, xmax: float, ymax: flo
         xmin=repr(float(xmin) - distance), ymin=repr(float(ymin) - distance),
         xmax=repr(float(xmax) + distance), ymax=repr(float(ymax) + distance),
     )
+
+
+def read_near_region(
+    spark: SparkSession,
+    url: str,
+    template: str,
+    region: DataFrame,
+    distance: float,
+    geometry_col: str = "GEOMETRY",
+    **properties,
+) -> DataFrame:
+    """Remote rows within ``distance`` of a one-row region layer, as a layer.
+
+    The region's box is read once (one row), widened by ``distance`` and
+    written into ``template`` (a ``(subquery) alias`` with ``{xmin}``,
+    ``{ymin}``, ``{xmax}`` and ``{ymax}`` placeholders) so the remote database
+    returns only rows near the box; the exact shortest-distance test then
+    runs in Spark against the broadcast region.
+    """
+    from geoweave.operators.spatial_join import near_region
+    from geoweave.sources.layers import BBOX, to_layer, usable
+
+    box = region.select(BBOX).limit(1).first()
+    if box is None or box[0] is None:
+        raise ValueError("the region has no usable shape")
+    b = box[0]
+    table = box_subquery(template, b.xmin, b.ymin, b.xmax, b.ymax, distance)
+    remote = to_layer(read_jdbc(spark, url, table, **properties), geometry_col=geometry_col)
+    return near_region(usable(remote), region, distance)

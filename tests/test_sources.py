@@ -58,3 +58,19 @@ def test_partitioned_jdbc_read_matches_source(spark):
     assert Counter(tuple(r) for r in df.collect()) == Counter(r for r in rows if r[1] == "T3")
     sub = box_subquery("(SELECT * FROM TENURE_SRC WHERE ID BETWEEN {xmin} AND {xmax}) t", 10, 0, 20, 0, 5)
     assert read_jdbc(spark, url, sub).count() == 21
+
+
+def test_remote_extract_near_region(spark):
+    from geoweave.sources.jdbc import read_near_region
+
+    url = "jdbc:derby:memory:geoweave_near;create=true"
+    # Made-up squares on a line, with their boxes stored as columns as a remote spatial table would.
+    rows = [(i, f"POLYGON (({i * 100} 0, {i * 100 + 10} 0, {i * 100 + 10} 10, {i * 100} 10, {i * 100} 0))",
+             float(i * 100), 0.0, float(i * 100 + 10), 10.0) for i in range(50)]
+    spark.createDataFrame(rows, "ID int, WKT string, X0 double, Y0 double, X1 double, Y1 double").write.mode(
+        "overwrite").option("createTableColumnTypes", "WKT VARCHAR(200)").jdbc(url, "FEATURES")
+    region = to_layer(spark.createDataFrame([(1, "POLYGON ((1000 0, 1010 0, 1010 10, 1000 10, 1000 0))")], "r int, GEOMETRY string"))
+    template = "(SELECT * FROM FEATURES WHERE X1 >= {xmin} AND X0 <= {xmax} AND Y1 >= {ymin} AND Y0 <= {ymax}) f"
+    got = sorted(r.ID for r in read_near_region(spark, url, template, region, 250.0, geometry_col="WKT").collect())
+    # Squares 8..12 are within 250 m of square 10 (gaps of 90 m between neighbours).
+    assert got == [8, 9, 10, 11, 12]
