@@ -104,3 +104,14 @@ def test_near_length_is_exact_for_parallel_and_crossing_lines(spark):
     streams = F.array(G.from_wkt(F.lit("POINT (50 90)")))
     got = df.select(G.near_length(G.from_wkt("r"), streams, 100.0).alias("n")).first().n
     assert got == pytest.approx(2 * (100**2 - 90**2) ** 0.5)
+
+
+def test_shared_stretch_split_at_vertices_counts_once_at_its_first_point(spark):
+    df = spark.createDataFrame(
+        [("LINESTRING (10 0, 5 0, 0 0)", "LINESTRING (2 0, 3 0, 8 0)"),
+         ("LINESTRING (0 0, 10 0)", "MULTILINESTRING ((2 0, 4 0), (6 0, 8 0), (9 -1, 9 1))")],
+        "a string, b string",
+    )
+    rows = df.select(G.shared_points(G.from_wkt("a"), G.from_wkt("b")).alias("p")).collect()
+    assert [(p.x, p.y) for p in rows[0].p] == [(8.0, 0.0)]
+    assert sorted((p.x, p.y) for p in rows[1].p) == [(2.0, 0.0), (6.0, 0.0), (9.0, 0.0)]
