@@ -20,10 +20,28 @@ BBOX = "bbox"
 GEOMETRY_NAMES = ("geometry", "shape", "geom", "wkt", "wkb", "the_geom")
 
 
+# Rows one task should parse and test before it is worth spreading a source.
+ROWS_PER_TASK = 4_000
+
+
 def read_source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Reads one delivered table ``<base_dir>/<name>.parquet`` (scan splits as stored)."""
+    """Reads one delivered table ``<base_dir>/<name>.parquet``.
+
+    Geometry parsing and exact tests are CPU-heavy per row. A source stored
+    as fewer splits than the cluster has cores (one big row group, say) but
+    holding many rows is spread round-robin over the cores first; the row
+    count comes from the Parquet footers. Sources with enough splits, the
+    normal case for large data, are read as they are.
+    """
     G.register(spark)
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
+    if splits < cores:
+        rows = df.count()
+        if rows > ROWS_PER_TASK * splits:
+            df = df.repartition(min(cores, -(-rows // ROWS_PER_TASK)))
+    return df
 
 
 def geometry_column(df: DataFrame) -> str:

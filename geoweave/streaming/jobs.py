@@ -38,7 +38,8 @@ FILES_PER_BATCH = 1
 
 def stream_source(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Streams the files of table ``name`` from ``base_dir``, schema taken from the table."""
-    schema = read_source(spark, base_dir, name).schema
+    G.register(spark)
+    schema = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet").schema
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", f"{name}.parquet")
