@@ -38,6 +38,7 @@ __all__ = [
     "union_agg",
     "shared_points",
     "point",
+    "clip_to_box",
     "near_length",
     "area_in",
     "round_half_up",
@@ -162,8 +163,17 @@ def point(x, y) -> Column:
     return _call("geo_point", x, y)
 
 
+def clip_to_box(col, xmin, ymin, xmax, ymax) -> Column:
+    """The part of a shape inside a box, boundary included; NULL when nothing is inside."""
+    bounds = [F.lit(float(v)) if isinstance(v, (int, float)) else v for v in (xmin, ymin, xmax, ymax)]
+    return _call("geo_clip_to_box", col, *bounds)
+
+
 def near_length(line, others, d) -> Column:
-    """Length of ``line`` lying within ``d`` of any shape in the array ``others`` (exact)."""
+    """Length of ``line`` lying within ``d`` of any line or point in the array ``others`` (exact).
+
+    Polygons in ``others`` count by their boundary only.
+    """
     return _call("geo_near_length", line, others, F.lit(float(d)) if isinstance(d, (int, float)) else d)
 
 

@@ -55,6 +55,7 @@ SCALAR_FUNCTIONS: dict[str, tuple[str, T.DataType]] = {
     "geo_union_all": ("UnionAll", T.BinaryType()),
     "geo_shared_points": ("SharedPoints", POINT_LIST_TYPE),
     "geo_point": ("MakePoint", T.BinaryType()),
+    "geo_clip_to_box": ("ClipToBox", T.BinaryType()),
     "geo_near_length": ("NearLength", T.DoubleType()),
 }
 AGGREGATE_FUNCTIONS: dict[str, str] = {"geo_union_agg": "geoweave.udf.UnionAgg"}

@@ -35,3 +35,33 @@ def dissolve(layer: DataFrame, keys: list[str], tile_size: float | None = None,
         pieces = tiled.groupBy(*keys, "_tx", "_ty").agg(G.union_agg(GEOMETRY).alias("_piece"))
         return pieces.groupBy(*keys).agg(G.union_agg("_piece").alias(name))
     return layer.groupBy(*keys).agg(G.union_agg(GEOMETRY).alias(name))
+
+
+def dissolved_area(layer: DataFrame, keys: list[str], tile_size: float, name: str = "area") -> DataFrame:
+    """Area of each group's union (overlaps counted once) without building the union whole.
+
+    Every shape is clipped to the square tiles its box covers, each (group,
+    tile) is unioned on its own, and the tile areas are added up: tiles
+    partition the plane and their shared edges have no area, so the sum is
+    the union's area. A group holding a third of all rows is spread over all
+    of its tiles, and no task ever holds more than one tile of one group.
+    Groups without a usable shape are absent.
+    """
+    t = float(tile_size)
+    b = F.col(BBOX)
+    tiles = layer.filter(b.isNotNull()).select(
+        *keys,
+        GEOMETRY,
+        F.explode(F.sequence(F.floor(b.xmin / t), F.floor(b.xmax / t))).alias("_tx"),
+        b.ymin.alias("_ymin"),
+        b.ymax.alias("_ymax"),
+    ).select(
+        *keys, GEOMETRY, "_tx",
+        F.explode(F.sequence(F.floor(F.col("_ymin") / t), F.floor(F.col("_ymax") / t))).alias("_ty"),
+    )
+    pieces = tiles.select(
+        *keys, "_tx", "_ty",
+        G.clip_to_box(GEOMETRY, F.col("_tx") * t, F.col("_ty") * t, (F.col("_tx") + 1) * t, (F.col("_ty") + 1) * t).alias("_piece"),
+    )
+    per_tile = pieces.groupBy(*keys, "_tx", "_ty").agg(G.area(G.union_agg("_piece")).alias("_a"))
+    return per_tile.groupBy(*keys).agg(F.sum(F.coalesce("_a", F.lit(0.0))).alias(name))

@@ -15,7 +15,7 @@ from geoweave import functions as G
 from geoweave.operators import spatial_join as SJ
 from geoweave.operators.components import connected_components
 from geoweave.operators.nearest import nearest
-from geoweave.operators.dissolve import dissolve
+from geoweave.operators.dissolve import dissolve, dissolved_area
 from geoweave.operators.latest import latest_by_key
 from geoweave.plans import habitat
 from geoweave.sources.layers import BBOX, GEOMETRY, read_source, to_layer, usable
@@ -237,14 +237,14 @@ def _covered_by(left: DataFrame, right: DataFrame, keys: list[str], tile: float
     """Per ``keys`` of the pairs: the area of the union of the shared pieces.
 
     The union of the pieces (left_i ∩ right_j) equals (∪ left) ∩ (∪ right)
-    within the group, so overlaps on either side count once, and no region
-    union is ever built whole.
+    within the group, so overlaps on either side count once. The area is
+    summed over map tiles (``dissolved_area``), so no region union is ever
+    built whole.
     """
     pairs = SJ.overlap_join(left, right, "_m2", cell_size=CELL_M).filter(F.col("_m2") > 0)
     pieces = pairs.select(*keys, F.explode(F.array(G.intersection(SJ.L_GEOM, SJ.R_GEOM))).alias(GEOMETRY))
     pieces = pieces.withColumn(BBOX, G.bbox(GEOMETRY))
-    merged = dissolve(pieces, keys, tile_size=tile, name="_union")
-    return merged.select(*keys, G.area("_union").alias("_covered"))
+    return dissolved_area(pieces, keys, tile or CELL_M, name="_covered")
 
 
 def watershed_harvest_disturbance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -354,9 +354,9 @@ def road_buffer_area_by_tile(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_habitat_union_area(spark: SparkSession, base_dir: str) -> DataFrame:
     """Covered area per trimmed tag (computed exactly, within any stated bound) and polygon count."""
     wha = _trimmed_habitat(spark, base_dir)
-    return wha.groupBy("WHA_TAG").agg(
-        (G.area(G.union_agg(GEOMETRY)) / HA).alias("AREA_EST_HA"), F.count(F.lit(1)).alias("POLYGONS")
-    )
+    areas = dissolved_area(wha, ["WHA_TAG"], CELL_M, name="_m2")
+    counts = wha.groupBy("WHA_TAG").agg(F.count(F.lit(1)).alias("POLYGONS"))
+    return counts.join(areas, "WHA_TAG").select("WHA_TAG", (F.col("_m2") / HA).alias("AREA_EST_HA"), "POLYGONS")
 
 
 # --- summaries ------------------------------------------------------------------
@@ -469,12 +469,12 @@ def cut_block_patches(spark: SparkSession, base_dir: str) -> DataFrame:
     blocks = usable(current_blocks(spark, base_dir)).select(BLOCK_ID, "HARVEST_YEAR", GEOMETRY, BBOX).persist()
     labels = connected_components(blocks.select(BLOCK_ID), _self_meeting_pairs(blocks, BLOCK_ID), BLOCK_ID)
     members = blocks.join(labels, BLOCK_ID)
-    patches = dissolve(members.select("component", GEOMETRY, BBOX), ["component"], tile_size=CELL_M, name="_u")
+    areas = dissolved_area(members.select("component", GEOMETRY, BBOX), ["component"], CELL_M, name="_m2")
     stats = members.groupBy("component").agg(
         F.count(F.lit(1)).alias("BLOCKS"), F.min("HARVEST_YEAR").alias("MIN_YEAR"), F.max("HARVEST_YEAR").alias("MAX_YEAR")
     )
-    out = stats.join(patches, "component").select(
-        F.col("component").alias("PATCH_ID"), "BLOCKS", (G.area("_u") / HA).alias("AREA_HA"), "MIN_YEAR", "MAX_YEAR"
+    out = stats.join(areas, "component").select(
+        F.col("component").alias("PATCH_ID"), "BLOCKS", (F.col("_m2") / HA).alias("AREA_HA"), "MIN_YEAR", "MAX_YEAR"
     )
     return write_table(out, "cut_block_patches")
 

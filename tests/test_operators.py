@@ -91,3 +91,17 @@ def test_partial_table_is_not_taken_as_stored(spark, tmp_path):
     spark.range(3).write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
         table_path(spark, "partial_table"))
     assert not table_exists(spark, "partial_table")
+
+
+def test_tiled_area_equals_union_area(spark):
+    from geoweave.operators.dissolve import dissolved_area
+
+    rows = [("a", "POLYGON ((0 0, 10 0, 10 10, 0 10, 0 0))"), ("a", "POLYGON ((5 5, 15 5, 15 15, 5 15, 5 5))"),
+            ("a", "POLYGON ((0 0, 10 0, 10 10, 0 10, 0 0))"), ("b", "POLYGON ((0 0, 1 0, 1 1, 0 1, 0 0))"),
+            ("b", "POLYGON ((0.5 0, 3 0, 3 1, 0.5 1, 0.5 0), (1 0.25, 2 0.25, 2 0.75, 1 0.75, 1 0.25))"), ("c", None)]
+    layer = to_layer(spark.createDataFrame(rows, "k string, GEOMETRY string"))
+    whole = {r.k: r.a for r in dissolve(layer, ["k"]).select("k", G.area("geometry").alias("a")).collect()}
+    for tile in (0.7, 3.0, 1000.0):
+        tiled = {r.k: r.area for r in dissolved_area(layer, ["k"], tile).collect()}
+        assert tiled.keys() == {"a", "b"}
+        assert tiled["a"] == pytest.approx(whole["a"]) and tiled["b"] == pytest.approx(whole["b"])
