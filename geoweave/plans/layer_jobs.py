@@ -54,7 +54,7 @@ ROAD_BUFFER_KEYS = [
 ]
 DISSOLVE_TILE_M = 5_000.0
 
-# Reference SQL (DuckDB dialect) for the jobs whose answer needs no geometry.
+# The same answers written as SQL (DuckDB dialect), for the jobs that need no geometry; tests compare.
 DISTINCT_DEFERRALS_SQL = "SELECT DISTINCT * FROM deferrals"
 WOODLOT_ATTRIBUTES_SQL = "SELECT * EXCLUDE (GEOMETRY) FROM woodlots"
 LATEST_CUT_BLOCKS_SQL = """
