@@ -12,6 +12,8 @@ survive lost executors. The only driver work is one count per round.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -
         edges.select(F.col("dst").cast("long").alias("a"), F.col("src").cast("long").alias("b"))
     ).filter(F.col("a") != F.col("b")).distinct().checkpoint()
     labels = nodes.select(F.col(node).cast("long").alias("id"), F.col(node).cast("long").alias("label")).checkpoint()
+    rounds = 0
     for _ in range(MAX_ROUNDS):
         offers = both.join(labels.withColumnRenamed("id", "b"), "b").select(
             F.col("a").alias("id"), "label", F.lit(None).cast("long").alias("old")
@@ -46,6 +49,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -
             "id", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"), "old"
         ).checkpoint()
         changed = jumped.filter(F.col("label") != F.col("old")).count()
+        logging.getLogger(__name__).info("component round %d: %d labels changed", rounds, changed)
+        rounds += 1
         labels = jumped.select("id", "label")
         if changed == 0:
             break
