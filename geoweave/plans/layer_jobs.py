@@ -57,6 +57,14 @@ DISSOLVE_TILE_M = 5_000.0
 # The same answers written as SQL (DuckDB dialect), for the jobs that need no geometry; tests compare.
 DISTINCT_DEFERRALS_SQL = "SELECT DISTINCT * FROM deferrals"
 WOODLOT_ATTRIBUTES_SQL = "SELECT * EXCLUDE (GEOMETRY) FROM woodlots"
+LAYER_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS TABLE_NAME, (SELECT count(*) FROM {t}) AS ROW_COUNT,
+  (SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns WHERE table_name = '{t}') AS COLUMN_COUNT,
+  (SELECT column_name FROM information_schema.columns
+   WHERE table_name = '{t}' AND upper(column_name) IN ('GEOMETRY', 'SHAPE')
+   ORDER BY ordinal_position LIMIT 1) AS GEOMETRY_COLUMN"""
+    for t in LAYER_TABLES
+)
 LATEST_CUT_BLOCKS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (

@@ -104,10 +104,11 @@ def test_overlay_shares_add_up_to_block_area(spark, sf001):
     ("attributes_only", layer_jobs.WOODLOT_ATTRIBUTES_SQL),
     ("cut_block_upsert", layer_jobs.LATEST_CUT_BLOCKS_SQL),
     ("tenure_upsert", layer_jobs.LATEST_TENURES_SQL),
+    ("layer_profile", layer_jobs.LAYER_PROFILE_SQL),
 ])
 def test_attribute_jobs_match_duckdb(spark, sf001, name, sql):
     con = duckdb.connect()
-    for table in ("deferrals", "woodlots", "cut_blocks", "tenures"):
+    for table in layer_jobs.LAYER_TABLES:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(sf001, table + '.parquet')}')")
     want = Counter(tuple(naive(v) for v in r) for r in con.execute(sql).fetchall())
     got = getattr(layer_jobs, name)(spark, sf001)
