@@ -517,3 +517,36 @@ def aoi_roads(spark: SparkSession, base_dir: str) -> DataFrame:
         (G.length(GEOMETRY) / KM).alias("LENGTH_KM"),
         (G.clipped_length(GEOMETRY, F.lit(bytes(aoi_wkb))) / KM).alias("INSIDE_KM"),
     )
+
+
+# --- further summaries ----------------------------------------------------------
+
+
+def cut_block_habitat_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each current cut block lying inside any habitat area, overlaps counted once.
+
+    For impact reporting: BLOCK_HA, HABITAT_HA (area of the block inside the
+    union of all usable habitat shapes) and HABITAT_PCT; blocks outside every
+    habitat area give 0.
+    """
+    blocks = usable(current_blocks(spark, base_dir)).select(BLOCK_ID, "HARVEST_YEAR", GEOMETRY, BBOX)
+    wha = usable(_layer(spark, base_dir, "habitat_areas")).select(GEOMETRY, BBOX)
+    covered = _covered_by(blocks.select(BLOCK_ID, GEOMETRY, BBOX), wha, [BLOCK_ID])
+    areas = blocks.select(BLOCK_ID, "HARVEST_YEAR", (G.area(GEOMETRY) / HA).alias("BLOCK_HA"))
+    out = areas.join(covered, BLOCK_ID, "left").select(
+        BLOCK_ID, "HARVEST_YEAR", "BLOCK_HA", (F.coalesce("_covered", F.lit(0.0)) / HA).alias("HABITAT_HA")
+    )
+    return out.withColumn("HABITAT_PCT", 100.0 * F.col("HABITAT_HA") / F.col("BLOCK_HA"))
+
+
+def watershed_stream_density(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream km inside each watershed (clipped, 2D, each stream id once) per km² of watershed."""
+    sheds = usable(_layer(spark, base_dir, "watersheds")).select("WATERSHED_FEATURE_ID", GEOMETRY, BBOX)
+    streams = stream_lines(spark, base_dir).select("LINEAR_FEATURE_ID", GEOMETRY, BBOX)
+    km = _clipped_length_by(streams, sheds, "LINEAR_FEATURE_ID", ["WATERSHED_FEATURE_ID"])
+    areas = sheds.select("WATERSHED_FEATURE_ID", (G.area(GEOMETRY) / KM2).alias("WSHD_KM2"))
+    out = areas.join(km, "WATERSHED_FEATURE_ID", "left").select(
+        "WATERSHED_FEATURE_ID", F.coalesce("_km", F.lit(0.0)).alias("STREAM_KM"),
+        F.coalesce("_n", F.lit(0)).alias("STREAMS"), "WSHD_KM2",
+    )
+    return out.withColumn("KM_PER_KM2", F.col("STREAM_KM") / F.col("WSHD_KM2"))

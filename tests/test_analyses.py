@@ -132,3 +132,23 @@ def test_quantiles_lie_within_rank_bound(spark, sf001):
             target = max(1, math.ceil(p * n))
             window = values[max(0, target - 1 - slack): target + slack]
             assert v in window
+
+
+def test_block_habitat_share_equals_union_then_intersect(spark, sf001):
+    got = {r.VEG_CONSOLIDATED_CUT_BLOCK_ID: r.HABITAT_HA for r in analyses.cut_block_habitat_share(spark, sf001).collect()}
+    wha = usable(to_layer(read_source(spark, sf001, "habitat_areas")))
+    region = wha.agg(G.union_agg("geometry").alias("u"))
+    blocks = usable(analyses.current_blocks(spark, sf001))
+    # One region row joined to every block: a test-only product of small inputs.
+    want = {r.VEG_CONSOLIDATED_CUT_BLOCK_ID: (r.a or 0.0) / 10_000 for r in blocks.crossJoin(region).select(
+        "VEG_CONSOLIDATED_CUT_BLOCK_ID", G.overlap_area("geometry", "u").alias("a")).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k], rel=1e-9, abs=1e-6) for k in want)
+
+
+def test_stream_density_matches_per_order_lengths(spark, sf001):
+    dens = {r.WATERSHED_FEATURE_ID: r.STREAM_KM for r in analyses.watershed_stream_density(spark, sf001).collect()}
+    per_order = defaultdict(float)
+    for r in analyses.stream_length_per_watershed(spark, sf001).collect():
+        per_order[r.WATERSHED_FEATURE_ID] += r.LENGTH_KM
+    assert all(dens[k] == pytest.approx(per_order.get(k, 0.0)) for k in dens)
