@@ -22,15 +22,55 @@ from geoweave.sources.store import checkpoint_dir
 MAX_ROUNDS = 200
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -> DataFrame:
+def _local_stars(pdf):
+    """Union-find over one group's edges: each node paired with its local component's smallest id."""
+    import pandas as pd
+
+    parent: dict[int, int] = {}
+
+    def find(x: int) -> int:
+        root = x
+        while parent.setdefault(root, root) != root:
+            root = parent[root]
+        while parent[x] != root:
+            parent[x], x = root, parent[x]
+        return root
+
+    for a, b in zip(pdf["src"].tolist(), pdf["dst"].tolist()):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    pairs = [(n, find(n)) for n in list(parent)]
+    pairs = [(n, r) for n, r in pairs if n != r]
+    return pd.DataFrame({"src": [p[0] for p in pairs], "dst": [p[1] for p in pairs]}, dtype="int64")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", local_key: str | None = None) -> DataFrame:
     """Labels each node with the smallest node id of its component.
 
     ``nodes`` has one column ``node`` of distinct ids; ``edges`` has columns
     ``src`` and ``dst`` (either direction, self loops allowed). Returns
     ``node`` and ``component``.
+
+    With ``local_key`` (for example the grid cell where a spatial edge was
+    found), edges are first grouped by that key and each group's components
+    are found in one task by union-find, leaving one star per local
+    component. The global rounds then only have to connect the stars, so a
+    long chain of features needs about as many rounds as the number of cells
+    it crosses, not the number of features. Groups are bounded by the key's
+    extent (one cell), never by the size of a component.
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
+    if local_key is not None:
+        from geoweave.functions import register
+
+        register(spark)
+        edges = (
+            edges.select(F.col("src").cast("long"), F.col("dst").cast("long"), local_key)
+            .groupBy(local_key)
+            .applyInPandas(_local_stars, "src long, dst long")
+        )
     both = edges.select(F.col("src").cast("long").alias("a"), F.col("dst").cast("long").alias("b")).union(
         edges.select(F.col("dst").cast("long").alias("a"), F.col("src").cast("long").alias("b"))
     ).filter(F.col("a") != F.col("b")).distinct().checkpoint()

@@ -443,11 +443,19 @@ def road_stream_crossings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _self_meeting_pairs(layer: DataFrame, key: str) -> DataFrame:
-    """Pairs of different ids whose shapes share a point, each unordered pair once."""
-    a = layer.select(F.col(key).alias("src"), GEOMETRY, BBOX)
-    b = layer.select(F.col(key).alias("dst"), GEOMETRY, BBOX)
+    """Pairs of different ids whose shapes share a point, each unordered pair once.
+
+    ``cell`` is the grid cell holding the lower-left corner of the two boxes'
+    overlap, used to group edges for the local pre-pass of the components.
+    """
+    a = layer.select(F.col(key).alias("src"), F.col(BBOX).alias("_abox"), GEOMETRY, BBOX)
+    b = layer.select(F.col(key).alias("dst"), F.col(BBOX).alias("_bbox"), GEOMETRY, BBOX)
     cands = SJ.candidate_pairs(a, b, CELL_M).filter(F.col("src") < F.col("dst"))
-    return cands.filter(G.intersects(SJ.L_GEOM, SJ.R_GEOM)).select("src", "dst")
+    cell = F.struct(
+        F.floor(F.greatest(F.col("_abox.xmin"), F.col("_bbox.xmin")) / CELL_M).alias("x"),
+        F.floor(F.greatest(F.col("_abox.ymin"), F.col("_bbox.ymin")) / CELL_M).alias("y"),
+    )
+    return cands.filter(G.intersects(SJ.L_GEOM, SJ.R_GEOM)).select("src", "dst", cell.alias("cell"))
 
 
 def road_network_components(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -455,7 +463,7 @@ def road_network_components(spark: SparkSession, base_dir: str) -> DataFrame:
     roads = road_lines(spark, base_dir).select("INTEGRATED_ROADS_ID", GEOMETRY, BBOX, G.length(GEOMETRY).alias("_len"))
     roads = roads.persist()
     labels = connected_components(roads.select("INTEGRATED_ROADS_ID"), _self_meeting_pairs(roads, "INTEGRATED_ROADS_ID"),
-                                  "INTEGRATED_ROADS_ID")
+                                  "INTEGRATED_ROADS_ID", local_key="cell")
     sized = labels.join(roads.select("INTEGRATED_ROADS_ID", "_len"), "INTEGRATED_ROADS_ID")
     nets = sized.groupBy("component").agg(F.count(F.lit(1)).alias("NETWORK_SIZE"), (F.sum("_len") / KM).alias("NETWORK_KM"))
     out = sized.join(nets, "component").select(
@@ -467,7 +475,7 @@ def road_network_components(spark: SparkSession, base_dir: str) -> DataFrame:
 def cut_block_patches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current blocks that touch or overlap merged into patches, with size and year range."""
     blocks = usable(current_blocks(spark, base_dir)).select(BLOCK_ID, "HARVEST_YEAR", GEOMETRY, BBOX).persist()
-    labels = connected_components(blocks.select(BLOCK_ID), _self_meeting_pairs(blocks, BLOCK_ID), BLOCK_ID)
+    labels = connected_components(blocks.select(BLOCK_ID), _self_meeting_pairs(blocks, BLOCK_ID), BLOCK_ID, local_key="cell")
     members = blocks.join(labels, BLOCK_ID)
     areas = dissolved_area(members.select("component", GEOMETRY, BBOX), ["component"], CELL_M, name="_m2")
     stats = members.groupBy("component").agg(

@@ -152,3 +152,14 @@ def test_stream_density_matches_per_order_lengths(spark, sf001):
     for r in analyses.stream_length_per_watershed(spark, sf001).collect():
         per_order[r.WATERSHED_FEATURE_ID] += r.LENGTH_KM
     assert all(dens[k] == pytest.approx(per_order.get(k, 0.0)) for k in dens)
+
+
+def test_components_with_local_prepass_match_union_find(spark):
+    edges = [(i, i + 1, i // 5) for i in range(1, 60)] + [(100, j, 0) for j in range(101, 110)] + [(200, 201, 3), (201, 200, 7)]
+    nodes = sorted({n for e in edges for n in e[:2]} | {300})
+    got = connected_components(
+        spark.createDataFrame([(n,) for n in nodes], "id bigint"),
+        spark.createDataFrame(edges, "src bigint, dst bigint, cell int"),
+        local_key="cell",
+    )
+    assert {r.id: r.component for r in got.collect()} == union_find(nodes, [e[:2] for e in edges])
