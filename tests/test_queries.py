@@ -139,3 +139,24 @@ def test_aoi_roads_match_brute_force(spark, sf001):
     want = rows(spark.sql(sql))
     got = rows(analyses.aoi_roads(spark, sf001).select("INTEGRATED_ROADS_ID"))
     assert got == want and want
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_overlay_plan_pushes_filters_and_prunes_columns(spark, sf001):
+    plan = _plan(habitat.ctb_harvested_wha_frame(spark, sf001))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "GreaterThanOrEqual(HARVEST_YEAR,2016)" in plan
+    assert "In(WHA_TAG," in plan or "WHA_TAG IN" in plan.upper()
+    # The cut-block scan reads only the columns the overlay uses.
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "HARVEST_YEAR" in line]
+    assert scans and all("OPENING_ID" not in line and "DATA_SOURCE" not in line for line in scans)
+
+
+def test_aoi_filter_broadcasts_only_the_single_aoi_row(spark, sf001):
+    plan = _plan(woodlot.woodlots_near_aoi(spark, sf001))
+    assert "CartesianProduct" not in plan
+    assert "BroadcastNestedLoopJoin BuildRight, LeftSemi" in plan
+    assert "GlobalLimit 1" in plan or "TakeOrderedAndProject(limit=1" in plan
