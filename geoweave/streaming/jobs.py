@@ -37,15 +37,29 @@ FILES_PER_BATCH = 1
 
 
 def stream_source(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Streams the files of table ``name`` from ``base_dir``, schema taken from the table."""
+    """Streams table ``name`` from ``base_dir``: the single file ``<name>.parquet``, or every
+    Parquet file that arrives in the folder of that name (a table delivered in parts).
+
+    The schema is taken from what is there when the stream starts.
+    """
     G.register(spark)
-    schema = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(base_dir)
-    )
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/"))
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder holding Parquet files, False for a single file.
+
+    Lists file names only (the content column is never read).
+    """
+    try:
+        return bool(spark.read.format("binaryFile").load(f"{path}/*.parquet").select("path").limit(1).collect())
+    except Exception:
+        return False
 
 
 def _folder(spark: SparkSession, base_dir: str, job: str) -> str:

@@ -55,3 +55,23 @@ def test_stream_jobs_on_an_empty_delivery(spark, tmp_path):
     assert jobs.road_tile_stream_counts(spark, base).count() == 0
     assert jobs.stream_geometry_quarantine(spark, base).count() == 0
     assert jobs.cut_block_stream_habitat_overlay(spark, base).count() == 0
+
+
+def test_deliveries_arriving_over_time_end_like_one_batch(spark, sf001, tmp_path):
+    # Deliveries in three parts, the last part holding the earliest rows (late arrivals).
+    base = tmp_path / "feed"
+    rows = read_source(spark, sf001, "cut_blocks").orderBy("WHEN_UPDATED", "VEG_CONSOLIDATED_CUT_BLOCK_ID")
+    parts = rows.randomSplit([1.0, 1.0, 1.0], seed=5)
+    folder = str(base / "cut_blocks.parquet")
+    habitat = read_source(spark, sf001, "habitat_areas")
+    habitat.write.parquet(str(base / "habitat_areas.parquet"))
+    for i, part in enumerate(reversed(parts)):
+        part.coalesce(1).write.mode("append").parquet(folder)
+        current = jobs.cut_block_stream_upsert(spark, str(base))
+        overlay = jobs.cut_block_stream_habitat_overlay(spark, str(base))
+    assert rows_of(current) == rows_of(layer_jobs.cut_block_upsert(spark, sf001))
+    assert rows_of(overlay) == rows_of(analyses.join_intersects_pairs(spark, sf001))
+
+
+def rows_of(df):
+    return Counter(tuple(r) for r in df.collect())
