@@ -105,3 +105,12 @@ def test_tiled_area_equals_union_area(spark):
         tiled = {r.k: r.area for r in dissolved_area(layer, ["k"], tile).collect()}
         assert tiled.keys() == {"a", "b"}
         assert tiled["a"] == pytest.approx(whole["a"]) and tiled["b"] == pytest.approx(whole["b"])
+
+
+def test_union_aggregate_merges_partial_buffers(spark):
+    # 2,000 overlapping unit squares along a line in 16 partitions: partial unions are
+    # folded every few hundred rows and merged across partitions.
+    rows = [("k", f"POLYGON (({i * 0.5} 0, {i * 0.5 + 1} 0, {i * 0.5 + 1} 1, {i * 0.5} 1, {i * 0.5} 0))") for i in range(2000)]
+    df = spark.createDataFrame(rows, "k string, w string").repartition(16)
+    out = df.groupBy("k").agg(G.area(G.union_agg(G.from_wkt("w"))).alias("a")).first()
+    assert out.a == pytest.approx(0.5 * 1999 + 1)
