@@ -4,9 +4,9 @@ The union is an aggregate (``geo_union_agg``) that merges partial buffers,
 so every map task folds its rows into one partial union per group before the
 shuffle; a group holding a third of all rows is unioned in pieces across all
 tasks and only the partial unions travel. With ``tile_size`` the union is
-staged: first per group and map tile (the tile holding each shape's lower-left
-box corner), then per group, so the wide first stage runs in parallel even
-when there are only a few groups.
+staged over a hierarchy of tiles, so the wide early stages run in parallel
+even when there are only a few groups. When only the area is needed,
+``dissolved_area`` never builds a group's union at all.
 """
 
 from __future__ import annotations
@@ -18,23 +18,42 @@ from geoweave import functions as G
 from geoweave.sources.layers import BBOX, GEOMETRY
 
 
-def dissolve(layer: DataFrame, keys: list[str], tile_size: float | None = None, name: str = GEOMETRY) -> DataFrame:
+def dissolve(
+    layer: DataFrame,
+    keys: list[str],
+    tile_size: float | None = None,
+    name: str = GEOMETRY,
+    fanout: int = 16,
+    levels: int = 3,
+) -> DataFrame:
     """Groups ``layer`` by ``keys`` (NULL is its own value) and unions each group.
 
     Unusable shapes are skipped; a group without a usable shape gets NULL.
     Output: the keys and ``name`` (2D WKB).
+
+    With ``tile_size`` the union is built up a hierarchy of tiles: first per
+    group and tile (the tile holding each shape's lower-left box corner), then
+    ``levels`` times per group and a tile ``fanout`` times coarser in each
+    direction, then per group. Every step merges a bounded number of pieces,
+    so a group spanning a whole territory never folds thousands of pieces
+    into one growing shape in a single task; only the last step, which makes
+    the group's one output row, runs in one task per group.
     """
-    if tile_size:
-        t = float(tile_size)
-        tiled = layer.select(
-            *keys,
-            GEOMETRY,
-            F.floor(F.col(BBOX).xmin / t).alias("_tx"),
-            F.floor(F.col(BBOX).ymin / t).alias("_ty"),
+    if not tile_size:
+        return layer.groupBy(*keys).agg(G.union_agg(GEOMETRY).alias(name))
+    t = float(tile_size)
+    pieces = layer.select(
+        *keys,
+        F.col(GEOMETRY).alias("_piece"),
+        F.floor(F.col(BBOX).xmin / t).alias("_tx"),
+        F.floor(F.col(BBOX).ymin / t).alias("_ty"),
+    )
+    for _ in range(levels):
+        merged = pieces.groupBy(*keys, "_tx", "_ty").agg(G.union_agg("_piece").alias("_piece"))
+        pieces = merged.select(
+            *keys, "_piece", F.floor(F.col("_tx") / fanout).alias("_tx"), F.floor(F.col("_ty") / fanout).alias("_ty")
         )
-        pieces = tiled.groupBy(*keys, "_tx", "_ty").agg(G.union_agg(GEOMETRY).alias("_piece"))
-        return pieces.groupBy(*keys).agg(G.union_agg("_piece").alias(name))
-    return layer.groupBy(*keys).agg(G.union_agg(GEOMETRY).alias(name))
+    return pieces.groupBy(*keys).agg(G.union_agg("_piece").alias(name))
 
 
 def dissolved_area(layer: DataFrame, keys: list[str], tile_size: float, name: str = "area") -> DataFrame:
