@@ -213,6 +213,23 @@ def refresh(spark: SparkSession, sources: dict[str, DataFrame], prefix: str = "l
     return spark.createDataFrame(rows, "LAYER string, ACTION string, ROW_COUNT bigint")
 
 
+def load_sources(
+    spark: SparkSession, sources: dict[str, "str | DataFrame"], prefix: str = "loaded", force: bool = False
+) -> dict[str, DataFrame]:
+    """Loads named sources into stored layers and hands back their attribute tables.
+
+    A source is a DataFrame (for example from ``sources.jdbc.read_jdbc``) or a
+    path read by ``sources.paths.scan_by_path``. Each is stored through
+    ``refresh`` (written only when missing or changed, or with ``force``), and
+    the stored layer comes back without its geometry, keyed by name.
+    """
+    from geoweave.sources.paths import scan_by_path
+
+    frames = {name: scan_by_path(spark, src) if isinstance(src, str) else src for name, src in sources.items()}
+    refresh(spark, frames, prefix=prefix, force=force)
+    return {name: drop_geometry(read_table(spark, f"{prefix}/{name}")) for name in frames}
+
+
 def source_refresh_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loads the five analysis sources, writing only missing or changed stored copies."""
     sources = {name: read_source(spark, base_dir, name) for name in REFRESH_LAYERS}

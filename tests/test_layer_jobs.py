@@ -52,3 +52,16 @@ def test_dissolved_table_must_be_new(spark, sf001):
     layer_jobs.roads_dissolved(spark, sf001, table="dissolved_once")
     with pytest.raises(Exception):
         layer_jobs.roads_dissolved(spark, sf001, table="dissolved_once")
+
+
+def test_load_sources_hands_back_attribute_tables(spark, sf001):
+    out = layer_jobs.load_sources(spark, {"deferrals": read_source(spark, sf001, "deferrals")}, prefix="ls")
+    assert out["deferrals"].columns == ["CURRENT_PRIORITY_DEFERRAL_ID", "DEFERRAL_CATEGORY"]
+    assert out["deferrals"].count() == read_source(spark, sf001, "deferrals").count()
+
+
+def test_run_analyses_stores_each_result(spark, sf001):
+    from geoweave.plans import analyses, run_analyses
+
+    out = run_analyses(spark, sf001, {"measure": analyses.measure_layer, "profile": layer_jobs.layer_profile}, prefix="ra")
+    assert set(out) == {"measure", "profile"} and out["profile"].count() == len(layer_jobs.LAYER_TABLES)
