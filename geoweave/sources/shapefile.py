@@ -3,7 +3,8 @@
 Reading is a Python data source (``spark.read.format("shapefile")``): the
 driver lists the ``.shp`` files under the path and cuts each into record
 ranges using its ``.shx`` index, and executors decode their range of
-``.shp`` records and ``.dbf`` rows into rows with a 2D WKB ``geometry``.
+``.shp`` records and ``.dbf`` rows into Arrow record batches with a 2D WKB
+``geometry`` column.
 Writing (``write_shapefiles``) runs per partition: each task writes one
 ``part-<n>`` shapefile set, so nothing passes through the driver.
 
@@ -27,6 +28,20 @@ LINE_TYPES = (3, 13, 23)
 POLYGON_TYPES = (5, 15, 25)
 MULTIPOINT_TYPES = (8, 18, 28)
 RECORDS_PER_PARTITION = 100_000
+BATCH_ROWS = 4_096
+
+
+def _arrow_field(field):
+    """Arrow field for one Spark field of the reader's schema."""
+    import pyarrow as pa
+
+    from pyspark.sql import types as T
+
+    arrow = {
+        T.LongType: pa.int64(), T.DoubleType: pa.float64(), T.StringType: pa.string(),
+        T.BooleanType: pa.bool_(), T.DateType: pa.date32(), T.BinaryType: pa.binary(),
+    }[type(field.dataType)]
+    return pa.field(field.name, arrow, nullable=True)
 
 
 def _list_shp(path: str) -> list[str]:
@@ -131,10 +146,20 @@ class ShapefileReader(DataSourceReader):
                 out.append(ShapefilePartition(shp, first, min(count, first + self.per_partition)))
         return out or [ShapefilePartition("", 0, 0)]
 
-    def read(self, partition: ShapefilePartition) -> Iterator[tuple]:
+    def read(self, partition: ShapefilePartition) -> Iterator:
+        """Decodes the partition's record range into Arrow record batches."""
+        import pyarrow as pa
+
         if not partition.shp:
             return
         _, header_len, record_len, fields = _dbf_fields(_sibling(partition.shp, ".dbf"))
+        arrow_schema = pa.schema([_arrow_field(f) for f in self.schema.fields])
+        columns: list[list] = [[] for _ in arrow_schema]
+
+        def batch():
+            return pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, arrow_schema)],
+                                              schema=arrow_schema)
+
         with open(_sibling(partition.shp, ".shx"), "rb") as shx, open(partition.shp, "rb") as shp, \
                 open(_sibling(partition.shp, ".dbf"), "rb") as dbf:
             for i in range(partition.first, partition.last):
@@ -147,11 +172,16 @@ class ShapefileReader(DataSourceReader):
                 raw = dbf.read(record_len)
                 if raw[:1] == b"*":
                     continue
-                values, pos = [], 1
-                for _, kind, size, decimals in fields:
-                    values.append(self._value(raw[pos:pos + size], kind, decimals))
+                pos = 0
+                for col, (_, kind, size, decimals) in enumerate(fields):
+                    columns[col].append(self._value(raw[1 + pos:1 + pos + size], kind, decimals))
                     pos += size
-                yield (*values, geometry)
+                columns[-1].append(geometry)
+                if len(columns[-1]) >= BATCH_ROWS:
+                    yield batch()
+                    columns = [[] for _ in arrow_schema]
+        if columns[-1]:
+            yield batch()
 
     def _value(self, raw: bytes, kind: str, decimals: int):
         text = raw.decode(self.encoding, errors="replace").strip()
