@@ -182,7 +182,7 @@ def _road_density(zones: DataFrame, zone_cols: list[str], roads: DataFrame) -> D
     z = usable(zones).select(*zone_cols, GEOMETRY, BBOX)
     z = z.withColumn("WSH_AREA_sqKM", G.round_half_up(G.area(GEOMETRY) / KM2))
     pairs = SJ.intersects_join(roads, z, cell_size=CELL_M)
-    cols = [*zone_cols[:1], *zone_cols[1:], "INTEGRATED_ROADS_ID", "WSH_AREA_sqKM", "RDS_LENGTH_km"]
+    cols = [*zone_cols, "INTEGRATED_ROADS_ID", "WSH_AREA_sqKM", "RDS_LENGTH_km"]
     return pairs.select(*cols).dropDuplicates()
 
 

@@ -104,3 +104,14 @@ def test_large_features_take_the_coarse_grid_and_still_match_brute_force(spark,
     got = Counter((r.a, r.b) for r in SJ.intersects_join(left, right, 0.3, max_cells=256).select("a", "b").collect())
     want = Counter((r.a, r.b) for r in brute(left, right, lambda x, y: G.intersects(x, y).eqNullSafe(F.lit(True))).select("a", "b").collect())
     assert got == want
+
+
+def test_estimated_cell_size_gives_the_same_pairs(spark):
+    shapes_a = [(i % 7 * 9, i // 7 * 9, 5 + i % 3, 4 + i % 5) for i in range(30)]
+    shapes_b = [(i % 5 * 11, i // 5 * 8, 9, 3) for i in range(20)]
+    left, right = layer(spark, "a", shapes_a), layer(spark, "b", shapes_b)
+    cell = SJ.estimate_cell_size(left, right)
+    assert cell >= 1.0
+    auto = Counter((r.a, r.b) for r in SJ.intersects_join(left, right).select("a", "b").collect())
+    fixed = Counter((r.a, r.b) for r in SJ.intersects_join(left, right, 2.0).select("a", "b").collect())
+    assert auto == fixed and auto
