@@ -144,3 +144,11 @@ def export_wkt(df: DataFrame, geometry_col: str | None = None) -> DataFrame:
     wkb = G.from_wkt(src) if isinstance(dtype, T.StringType) else F.col(src)
     attrs = [F.col(f"`{c}`") for c in df.columns if c != src and c.lower() != BBOX]
     return df.select(*attrs, G.as_wkt(wkb).alias("geometry_wkt"))
+
+
+def write_wkt_files(df: DataFrame, path: str, fmt: str = "csv", mode: str = "overwrite") -> None:
+    """Writes attributes plus ``geometry_wkt`` as files for other tools: csv (with a header), json or parquet."""
+    writer = export_wkt(df).write.mode(mode).format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", True).option("escape", '"')
+    writer.save(path)

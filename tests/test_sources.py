@@ -74,3 +74,13 @@ def test_remote_extract_near_region(spark):
     got = sorted(r.ID for r in read_near_region(spark, url, template, region, 250.0, geometry_col="WKT").collect())
     # Squares 8..12 are within 250 m of square 10 (gaps of 90 m between neighbours).
     assert got == [8, 9, 10, 11, 12]
+
+
+def test_wkt_files_round_trip_through_csv(spark, tmp_path):
+    from geoweave.sources.layers import write_wkt_files
+
+    df = spark.createDataFrame([(1, 'say "hi", ok', "POLYGON ((0 0, 1 0, 1 1, 0 0))"), (2, None, None)], "id bigint, note string, GEOMETRY string")
+    write_wkt_files(df, str(tmp_path / "out"))
+    back = spark.read.option("header", True).option("escape", '"').schema("id bigint, note string, geometry_wkt string").csv(str(tmp_path / "out"))
+    got = {r.id: (r.note, r.geometry_wkt) for r in back.collect()}
+    assert got == {1: ('say "hi", ok', "POLYGON ((0 0, 1 0, 1 1, 0 0))"), 2: (None, None)}
