@@ -25,11 +25,13 @@ def dissolve(
     name: str = GEOMETRY,
     fanout: int = 16,
     levels: int = 3,
+    count_name: str | None = None,
 ) -> DataFrame:
     """Groups ``layer`` by ``keys`` (NULL is its own value) and unions each group.
 
     Unusable shapes are skipped; a group without a usable shape gets NULL.
-    Output: the keys and ``name`` (2D WKB).
+    Output: the keys and ``name`` (2D WKB), plus the group's row count as
+    ``count_name`` when given. With no keys the result is one row.
 
     With ``tile_size`` the union is built up a hierarchy of tiles: first per
     group and tile (the tile holding each shape's lower-left box corner), then
@@ -39,21 +41,28 @@ def dissolve(
     into one growing shape in a single task; only the last step, which makes
     the group's one output row, runs in one task per group.
     """
+    counted = [F.sum("_n").alias("_n")] if count_name else []
     if not tile_size:
-        return layer.groupBy(*keys).agg(G.union_agg(GEOMETRY).alias(name))
+        out = layer.withColumn("_n", F.lit(1)).groupBy(*keys).agg(G.union_agg(GEOMETRY).alias(name), *counted)
+        return out.withColumnRenamed("_n", count_name) if count_name else out
     t = float(tile_size)
     pieces = layer.select(
         *keys,
         F.col(GEOMETRY).alias("_piece"),
         F.floor(F.col(BBOX).xmin / t).alias("_tx"),
         F.floor(F.col(BBOX).ymin / t).alias("_ty"),
+        F.lit(1).cast("long").alias("_n"),
     )
     for _ in range(levels):
-        merged = pieces.groupBy(*keys, "_tx", "_ty").agg(G.union_agg("_piece").alias("_piece"))
+        merged = pieces.groupBy(*keys, "_tx", "_ty").agg(G.union_agg("_piece").alias("_piece"), F.sum("_n").alias("_n"))
         pieces = merged.select(
-            *keys, "_piece", F.floor(F.col("_tx") / fanout).alias("_tx"), F.floor(F.col("_ty") / fanout).alias("_ty")
+            *keys, "_piece", "_n",
+            F.floor(F.col("_tx") / fanout).alias("_tx"), F.floor(F.col("_ty") / fanout).alias("_ty"),
         )
-    return pieces.groupBy(*keys).agg(G.union_agg("_piece").alias(name))
+    out = pieces.groupBy(*keys).agg(G.union_agg("_piece").alias(name), *counted)
+    if count_name:
+        return out.withColumn("_n", F.coalesce(F.col("_n"), F.lit(0)).cast("long")).withColumnRenamed("_n", count_name)
+    return out
 
 
 def dissolved_area(layer: DataFrame, keys: list[str], tile_size: float, name: str = "area") -> DataFrame:

@@ -326,7 +326,7 @@ def dissolve_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
 def dissolve_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """The selected watersheds merged into one region, with area, member count and bounds."""
     sheds = habitat.selected_watersheds(spark, base_dir)
-    merged = sheds.agg(G.union_agg(GEOMETRY).alias(GEOMETRY), F.count(F.lit(1)).alias("MEMBER_COUNT"))
+    merged = dissolve(sheds, [], tile_size=CELL_M, count_name="MEMBER_COUNT")
     box = G.bbox(GEOMETRY)
     return merged.select(
         GEOMETRY, G.area(GEOMETRY).alias("AREA_M2"), "MEMBER_COUNT",

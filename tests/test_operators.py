@@ -114,3 +114,15 @@ def test_union_aggregate_merges_partial_buffers(spark):
     df = spark.createDataFrame(rows, "k string, w string").repartition(16)
     out = df.groupBy("k").agg(G.area(G.union_agg(G.from_wkt("w"))).alias("a")).first()
     assert out.a == pytest.approx(0.5 * 1999 + 1)
+
+
+def test_dissolve_without_keys_gives_one_row_with_count(spark):
+    rows = [(1, "POLYGON ((0 0, 10 0, 10 10, 0 10, 0 0))"), (2, "POLYGON ((10 0, 20 0, 20 10, 10 10, 10 0))"), (3, None)]
+    layer = to_layer(spark.createDataFrame(rows, "id int, GEOMETRY string"))
+    for tile in (None, 4.0):
+        out = dissolve(layer, [], tile, count_name="n").collect()
+        assert len(out) == 1 and out[0].n == 3
+        area = spark.createDataFrame([(out[0].geometry,)], "g binary").select(G.area("g")).first()[0]
+        assert area == pytest.approx(200.0)
+    empty = dissolve(layer.limit(0), [], 4.0, count_name="n").collect()
+    assert len(empty) == 1 and empty[0].n == 0 and empty[0].geometry is None
