@@ -33,13 +33,13 @@ WOODLOT_COLUMNS = [
 ]
 
 
-def first_aoi(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The AOI row with the smallest AOI_ID, as a one-row layer.
+def first_aoi(spark: SparkSession, base_dir: str, order_col: str = "AOI_ID") -> DataFrame:
+    """The first AOI by ``order_col`` (smallest AOI_ID by default), as a one-row layer.
 
     ``orderBy(...).limit(1)`` plans as a top-1 per partition and one merge,
-    so the pick never sorts the whole table.
+    so the pick never sorts the whole table. Further AOI rows are ignored.
     """
-    aoi = read_source(spark, base_dir, "aoi_areas").orderBy("AOI_ID").limit(1)
+    aoi = read_source(spark, base_dir, "aoi_areas").orderBy(order_col).limit(1)
     return to_layer(aoi)
 
 
