@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoweave import functions as G
-from geoweave.sources.layers import BBOX, GEOMETRY
+from geoweave.sources.layers import BBOX, GEOMETRY, ROW_ID
 
 L_GEOM, R_GEOM = "l_geometry", "r_geometry"
 _LB, _RB = "_l_bbox", "_r_bbox"
@@ -197,14 +197,32 @@ def _join_back(left: DataFrame, matched: DataFrame, how: str) -> DataFrame:
     return keyed.join(matched, cond, how).drop("_lh")
 
 
+def _pairs_by_row_id(left: DataFrame, right_geo: DataFrame, distance, cell_size) -> DataFrame:
+    """Meeting pairs that carry the whole left row (with its box kept aside)."""
+    keep = left.withColumn("_keep_bbox", F.col(BBOX))
+    if distance is None:
+        return intersects_join(keep, right_geo, cell_size)
+    return distance_join(keep, right_geo, distance, "_d", cell_size=cell_size)
+
+
 def semi_join(
     left: DataFrame,
     right: DataFrame,
     distance: float | None = None,
     cell_size: float | None = None,
 ) -> DataFrame:
-    """Left rows that meet (or lie within ``distance`` of) some right row, once per input row."""
+    """Left rows that meet (or lie within ``distance`` of) some right row, once per input row.
+
+    When the left layer carries a ``_row_id`` (see ``read_source``), the
+    meeting pairs are reduced to one per row id in a single aggregation
+    (map-side first) and nothing is joined back. Otherwise the distinct
+    matched shapes are joined back to the left rows by their bytes.
+    """
     right_geo = right.select(GEOMETRY, BBOX)
+    if ROW_ID in left.columns:
+        pairs = _pairs_by_row_id(left, right_geo, distance, cell_size)
+        once = pairs.dropDuplicates([ROW_ID]).withColumnRenamed(L_GEOM, GEOMETRY).withColumnRenamed("_keep_bbox", BBOX)
+        return once.select(*left.columns)
     left_geo = left.select(GEOMETRY, BBOX)
     if distance is None:
         pairs = intersects_join(left_geo, right_geo, cell_size)
@@ -225,8 +243,11 @@ def left_join(
     ``name``. Rows with unusable geometry are unmatched.
     """
     pairs = overlap_join(left, right, name, cell_size)
-    matched = _matched_shapes(pairs)
-    unmatched = _join_back(left.filter(F.col(BBOX).isNotNull()), matched, "left_anti")
+    if ROW_ID in left.columns:
+        matched_ids = pairs.select(ROW_ID).distinct()
+        unmatched = left.filter(F.col(BBOX).isNotNull()).join(matched_ids, ROW_ID, "left_anti")
+    else:
+        unmatched = _join_back(left.filter(F.col(BBOX).isNotNull()), _matched_shapes(pairs), "left_anti")
     never = left.filter(F.col(BBOX).isNull())
     lonely = unmatched.unionByName(never).drop(BBOX).withColumnRenamed(GEOMETRY, L_GEOM)
     return pairs.unionByName(lonely, allowMissingColumns=True)

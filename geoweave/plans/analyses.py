@@ -18,7 +18,7 @@ from geoweave.operators.nearest import nearest
 from geoweave.operators.dissolve import dissolve, dissolved_area
 from geoweave.operators.latest import latest_by_key
 from geoweave.plans import habitat
-from geoweave.sources.layers import BBOX, GEOMETRY, read_source, to_layer, usable
+from geoweave.sources.layers import BBOX, GEOMETRY, ROW_ID, read_source, to_layer, usable
 from geoweave.sources.store import write_table
 
 SRID = 3005
@@ -38,8 +38,8 @@ SAMPLE_SALTS = 64
 BLOCK_ID = "VEG_CONSOLIDATED_CUT_BLOCK_ID"
 
 
-def _layer(spark, base_dir, name, **kw) -> DataFrame:
-    return to_layer(read_source(spark, base_dir, name), srid=SRID, **kw)
+def _layer(spark, base_dir, name, row_id: bool = False, **kw) -> DataFrame:
+    return to_layer(read_source(spark, base_dir, name, row_id=row_id), srid=SRID, **kw)
 
 
 def current_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def join_intersects_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def join_intersects_left(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every woodlot with each deferral it meets; woodlots meeting none once with NULLs."""
-    wood = _layer(spark, base_dir, "woodlots").select("FEATURE_ID", GEOMETRY, BBOX)
+    wood = _layer(spark, base_dir, "woodlots", row_id=True).select("FEATURE_ID", ROW_ID, GEOMETRY, BBOX)
     wood = wood.withColumn(BBOX, F.when(G.usable(GEOMETRY), F.col(BBOX)))
     defer = usable(_layer(spark, base_dir, "deferrals")).select("CURRENT_PRIORITY_DEFERRAL_ID", GEOMETRY, BBOX)
     pairs = SJ.left_join(wood, defer, "OVERLAP_M2", cell_size=CELL_M)
@@ -101,8 +101,8 @@ def zones_meeting_features(spark: SparkSession, base_dir: str) -> DataFrame:
 def filter_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole tenure rows meeting the union of all habitat areas (no union is built:
     meeting a union is meeting one of its members)."""
-    raw = read_source(spark, base_dir, "tenures")
-    columns = raw.columns
+    raw = read_source(spark, base_dir, "tenures", row_id=True)
+    columns = [c for c in raw.columns if c != ROW_ID]
     keyed = raw.withColumn("_wkt", F.col("GEOMETRY"))
     tenures = usable(to_layer(keyed, geometry_col="GEOMETRY", srid=SRID))
     wha = usable(_layer(spark, base_dir, "habitat_areas")).select(GEOMETRY, BBOX)

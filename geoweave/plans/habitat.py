@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from geoweave import functions as G
 from geoweave.operators import spatial_join as SJ
-from geoweave.sources.layers import BBOX, GEOMETRY, read_source, to_layer, usable
+from geoweave.sources.layers import BBOX, GEOMETRY, ROW_ID, read_source, to_layer, usable
 from geoweave.sources.store import write_table
 
 # Habitat area tags selected for the overlay, matched exactly (case and spaces count).
@@ -39,8 +39,8 @@ KM = 1_000.0
 CELL_M = 2_500.0
 
 
-def _layer(spark, base_dir, name, **kw) -> DataFrame:
-    return to_layer(read_source(spark, base_dir, name), srid=SRID, **kw)
+def _layer(spark, base_dir, name, row_id: bool = False, **kw) -> DataFrame:
+    return to_layer(read_source(spark, base_dir, name, row_id=row_id), srid=SRID, **kw)
 
 
 def selected_habitat(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def selected_habitat(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def watershed_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ids of watersheds meeting at least one selected habitat area."""
-    sheds = usable(_layer(spark, base_dir, "watersheds")).select("WATERSHED_FEATURE_ID", GEOMETRY, BBOX)
+    sheds = usable(_layer(spark, base_dir, "watersheds", row_id=True)).select("WATERSHED_FEATURE_ID", ROW_ID, GEOMETRY, BBOX)
     wha = usable(selected_habitat(spark, base_dir)).select(GEOMETRY, BBOX)
     return SJ.semi_join(sheds, wha, cell_size=CELL_M).select("WATERSHED_FEATURE_ID").distinct()
 
@@ -63,19 +63,19 @@ def selected_watersheds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def harvested_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
-    blocks = _layer(spark, base_dir, "cut_blocks").filter(F.col("HARVEST_YEAR") >= HARVEST_FROM_YEAR)
-    blocks = usable(blocks).select("VEG_CONSOLIDATED_CUT_BLOCK_ID", "HARVEST_YEAR", GEOMETRY, BBOX)
+    blocks = _layer(spark, base_dir, "cut_blocks", row_id=True).filter(F.col("HARVEST_YEAR") >= HARVEST_FROM_YEAR)
+    blocks = usable(blocks).select("VEG_CONSOLIDATED_CUT_BLOCK_ID", "HARVEST_YEAR", ROW_ID, GEOMETRY, BBOX)
     return SJ.semi_join(blocks, usable(selected_watersheds(spark, base_dir)), cell_size=CELL_M)
 
 
 def approved_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
-    auths = _layer(spark, base_dir, "harvest_auths").filter(F.col("LIFE_CYCLE_STATUS_CODE") == APPROVED_STATUS)
-    auths = usable(auths).select("MAP_LABEL", GEOMETRY, BBOX)
+    auths = _layer(spark, base_dir, "harvest_auths", row_id=True).filter(F.col("LIFE_CYCLE_STATUS_CODE") == APPROVED_STATUS)
+    auths = usable(auths).select("MAP_LABEL", ROW_ID, GEOMETRY, BBOX)
     return SJ.semi_join(auths, usable(selected_watersheds(spark, base_dir)), cell_size=CELL_M)
 
 
 def streams_meeting(spark: SparkSession, base_dir: str) -> DataFrame:
-    streams = usable(_layer(spark, base_dir, "stream_lines")).select("LINEAR_FEATURE_ID", GEOMETRY, BBOX)
+    streams = usable(_layer(spark, base_dir, "stream_lines", row_id=True)).select("LINEAR_FEATURE_ID", ROW_ID, GEOMETRY, BBOX)
     return SJ.semi_join(streams, usable(selected_watersheds(spark, base_dir)), cell_size=CELL_M)
 
 
@@ -255,16 +255,16 @@ def run_habitat_overlay(spark: SparkSession, base_dir: str, prefix: str = "habit
                           selected_watersheds(spark, base_dir).select("WATERSHED_FEATURE_ID", GEOMETRY))
     wha = _stored_layer(spark, f"{prefix}/extract_wha",
                         selected_habitat(spark, base_dir).select("WHA_TAG", "FEATURE_NOTES", GEOMETRY))
-    blocks = _layer(spark, base_dir, "cut_blocks").filter(F.col("HARVEST_YEAR") >= HARVEST_FROM_YEAR)
-    blocks = usable(blocks).select("VEG_CONSOLIDATED_CUT_BLOCK_ID", "HARVEST_YEAR", GEOMETRY, BBOX)
+    blocks = _layer(spark, base_dir, "cut_blocks", row_id=True).filter(F.col("HARVEST_YEAR") >= HARVEST_FROM_YEAR)
+    blocks = usable(blocks).select("VEG_CONSOLIDATED_CUT_BLOCK_ID", "HARVEST_YEAR", ROW_ID, GEOMETRY, BBOX)
     harvested = _stored_layer(spark, f"{prefix}/extract_harvested",
-                              SJ.semi_join(blocks, usable(sheds), cell_size=CELL_M).drop(BBOX))
-    auths = _layer(spark, base_dir, "harvest_auths").filter(F.col("LIFE_CYCLE_STATUS_CODE") == APPROVED_STATUS)
-    auths = usable(auths).select("MAP_LABEL", GEOMETRY, BBOX)
+                              SJ.semi_join(blocks, usable(sheds), cell_size=CELL_M).drop(BBOX, ROW_ID))
+    auths = _layer(spark, base_dir, "harvest_auths", row_id=True).filter(F.col("LIFE_CYCLE_STATUS_CODE") == APPROVED_STATUS)
+    auths = usable(auths).select("MAP_LABEL", ROW_ID, GEOMETRY, BBOX)
     approved = _stored_layer(spark, f"{prefix}/extract_approved",
-                             SJ.semi_join(auths, usable(sheds), cell_size=CELL_M).drop(BBOX))
-    streams = usable(_layer(spark, base_dir, "stream_lines")).select("LINEAR_FEATURE_ID", GEOMETRY, BBOX)
-    write_table(SJ.semi_join(streams, usable(sheds), cell_size=CELL_M).drop(BBOX), f"{prefix}/extract_streams")
+                             SJ.semi_join(auths, usable(sheds), cell_size=CELL_M).drop(BBOX, ROW_ID))
+    streams = usable(_layer(spark, base_dir, "stream_lines", row_id=True)).select("LINEAR_FEATURE_ID", ROW_ID, GEOMETRY, BBOX)
+    write_table(SJ.semi_join(streams, usable(sheds), cell_size=CELL_M).drop(BBOX, ROW_ID), f"{prefix}/extract_streams")
 
     wha_cols, shed_cols = ["WHA_TAG", "FEATURE_NOTES"], ["WATERSHED_FEATURE_ID"]
     roads = usable_roads(spark, base_dir)

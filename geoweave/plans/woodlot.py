@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from geoweave import functions as G
 from geoweave.operators import spatial_join as SJ
 from geoweave.operators.report import last_column_total, with_totals_row
-from geoweave.sources.layers import BBOX, GEOMETRY, read_source, to_layer, usable
+from geoweave.sources.layers import BBOX, GEOMETRY, ROW_ID, read_source, to_layer, usable
 from geoweave.sources.store import write_table
 
 WOODLOT_CLASSES = (865, 866)
@@ -50,11 +50,11 @@ def select_aoi(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def woodlots_near_aoi(spark: SparkSession, base_dir: str) -> DataFrame:
-    wood = to_layer(read_source(spark, base_dir, "woodlots"))
+    wood = to_layer(read_source(spark, base_dir, "woodlots", row_id=True))
     wood = wood.filter(F.col("FEATURE_CLASS_SKEY").isin(*WOODLOT_CLASSES) & (F.col("LIFE_CYCLE_STATUS_CODE") != RETIRED))
     near = SJ.near_region(usable(wood), first_aoi(spark, base_dir), WOODLOT_DISTANCE_M)
     near = near.withColumn("WDLT_AREA_HA", G.round_half_up(G.area(GEOMETRY) / HA))
-    return near.select(*WOODLOT_COLUMNS, GEOMETRY, BBOX)
+    return near.select(*WOODLOT_COLUMNS, ROW_ID, GEOMETRY, BBOX)
 
 
 def deferrals_near_aoi(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def deferrals_near_aoi(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def extract_woodlots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Woodlots of classes 865/866, not retired, within 500 m of the first AOI, with ha."""
-    return write_table(woodlots_near_aoi(spark, base_dir).drop(BBOX), "extract_woodlots")
+    return write_table(woodlots_near_aoi(spark, base_dir).drop(BBOX, ROW_ID), "extract_woodlots")
 
 
 def extract_deferrals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def _summed_overlaps(woodlots: DataFrame, partners: DataFrame, name: str) -> Dat
     Unmatched woodlots keep one pair with a NULL overlap, so a group whose
     pairs are all unmatched sums to NULL; touch-only pairs give 0.00.
     """
-    left = woodlots.select("MAP_LABEL", "WDLT_AREA_HA", GEOMETRY, BBOX)
+    left = woodlots.select("MAP_LABEL", "WDLT_AREA_HA", ROW_ID, GEOMETRY, BBOX)
     pairs = SJ.left_join(left, partners.select(GEOMETRY, BBOX), "_overlap", cell_size=CELL_M)
     per_pair = pairs.select("MAP_LABEL", "WDLT_AREA_HA", G.round_half_up(F.col("_overlap") / HA).alias("_ha"))
     return per_pair.groupBy("MAP_LABEL", "WDLT_AREA_HA").agg(G.round_sum("_ha").alias(name))

@@ -24,7 +24,10 @@ GEOMETRY_NAMES = ("geometry", "shape", "geom", "wkt", "wkb", "the_geom")
 ROWS_PER_TASK = 4_000
 
 
-def read_source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+ROW_ID = "_row_id"
+
+
+def read_source(spark: SparkSession, base_dir: str, name: str, row_id: bool = False) -> DataFrame:
     """Reads one delivered table ``<base_dir>/<name>.parquet``.
 
     Geometry parsing and exact tests are CPU-heavy per row. A source stored
@@ -32,9 +35,17 @@ def read_source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     holding many rows is spread round-robin over the cores first; the row
     count comes from the Parquet footers. Sources with enough splits, the
     normal case for large data, are read as they are.
+
+    With ``row_id`` a ``_row_id`` column (file path and row index within the
+    file, from the scan's metadata) names every stored row, repeated rows
+    included, and stays the same however often the scan is recomputed. Semi
+    and left spatial joins use it to drop repeated pairs without joining
+    shapes back.
     """
     G.register(spark)
     df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    if row_id:
+        df = df.withColumn(ROW_ID, F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")))
     cores = spark.sparkContext.defaultParallelism
     splits = df.rdd.getNumPartitions()
     if splits < cores:
@@ -132,8 +143,8 @@ def usable(layer: DataFrame) -> DataFrame:
 
 
 def drop_geometry(df: DataFrame) -> DataFrame:
-    """Attribute table of a layer: drops ``geometry`` in any letter case and ``bbox``."""
-    keep = [c for c in df.columns if c.lower() not in (GEOMETRY, BBOX)]
+    """Attribute table of a layer: drops ``geometry`` in any letter case, ``bbox`` and any row id."""
+    keep = [c for c in df.columns if c.lower() not in (GEOMETRY, BBOX, ROW_ID)]
     return df.select(*[F.col(f"`{c}`") for c in keep])
 
 

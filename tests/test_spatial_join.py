@@ -115,3 +115,20 @@ def test_estimated_cell_size_gives_the_same_pairs(spark):
     auto = Counter((r.a, r.b) for r in SJ.intersects_join(left, right).select("a", "b").collect())
     fixed = Counter((r.a, r.b) for r in SJ.intersects_join(left, right, 2.0).select("a", "b").collect())
     assert auto == fixed and auto
+
+
+def test_row_id_path_keeps_repeated_rows(spark, tmp_path):
+    from geoweave.sources.layers import read_source
+
+    shapes = [(0, 0, 5, 5), (3, 3, 5, 5), (20, 20, 2, 2), (0, 0, 5, 5)]
+    rows = [(i, rect(*s)) for i, s in enumerate(shapes)] + [(0, rect(0, 0, 5, 5)), (9, None), (10, "POLYGON EMPTY")]
+    spark.createDataFrame(rows, "a int, GEOMETRY string").coalesce(1).write.parquet(str(tmp_path / "left.parquet"))
+    left = to_layer(read_source(spark, str(tmp_path), "left", row_id=True))
+    right = layer(spark, "b", [(4, 4, 1, 1), (1, 1, 1, 1)])
+    semi = Counter(r.a for r in SJ.semi_join(left, right, cell_size=2.0).select("a").collect())
+    assert semi == Counter({0: 2, 1: 1, 3: 1})
+    assert "_row_id" in SJ.semi_join(left, right, cell_size=2.0).columns
+    near = Counter(r.a for r in SJ.semi_join(left, right, distance=22.0, cell_size=2.0).select("a").collect())
+    assert near == Counter({0: 2, 1: 1, 2: 1, 3: 1})
+    lj = SJ.left_join(left, right, "ov", cell_size=2.0).select("a", "b").collect()
+    assert Counter(r.a for r in lj if r.b is None) == Counter({2: 1, 9: 1, 10: 1})
