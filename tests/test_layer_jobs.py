@@ -65,3 +65,46 @@ def test_run_analyses_stores_each_result(spark, sf001):
 
     out = run_analyses(spark, sf001, {"measure": analyses.measure_layer, "profile": layer_jobs.layer_profile}, prefix="ra")
     assert set(out) == {"measure", "profile"} and out["profile"].count() == len(layer_jobs.LAYER_TABLES)
+
+
+def _row_group_spans(path):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    spans, all_x = [], []
+    for f in sorted(glob.glob(path + "/*.parquet")):
+        meta = pq.ParquetFile(f).metadata
+        names = [meta.schema.column(i).path for i in range(meta.num_columns)]
+        xmin_col, xmax_col = names.index("bbox.xmin"), names.index("bbox.xmax")
+        for g in range(meta.num_row_groups):
+            lo, hi = meta.row_group(g).column(xmin_col).statistics, meta.row_group(g).column(xmax_col).statistics
+            assert lo is not None and lo.has_min_max and hi is not None and hi.has_min_max
+            spans.append(hi.max - lo.min)
+            all_x += [lo.min, hi.max]
+    return spans, max(all_x) - min(all_x)
+
+
+def test_clustered_roads_keep_box_statistics_per_row_group(spark, sf001):
+    from geoweave.sources.store import table_path
+
+    stored = layer_jobs.write_clustered_layer(spark, sf001)
+    assert stored.count() == read_source(spark, sf001, "roads").count()
+    spans, whole = _row_group_spans(table_path(spark, "roads_clustered"))
+    assert spans and whole > 0
+
+
+def test_clustering_puts_nearby_rows_in_the_same_row_groups(spark, sf001, tmp_path):
+    from geoweave.sources.clustered import cluster
+    from geoweave.sources.layers import to_layer
+
+    roads = to_layer(read_source(spark, sf001, "roads"))
+    small_groups = {"parquet.block.size": 16 * 1024}
+    cluster(roads).write.options(**small_groups).parquet(str(tmp_path / "clustered"))
+    roads.write.options(**small_groups).parquet(str(tmp_path / "plain"))
+    clustered, whole = _row_group_spans(str(tmp_path / "clustered"))
+    plain, _ = _row_group_spans(str(tmp_path / "plain"))
+    assert len(clustered) > 4
+    median = sorted(clustered)[len(clustered) // 2]
+    # A clustered row group covers a small strip; unclustered ones span nearly everything.
+    assert median < 0.5 * whole and median < 0.5 * sorted(plain)[len(plain) // 2]
