@@ -11,6 +11,12 @@ candidates reach the exact JTS predicate.
 Inputs are layers (``geometry`` and ``bbox`` columns). Their other columns
 must not clash; rename before joining. Rows with NULL ``bbox`` (NULL or empty
 shapes) never match. Repeated input rows give repeated pairs.
+
+Semi and left joins must return each left input row once (or once per
+partner). When the left layer carries the scan's ``_row_id``, pairs are
+reduced by that id; otherwise the distinct matched shapes are joined back
+by their bytes, which is exact because whether a row matches depends only on
+its shape.
 """
 
 from __future__ import annotations
