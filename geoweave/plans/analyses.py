@@ -32,6 +32,8 @@ NEAR_WOODLOT_M = 500.0
 DISTURBANCE_FROM_YEAR = 2007
 NEAR_STREAM_M = 100.0
 DENSITY_CELL_M = 1_000.0
+# Square used to group meeting pairs for the local union-find pre-pass.
+LOCAL_GROUP_M = 10_000.0
 SAMPLE_PER_TILE = 50
 SAMPLE_SEED = 42
 SAMPLE_SALTS = 64
@@ -445,15 +447,16 @@ def road_stream_crossings(spark: SparkSession, base_dir: str) -> DataFrame:
 def _self_meeting_pairs(layer: DataFrame, key: str) -> DataFrame:
     """Pairs of different ids whose shapes share a point, each unordered pair once.
 
-    ``cell`` is the grid cell holding the lower-left corner of the two boxes'
-    overlap, used to group edges for the local pre-pass of the components.
+    ``cell`` is the square of ``LOCAL_GROUP_M`` holding the lower-left corner
+    of the two boxes' overlap, used to group edges for the local pre-pass of
+    the components (bounded by the square's area, not by component size).
     """
     a = layer.select(F.col(key).alias("src"), F.col(BBOX).alias("_abox"), GEOMETRY, BBOX)
     b = layer.select(F.col(key).alias("dst"), F.col(BBOX).alias("_bbox"), GEOMETRY, BBOX)
     cands = SJ.candidate_pairs(a, b, CELL_M).filter(F.col("src") < F.col("dst"))
     cell = F.struct(
-        F.floor(F.greatest(F.col("_abox.xmin"), F.col("_bbox.xmin")) / CELL_M).alias("x"),
-        F.floor(F.greatest(F.col("_abox.ymin"), F.col("_bbox.ymin")) / CELL_M).alias("y"),
+        F.floor(F.greatest(F.col("_abox.xmin"), F.col("_bbox.xmin")) / LOCAL_GROUP_M).alias("x"),
+        F.floor(F.greatest(F.col("_abox.ymin"), F.col("_bbox.ymin")) / LOCAL_GROUP_M).alias("y"),
     )
     return cands.filter(G.intersects(SJ.L_GEOM, SJ.R_GEOM)).select("src", "dst", cell.alias("cell"))
 
