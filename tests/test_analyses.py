@@ -163,3 +163,15 @@ def test_components_with_local_prepass_match_union_find(spark):
         local_key="cell",
     )
     assert {r.id: r.component for r in got.collect()} == union_find(nodes, [e[:2] for e in edges])
+
+
+def test_cut_block_patches_match_union_find(spark, sf001):
+    blocks = usable(analyses.current_blocks(spark, sf001)).select("VEG_CONSOLIDATED_CUT_BLOCK_ID", "HARVEST_YEAR", "geometry")
+    a = blocks.select(F.col("VEG_CONSOLIDATED_CUT_BLOCK_ID").alias("a"), F.col("geometry").alias("g"))
+    b = blocks.select(F.col("VEG_CONSOLIDATED_CUT_BLOCK_ID").alias("b"), F.col("geometry").alias("h"))
+    # All pairs tested one by one: a test-only product of a few hundred blocks.
+    edges = [(r.a, r.b) for r in a.crossJoin(b).filter((F.col("a") < F.col("b")) & G.intersects("g", "h")).collect()]
+    ids = [r[0] for r in blocks.select("VEG_CONSOLIDATED_CUT_BLOCK_ID").collect()]
+    labels = union_find(ids, edges)
+    got = {r.PATCH_ID: r.BLOCKS for r in analyses.cut_block_patches(spark, sf001).collect()}
+    assert got == dict(Counter(labels.values()))
