@@ -115,3 +115,15 @@ def test_shared_stretch_split_at_vertices_counts_once_at_its_first_point(spark):
     rows = df.select(G.shared_points(G.from_wkt("a"), G.from_wkt("b")).alias("p")).collect()
     assert [(p.x, p.y) for p in rows[0].p] == [(8.0, 0.0)]
     assert sorted((p.x, p.y) for p in rows[1].p) == [(2.0, 0.0), (6.0, 0.0), (9.0, 0.0)]
+
+
+def test_iso_wkb_with_z_becomes_2d(spark):
+    import struct
+
+    ring = [(0.0, 0.0, 7.0), (4.0, 0.0, 7.0), (4.0, 3.0, 7.0), (0.0, 0.0, 7.0)]
+    # ISO WKB polygon Z (type 1003), little-endian, one ring.
+    wkb = struct.pack("<BII", 1, 1003, 1) + struct.pack("<I", len(ring)) + b"".join(struct.pack("<ddd", *p) for p in ring)
+    df = spark.createDataFrame([(bytearray(wkb),), (bytearray(b"\x01\x03\x00"),)], "s binary")
+    rows = df.select(G.from_wkb("s").alias("g")).select(G.area("g").alias("a"), G.as_wkt("g").alias("t")).collect()
+    assert rows[0].a == pytest.approx(6.0) and rows[0].t == "POLYGON ((0 0, 4 0, 4 3, 0 0))"
+    assert rows[1].a is None and rows[1].t is None
