@@ -21,7 +21,7 @@ its shape.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoweave import functions as G
@@ -250,10 +250,13 @@ def left_join(
     """
     pairs = overlap_join(left, right, name, cell_size)
     if ROW_ID in left.columns:
-        matched_ids = pairs.select(ROW_ID).distinct()
-        unmatched = left.filter(F.col(BBOX).isNotNull()).join(matched_ids, ROW_ID, "left_anti")
-    else:
-        unmatched = _join_back(left.filter(F.col(BBOX).isNotNull()), _matched_shapes(pairs), "left_anti")
+        # One pass: every pair and every left row meet in one window per row id
+        # (as large as that row's partners); a bare row survives only alone.
+        bare = left.drop(BBOX).withColumnRenamed(GEOMETRY, L_GEOM).withColumn("_real", F.lit(False))
+        tagged = pairs.withColumn("_real", F.lit(True)).unionByName(bare, allowMissingColumns=True)
+        real = F.sum(F.col("_real").cast("int")).over(Window.partitionBy(ROW_ID))
+        return tagged.withColumn("_pairs", real).filter(F.col("_real") | (F.col("_pairs") == 0)).drop("_real", "_pairs")
+    unmatched = _join_back(left.filter(F.col(BBOX).isNotNull()), _matched_shapes(pairs), "left_anti")
     never = left.filter(F.col(BBOX).isNull())
     lonely = unmatched.unionByName(never).drop(BBOX).withColumnRenamed(GEOMETRY, L_GEOM)
     return pairs.unionByName(lonely, allowMissingColumns=True)
