@@ -160,3 +160,23 @@ def test_aoi_filter_broadcasts_only_the_single_aoi_row(spark, sf001):
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin BuildRight, LeftSemi" in plan
     assert "GlobalLimit 1" in plan or "TakeOrderedAndProject(limit=1" in plan
+
+
+def test_join_intersects_left_matches_brute_force(spark, sf001):
+    views(spark, sf001, ["woodlots", "deferrals"])
+    sql = """
+    WITH w AS (SELECT FEATURE_ID, geo_from_wkt(GEOMETRY) AS g FROM raw_woodlots),
+    d AS (SELECT CURRENT_PRIORITY_DEFERRAL_ID AS did, geo_from_wkt(GEOMETRY) AS h FROM raw_deferrals
+          WHERE geo_usable(geo_from_wkt(GEOMETRY))),
+    pairs AS (SELECT w.FEATURE_ID, d.did, geo_overlap_area(w.g, d.h) AS ov FROM w CROSS JOIN d
+              WHERE geo_usable(w.g) AND geo_intersects(w.g, d.h))
+    SELECT FEATURE_ID, did, ov FROM pairs
+    UNION ALL
+    SELECT w.FEATURE_ID, NULL, NULL FROM w
+    WHERE NOT geo_usable(w.g) OR w.g IS NULL
+       OR NOT EXISTS (SELECT 1 FROM d WHERE geo_intersects(w.g, d.h))
+    """
+    want = Counter((r[0], r[1], None if r[2] is None else round(r[2], 6)) for r in spark.sql(sql).collect())
+    got = Counter((r[0], r[1], None if r[2] is None else round(r[2], 6))
+                  for r in analyses.join_intersects_left(spark, sf001).collect())
+    assert got == want and any(k[1] is None for k in want)
