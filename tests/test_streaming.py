@@ -65,7 +65,7 @@ def test_deliveries_arriving_over_time_end_like_one_batch(spark, sf001, tmp_path
     folder = str(base / "cut_blocks.parquet")
     habitat = read_source(spark, sf001, "habitat_areas")
     habitat.write.parquet(str(base / "habitat_areas.parquet"))
-    for i, part in enumerate(reversed(parts)):
+    for part in reversed(parts):
         part.coalesce(1).write.mode("append").parquet(folder)
         current = jobs.cut_block_stream_upsert(spark, str(base))
         overlay = jobs.cut_block_stream_habitat_overlay(spark, str(base))
