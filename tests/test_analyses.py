@@ -175,3 +175,20 @@ def test_cut_block_patches_match_union_find(spark, sf001):
     labels = union_find(ids, edges)
     got = {r.PATCH_ID: r.BLOCKS for r in analyses.cut_block_patches(spark, sf001).collect()}
     assert got == dict(Counter(labels.values()))
+
+
+def test_road_stream_crossings_match_brute_force(spark, sf001):
+    got = analyses.road_stream_crossings(spark, sf001).persist()
+    roads = analyses.road_lines(spark, sf001).select("INTEGRATED_ROADS_ID", F.col("geometry").alias("g"))
+    streams = analyses.stream_lines(spark, sf001).select("LINEAR_FEATURE_ID", F.col("geometry").alias("h"))
+    # Every road against every stream: a test-only product at sf0.01.
+    meeting = roads.crossJoin(streams).filter(G.intersects("g", "h")).select("INTEGRATED_ROADS_ID", "LINEAR_FEATURE_ID")
+    assert {tuple(r) for r in got.select("INTEGRATED_ROADS_ID", "LINEAR_FEATURE_ID").distinct().collect()} == \
+        {tuple(r) for r in meeting.collect()}
+    sheds = usable(to_layer(read_source(spark, sf001, "watersheds"))).select("WATERSHED_FEATURE_ID", F.col("geometry").alias("w"))
+    points = got.select("X", "Y", G.point("X", "Y").alias("p")).distinct()
+    owners = points.crossJoin(sheds).filter(G.intersects("p", "w")).groupBy("X", "Y").agg(F.min("WATERSHED_FEATURE_ID").alias("o"))
+    want = {(r.X, r.Y): r.o for r in owners.collect()}
+    for r in got.select("X", "Y", "WATERSHED_FEATURE_ID").distinct().collect():
+        assert want.get((r.X, r.Y)) == r.WATERSHED_FEATURE_ID
+    got.unpersist()
