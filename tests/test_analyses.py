@@ -192,3 +192,51 @@ def test_road_stream_crossings_match_brute_force(spark, sf001):
     for r in got.select("X", "Y", "WATERSHED_FEATURE_ID").distinct().collect():
         assert want.get((r.X, r.Y)) == r.WATERSHED_FEATURE_ID
     got.unpersist()
+
+
+def _lines_from_wkt(text):
+    """Coordinate lists of a (MULTI)LINESTRING WKT, enough for this test."""
+    body = text[text.index("("):].replace("(", " ").replace(")", "|")
+    lines = []
+    for chunk in body.split("|"):
+        pts = [tuple(float(v) for v in p.split()[:2]) for p in chunk.split(",") if p.strip()]
+        if len(pts) >= 2:
+            lines.append(pts)
+    return lines
+
+
+def _segment_distance(p, a, b):
+    ax, ay = a
+    dx, dy = b[0] - ax, b[1] - ay
+    length2 = dx * dx + dy * dy
+    t = 0.0 if length2 == 0 else max(0.0, min(1.0, ((p[0] - ax) * dx + (p[1] - ay) * dy) / length2))
+    return math.hypot(ax + t * dx - p[0], ay + t * dy - p[1])
+
+
+def test_near_length_agrees_with_dense_sampling(spark, sf001):
+    out = {r.INTEGRATED_ROADS_ID: r.NEAR_LENGTH_M for r in analyses.roads_near_streams(spark, sf001).collect()}
+    roads = analyses.road_lines(spark, sf001).select("INTEGRATED_ROADS_ID", G.as_wkt("geometry").alias("t"))
+    sample = {r.INTEGRATED_ROADS_ID: r.t for r in roads.filter(F.col("INTEGRATED_ROADS_ID").isin(sorted(out)[:8])).collect()}
+    streams = [s for r in analyses.stream_lines(spark, sf001).select(G.as_wkt("geometry").alias("t")).collect()
+               for s in _lines_from_wkt(r.t)]
+    segments = [(s[i], s[i + 1]) for s in streams for i in range(len(s) - 1)]
+    step = 0.5
+    for rid, text in sample.items():
+        near, crossings = 0.0, 0
+        pts = [p for line in _lines_from_wkt(text) for p in line]
+        x0, x1 = min(p[0] for p in pts) - 101, max(p[0] for p in pts) + 101
+        y0, y1 = min(p[1] for p in pts) - 101, max(p[1] for p in pts) + 101
+        close = [(s, e) for s, e in segments
+                 if max(s[0], e[0]) >= x0 and min(s[0], e[0]) <= x1 and max(s[1], e[1]) >= y0 and min(s[1], e[1]) <= y1]
+        for line in _lines_from_wkt(text):
+            for a, b in zip(line, line[1:]):
+                seg_len = math.hypot(b[0] - a[0], b[1] - a[1])
+                n = max(1, int(seg_len / step))
+                prev = None
+                for k in range(n):
+                    p = (a[0] + (b[0] - a[0]) * (k + 0.5) / n, a[1] + (b[1] - a[1]) * (k + 0.5) / n)
+                    inside = any(_segment_distance(p, s, e) <= 100.0 for s, e in close)
+                    near += seg_len / n if inside else 0.0
+                    crossings += prev is not None and prev != inside
+                    prev = inside
+        assert out[rid] == pytest.approx(near, abs=step * (crossings + 2) + 1e-6)
