@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from geoweave.sources.store import checkpoint_dir
 
-MAX_ROUNDS = 200
-
 
 def _local_stars(pdf):
     """Union-find over one group's edges: each node paired with its local component's smallest id."""
@@ -76,7 +74,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", l
     ).filter(F.col("a") != F.col("b")).distinct().checkpoint()
     labels = nodes.select(F.col(node).cast("long").alias("id"), F.col(node).cast("long").alias("label")).checkpoint()
     rounds = 0
-    for _ in range(MAX_ROUNDS):
+    while True:
         offers = both.join(labels.withColumnRenamed("id", "b"), "b").select(
             F.col("a").alias("id"), "label", F.lit(None).cast("long").alias("old")
         )
@@ -94,7 +92,5 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", l
         labels = jumped.select("id", "label")
         if changed == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     id_type = nodes.schema[node].dataType
     return labels.select(F.col("id").cast(id_type).alias(node), F.col("label").cast(id_type).alias("component"))

@@ -143,7 +143,8 @@ def cut_block_self_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
     b = blocks.select(F.col(BLOCK_ID).alias("BLOCK_B"), F.col("HARVEST_YEAR").alias("YEAR_B"), F.col("_area").alias("_area_b"), GEOMETRY, BBOX)
     cands = SJ.candidate_pairs(a, b, CELL_M).filter(F.col("BLOCK_A") < F.col("BLOCK_B"))
     pairs = cands.select("*", F.explode(F.array(G.overlap_area(SJ.L_GEOM, SJ.R_GEOM))).alias("OVERLAP_M2"))
-    pairs = pairs.filter(F.col("OVERLAP_M2") > 0)
+    # Rounding can put the overlap of equal shapes just above their area.
+    pairs = pairs.filter(F.col("OVERLAP_M2") > 0).withColumn("OVERLAP_M2", F.least("OVERLAP_M2", "_area_a", "_area_b"))
     return pairs.select(
         "BLOCK_A", "BLOCK_B", "YEAR_A", "YEAR_B", "OVERLAP_M2",
         (F.col("OVERLAP_M2") / F.least("_area_a", "_area_b")).alias("SHARE_OF_SMALLER"),
@@ -270,7 +271,7 @@ def woodlot_deferral_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     covered = _covered_by(wood.select("FEATURE_ID", GEOMETRY, BBOX), defer, ["FEATURE_ID"])
     areas = wood.select("FEATURE_ID", "MAP_LABEL", (G.area(GEOMETRY) / HA).alias("WDLT_HA"))
     out = areas.join(covered, "FEATURE_ID", "left").select(
-        "FEATURE_ID", "MAP_LABEL", "WDLT_HA", (F.coalesce("_covered", F.lit(0.0)) / HA).alias("DEFERRED_HA")
+        "FEATURE_ID", "MAP_LABEL", "WDLT_HA", F.least(F.coalesce("_covered", F.lit(0.0)) / HA, F.col("WDLT_HA")).alias("DEFERRED_HA")
     )
     return out.withColumn("COVERED_PCT", 100.0 * F.col("DEFERRED_HA") / F.col("WDLT_HA"))
 
@@ -287,6 +288,7 @@ def tenure_habitat_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     covered = _covered_by(tenures.select("INTRID_SID", GEOMETRY, BBOX), _trimmed_habitat(spark, base_dir), ["INTRID_SID", "WHA_TAG"])
     covered = covered.filter(F.col("_covered") > 0)
     joined = covered.join(tenures.select("INTRID_SID", "CROWN_LANDS_FILE", "TENURE_STATUS", "_tenure_m2"), "INTRID_SID")
+    joined = joined.withColumn("_covered", F.least("_covered", "_tenure_m2"))
     return joined.select(
         "INTRID_SID", "WHA_TAG", "CROWN_LANDS_FILE", "TENURE_STATUS",
         (F.col("_covered") / HA).alias("OVERLAP_HA"), (F.col("_covered") / F.col("_tenure_m2")).alias("TENURE_SHARE"),

@@ -31,7 +31,7 @@ from geoweave.sources.layers import (
     read_source,
     to_layer,
 )
-from geoweave.sources.store import checkpoint_dir, read_table, table_exists, write_table
+from geoweave.sources.store import read_table, table_exists, write_table
 
 SRID = 3005
 # All delivered vector layers, in the order they are profiled and validated.
@@ -106,11 +106,12 @@ def geometry_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     Returns one row per bad input row: LAYER, FEATURE_ID (first column) and
     REASON (null, unparseable, empty, unclosed_ring or invalid).
     """
-    bad_parts = []
+    bad_parts, held = [], []
     for name in LAYER_TABLES:
         src = read_source(spark, base_dir, name)
         checked = Q.with_reason(src).persist()
         write_table(to_layer(checked.filter(F.col(Q.REASON).isNull()).drop(Q.REASON), srid=SRID), f"clean/{name}")
+        held.append(checked)
         first = src.columns[0]
         bad_parts.append(
             checked.filter(F.col(Q.REASON).isNotNull()).select(
@@ -121,7 +122,8 @@ def geometry_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     for part in bad_parts[1:]:
         bad = bad.unionByName(part)
     stored = write_table(bad, "quarantine")
-    spark.catalog.clearCache()
+    for checked in held:
+        checked.unpersist()
     return stored
 
 
@@ -312,12 +314,7 @@ def _upsert(spark: SparkSession, base_dir: str, name: str, key: str, order_col:
     target = f"current_{source_tag(base_dir)}/{name}"
     delivery = read_source(spark, base_dir, name)
     current = read_table(spark, target) if table_exists(spark, target) else None
-    merged = merge_latest(current, delivery, key, order_col)
-    if current is not None:
-        # Materialize before replacing the table the merge reads from.
-        checkpoint_dir(spark)
-        merged = merged.checkpoint()
-    return write_table(merged, target)
+    return write_table(merge_latest(current, delivery, key, order_col), target)
 
 
 def cut_block_upsert(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -188,7 +188,9 @@ class ShapefileReader(DataSourceReader):
         if kind in ("N", "F"):
             if not text or set(text) <= {"*"}:
                 return None
-            return float(text) if (decimals or kind == "F") else int(float(text))
+            if decimals or kind == "F":
+                return float(text)
+            return int(text) if text.lstrip("+-").isdigit() else int(float(text))
         if kind == "L":
             return None if text in ("", "?") else text.upper() in ("T", "Y")
         if kind == "D":

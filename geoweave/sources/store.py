@@ -14,6 +14,8 @@ folder under the workspace used instead.
 from __future__ import annotations
 
 import re
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,36 +47,42 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def _versions(spark: SparkSession, name: str) -> list[str]:
+    """Folders of the table's completely written versions, oldest first."""
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{table_path(spark, name)}/version-*/_SUCCESS")
+    found = markers.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(markers)
+    return sorted(status.getPath().getParent().toString() for status in found or ())
+
+
+def stored_path(spark: SparkSession, name: str) -> str:
+    """Folder of the table's current version."""
+    versions = _versions(spark, name)
+    if not versions:
+        raise FileNotFoundError(f"no stored table {name} under {workspace(spark)}")
+    return versions[-1]
+
+
 def write_table(df: DataFrame, name: str, mode: str = "overwrite", **options) -> DataFrame:
-    """Stores ``df`` as table ``name`` and returns the stored rows.
+    """Stores ``df`` as the current version of table ``name`` and returns the stored rows.
 
-    ``mode='errorifexists'`` fails when the table is already there, as a
-    ``CREATE TABLE AS`` does; ``overwrite`` replaces it.
+    Every write goes to a folder of its own, which becomes the current version when it is complete.
+    A write that stops partway therefore loses nothing, ``df`` may read the table that it replaces,
+    and rows returned earlier stay readable. Old versions are kept; remove them when no job reads
+    them any more. ``mode='errorifexists'`` fails when the table is already there.
     """
     spark = df.sparkSession
-    path = table_path(spark, name)
-    writer = df.write.mode(mode)
-    for key, value in options.items():
-        writer = writer.option(key, value)
-    writer.parquet(path)
+    if mode == "errorifexists" and table_exists(spark, name):
+        raise FileExistsError(f"stored table {name} exists already")
+    df.write.options(**options).parquet(f"{table_path(spark, name)}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
     return read_table(spark, name)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
-    stored = spark.read.parquet(table_path(spark, name))
+    stored = spark.read.parquet(stored_path(spark, name))
     stored.createOrReplaceTempView(re.sub(r"\W", "_", name))
     return stored
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
-    """True when the stored table was completely written (its ``_SUCCESS`` marker exists).
-
-    A write that stopped partway leaves no marker, so it never counts as a
-    stored table. Path resolution happens when the reader loads, on any
-    file system Spark supports.
-    """
-    try:
-        spark.read.text(f"{table_path(spark, name)}/_SUCCESS")
-    except Exception:
-        return False
-    return True
+    """True when some version of the table was completely written (its ``_SUCCESS`` marker exists)."""
+    return bool(_versions(spark, name))

@@ -86,11 +86,11 @@ def _row_group_spans(path):
 
 
 def test_clustered_roads_keep_box_statistics_per_row_group(spark, sf001):
-    from geoweave.sources.store import table_path
+    from geoweave.sources.store import stored_path
 
     stored = layer_jobs.write_clustered_layer(spark, sf001)
     assert stored.count() == read_source(spark, sf001, "roads").count()
-    spans, whole = _row_group_spans(table_path(spark, "roads_clustered"))
+    spans, whole = _row_group_spans(stored_path(spark, "roads_clustered").removeprefix("file:"))
     assert spans and whole > 0
 
 
