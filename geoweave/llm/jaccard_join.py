@@ -36,9 +36,10 @@ SHINGLE_WORDS = 5
 #: Documents link at this similarity, in percent, and above.
 PERCENT = 75
 #: A shingle is common when at least this share of all documents has it, and at least so many.
-COMMON_SHARE, COMMON_LEAST = 0.001, 8
-#: Shingles counted together when looking for common ones.
-COUNTED = 2_000_000
+COMMON_SHARE, COMMON_LEAST = 0.0003, 8
+#: Shingles counted together when looking for common ones, and how many documents among those must have one.
+COUNTED_LEAST = 3
+COUNTED = 4_000_000
 
 _U = np.uint64
 _SALT = [words.mix(np.arange(64, dtype=_U) * _U(2654435761) + _U(level)) for level in range(3)]
@@ -131,7 +132,7 @@ def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
         def often() -> pa.RecordBatch:
             found, n = np.unique(np.concatenate(held), return_counts=True)
-            many = n >= max(COMMON_LEAST, COMMON_SHARE * len(held) / 2)
+            many = n >= max(COUNTED_LEAST, COMMON_SHARE * len(held) / 2)
             return pa.RecordBatch.from_arrays([pa.array(found[many].view(np.int64)), pa.array(n[many])], schema=schema)
 
         for _, shingles in _sets(batches):

@@ -2,7 +2,8 @@
 
 Text in a language compresses best with a dictionary of that language. Every piece of a text is
 compressed with one raw-content zstandard dictionary per language; the language with the smallest
-total is chosen, and the choice is rejected when the runner-up is about as small.
+total is chosen, and the choice is rejected when the runner-up is about as small. Only
+letters count, in lower case.
 """
 
 from __future__ import annotations
@@ -16,14 +17,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Training sample: rows a language, and characters taken from each.
-SAMPLE_ROWS, SAMPLE_CHARS = 96, 1500
+SAMPLE_ROWS, SAMPLE_CHARS = 300, 400
 #: Bytes compressed at a time. Small pieces keep the dictionary decisive in long texts.
-PIECE_BYTES = 4096
+PIECE_BYTES = 512
+#: Compression level; the thorough search of this one tells short texts apart best.
+LEVEL = 12
 #: A choice is rejected when the runner-up needs less than so many bytes more.
 MIN_MARGIN = 1
 UNKNOWN = "und"
 
 
+def letters_only(text: Column) -> Column:
+    """Lower-case words between single spaces, without digits and signs."""
+    return F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"\P{L}+", " "), F.lit(" "))
+
+
 def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
     """A dictionary of raw text for each language.
 
@@ -34,7 +42,7 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     sample = (
         labelled.select(
             F.col(id_col).alias("id"), F.col(lang_col).alias("lang"),
-            F.substring(text_col, 1, SAMPLE_CHARS).alias("text"), F.xxhash64(id_col).alias("hash"),
+            letters_only(F.substring(text_col, 1, SAMPLE_CHARS)).alias("text"), F.xxhash64(id_col).alias("hash"),
         )
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .withColumn("place", F.row_number().over(ranked))
@@ -43,7 +51,7 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     texts: dict[str, list[str]] = {}
     for row in sorted(sample.select("lang", "place", "text").collect()):
         texts.setdefault(row.lang, []).append(row.text)
-    return {lang: "\n".join(rows).encode() for lang, rows in texts.items()}
+    return {lang: "".join(rows).encode() for lang, rows in texts.items()}
 
 
 class Classifier:
@@ -54,7 +62,7 @@ class Classifier:
         self.compressors = []
         for lang in self.languages:
             known = zstandard.ZstdCompressionDict(dictionaries[lang], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            known.precompute_compress(level=3)
+            known.precompute_compress(level=LEVEL)
             self.compressors.append(zstandard.ZstdCompressor(dict_data=known, write_content_size=False))
 
     def sizes(self, text: bytes) -> np.ndarray:
@@ -78,7 +86,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], keep: tuple[str, .
     is every text when nothing was learned; these and narrow choices are ``rejected``. Equally small
     languages are settled by name.
     """
-    rows = docs.select(*keep, F.col(text_col).cast("binary").alias("_text"), F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("_letters"))
+    rows = docs.select(*keep, letters_only(F.col(text_col)).cast("binary").alias("_text"), F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("_letters"))
     schema = rows.drop("_text", "_letters").withColumns({
         "lang_pred": F.lit(""), "score": F.lit(0.0), "margin": F.lit(0).cast("long"), "rejected": F.lit(False),
     }).schema

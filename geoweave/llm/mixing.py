@@ -46,6 +46,8 @@ class DomainModel:
     def posteriors(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Words of each text and the probability of every domain."""
         buckets, bounds = _buckets(texts)
+        if not self.domains:
+            return np.diff(bounds), np.zeros((len(texts), 0))
         counts, at = np.diff(bounds), np.minimum(bounds[:-1], max(len(buckets) - 1, 0))
         scores = np.tile(self.prior, (len(texts), 1))
         if len(buckets):

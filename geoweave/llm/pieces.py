@@ -179,8 +179,8 @@ def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text", keep: tu
     The whole text is encoded, without begin or end ids. A NULL text counts as empty and has no ids.
     """
     rows = docs.select(*keep, F.col(text_col).cast("binary").alias("_text"))
-    lists = {c: F.lit(None).cast("array<int>") for c in ("ids", "starts", "ends")}
-    schema = rows.drop("_text").withColumns(lists).schema
+    lists = ("ids", "starts", "ends")
+    schema = rows.drop("_text").withColumns({c: F.lit(None).cast("array<int>") for c in lists}).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model)
@@ -188,7 +188,7 @@ def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text", keep: tu
             for i in range(0, len(batch), 64):  # a few texts at a time: their pieces outweigh them
                 part = batch.slice(i, 64)
                 found = list(encoder.encode(_texts(part.column("_text"))))
-                columns = [pa.array([getattr(e, c) for e in found], pa.list_(pa.int32())) for c in lists]
+                columns = [pa.array([getattr(e, c).astype(np.int32) for e in found], pa.list_(pa.int32())) for c in lists]
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), *columns], names=schema.names)
 
     return rows.mapInArrow(run, schema)
