@@ -92,8 +92,9 @@ def learn_domains(docs: DataFrame, domains: DataFrame) -> DomainModel:
     if not names:
         return DomainModel([], np.zeros((1 << WORD_BITS, 0)), np.zeros(0))
     table = np.array([totals[n] for n in names], dtype=float)
-    share = (table[:, :-1] + 0.1) / (table[:, -1:] + 0.2)
-    return DomainModel(names, np.log(share / share.mean(axis=0)).T, np.log(table[:, -1] / table[:, -1].sum()))
+    # A word's count against what the domain's size alone would give; unseen words tell nothing.
+    usual = table[:, -1:] * (table[:, :-1].sum(axis=0) / table[:, -1].sum())
+    return DomainModel(names, np.log((table[:, :-1] + 0.5) / (usual + 0.5)).T, np.log(table[:, -1] / table[:, -1].sum()))
 
 
 def domain_posteriors(docs: DataFrame, model: DomainModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -130,10 +131,11 @@ def fit_rates(posteriors: DataFrame, targets: Sequence[float]) -> DataFrame:
     steps: list[np.ndarray] = []
 
     def rate() -> Column:
-        def step(r: Column, slope: np.ndarray) -> Column:
-            pulled = r * F.lit(1 - PULL) + F.lit(PULL)  # the previous rate appears once, so expressions stay short
-            return F.greatest(F.lit(0.0), reduce(lambda x, d: x - F.lit(float(slope[d])) * F.col("p")[d], range(size), pulled))
-        return reduce(step, steps, F.lit(1.0))
+        def step(r: Column, slope: Column) -> Column:
+            return F.greatest(F.lit(0.0), reduce(lambda x, d: x - slope[d] * F.col("p")[d], range(size), r * (1 - PULL) + PULL))
+        if not steps:
+            return F.lit(1.0)
+        return F.aggregate(F.array(*(F.array(*map(F.lit, s.tolist())) for s in steps)), F.lit(1.0), step)
 
     for _ in range(STEPS if size else 0):
         # Domains count relative to their size, so small ones converge as fast as large ones.
