@@ -3,7 +3,8 @@
 Text in a language compresses best with a dictionary of that language. Every piece of a text is
 compressed with one raw-content zstandard dictionary per language; the language with the smallest
 total is chosen, and the choice is rejected when the runner-up is about as small. Only
-letters count, in lower case.
+letters count, in lower case. Most texts are settled by fast compression; the rest are compressed
+again with a more thorough search.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ SAMPLE_ROWS, SAMPLE_CHARS = 300, 400
 PIECE_BYTES = 512
 #: Compression level; the thorough search of this one tells short texts apart best.
 LEVEL = 12
+#: A faster level settles texts whose best language it finds smaller than the runner-up by so many bytes.
+FAST_LEVEL, CLEAR_MARGIN = 5, 32
 #: A choice is rejected when the runner-up needs less than so many bytes more.
 MIN_MARGIN = 1
 UNKNOWN = "und"
@@ -59,16 +62,26 @@ class Classifier:
 
     def __init__(self, dictionaries: dict[str, bytes]):
         self.languages = sorted(dictionaries)
-        self.compressors = []
-        for lang in self.languages:
-            known = zstandard.ZstdCompressionDict(dictionaries[lang], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            known.precompute_compress(level=LEVEL)
-            self.compressors.append(zstandard.ZstdCompressor(dict_data=known, write_content_size=False))
+        self.fast, self.thorough = (
+            [self._compressor(dictionaries[lang], level) for lang in self.languages] for level in (FAST_LEVEL, LEVEL)
+        )
+
+    @staticmethod
+    def _compressor(text: bytes, level: int) -> zstandard.ZstdCompressor:
+        known = zstandard.ZstdCompressionDict(text, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        known.precompute_compress(level=level)
+        return zstandard.ZstdCompressor(dict_data=known, write_content_size=False)
 
     def sizes(self, text: bytes) -> np.ndarray:
-        """Compressed bytes of the whole text with each language's dictionary."""
+        """Compressed bytes of the whole text with each language's dictionary.
+
+        The thorough level is used unless the fast one already gives a clear answer.
+        """
         pieces = [text[i : i + PIECE_BYTES] for i in range(0, len(text), PIECE_BYTES)]
-        return np.array([sum(len(c.compress(p)) for p in pieces) for c in self.compressors])
+        sizes = np.array([sum(len(c.compress(p)) for p in pieces) for c in self.fast])
+        if np.count_nonzero(sizes < sizes.min() + CLEAR_MARGIN) == 1:
+            return sizes
+        return np.array([sum(len(c.compress(p)) for p in pieces) for c in self.thorough])
 
     def predict(self, text: bytes) -> tuple[str, float, int]:
         """The language, how sure it is (0 to 1), and by how many bytes it beats the runner-up."""
