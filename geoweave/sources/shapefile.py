@@ -344,8 +344,8 @@ def _write_part(pdf_iter, folder: str, columns: list[tuple[str, str, int]], geom
     record_len = 1 + sum(size for _, _, size in columns)
     with open(base + ".dbf", "wb") as dbf:
         dbf.write(struct.pack("<B3BIHH20x", 3, 126, 1, 1, len(rows), 32 + 32 * len(columns) + 1, record_len))
-        for name, kind, size in columns:
-            dbf.write(struct.pack("<11sc4xBB14x", name.encode()[:10], kind.encode(), size, 6 if kind == "F" else 0))
+        for field, (_, kind, size) in zip(field_names([c[0] for c in columns]), columns):
+            dbf.write(struct.pack("<11sc4xBB14x", field.encode(), kind.encode(), size, 6 if kind == "F" else 0))
         dbf.write(b"\x0D")
         for values in rows[[c[0] for c in columns]].itertuples(index=False):
             dbf.write(b" ")
@@ -353,22 +353,37 @@ def _write_part(pdf_iter, folder: str, columns: list[tuple[str, str, int]], geom
                 if v is None or (isinstance(v, float) and v != v):
                     text = ""
                 elif kind == "F":
-                    text = f"{float(v):.6f}"
+                    text = repr(float(v))
                 elif kind == "N":
                     text = str(int(v))
                 else:
                     text = str(v)
-                raw = text.encode("utf-8")[:size]
+                raw = text.encode("utf-8")
+                if len(raw) > size:
+                    raise ValueError(f"a value of {name} needs {len(raw)} bytes; its field holds {size}")
                 dbf.write(raw.rjust(size) if kind in ("N", "F") else raw.ljust(size))
         dbf.write(b"\x1A")
     yield pd.DataFrame({"file": [base + ".shp"], "records": [len(rows)]})
 
 
+def field_names(names: list[str]) -> list[str]:
+    """Names of at most 10 bytes, all different; where cutting makes two alike, the later one ends in a number."""
+    found: dict[str, str] = {}
+    for name in names:
+        short, n = name.encode()[:10].decode(errors="ignore"), 1
+        while short.upper() in found:
+            n += 1
+            short = name.encode()[: 9 - len(str(n))].decode(errors="ignore") + f"_{n}"
+        found[short.upper()] = short
+    return list(found.values())
+
+
 def write_shapefiles(df, folder: str, geometry: str = "geometry", text_width: int = 254):
     """Writes ``df`` as one shapefile set per partition under ``folder``; returns the files written.
 
     Text columns become 'C' fields of ``text_width`` bytes, integers 'N' and
-    doubles 'F'. Field names are cut to 10 characters, as the format allows.
+    doubles 'F'. A value that does not fit its field raises ``ValueError``. Field
+    names are those of ``field_names``, as the format allows 10 bytes.
     """
     from pyspark.sql import types as T
 

@@ -84,3 +84,13 @@ def test_wkt_files_round_trip_through_csv(spark, tmp_path):
     back = spark.read.option("header", True).option("escape", '"').schema("id bigint, note string, geometry_wkt string").csv(str(tmp_path / "out"))
     got = {r.id: (r.note, r.geometry_wkt) for r in back.collect()}
     assert got == {1: ('say "hi", ok', "POLYGON ((0 0, 1 0, 1 1, 0 0))"), 2: (None, None)}
+
+
+def test_shapefile_values_are_never_cut(spark, tmp_path):
+    df = to_layer(spark.createDataFrame([(0.1234567890123, "POINT (0 0)", "x" * 300)], "long_column_a double, GEOMETRY string, long_column_b string"), with_bbox=False)
+    with pytest.raises(Exception, match="needs 300 bytes"):
+        write_shapefiles(df, str(tmp_path / "wide")).collect()
+    short = df.withColumn("long_column_b", F.lit("y"))
+    write_shapefiles(short, str(tmp_path / "names")).collect()
+    row = read_shapefile(spark, str(tmp_path / "names")).first()
+    assert (row["long_colum"], row["long_col_2"]) == (0.1234567890123, "y")
