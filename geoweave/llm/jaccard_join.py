@@ -16,7 +16,11 @@ be that large, of the next. Which keys a document puts in the index depends on w
    counts twice.
 3. Documents made almost wholly of common shingles are indexed by their rarest single shingles.
 
-A pair is missed by one level only if both documents need the next, where both appear.
+A pair is missed by one level only if both documents need the next, where both appear. One more key
+stands for the whole set, so that equal documents always meet.
+
+Each document is first compared with the first one of every key. That gathers most groups; only keys
+whose documents are still in several groups need more comparisons, between groups that are near.
 """
 
 from __future__ import annotations
@@ -40,15 +44,17 @@ COMMON_SHARE, COMMON_LEAST = 0.0003, 8
 #: Shingles counted together when looking for common ones, and how many documents among those must have one.
 COUNTED_LEAST = 3
 COUNTED = 4_000_000
+#: Sketches compared together: at most so many bytes (or one sketch) and documents.
+BLOCK_BYTES, BLOCK_DOCUMENTS = 1 << 18, 1024
 
 _U = np.uint64
-_SALT = [words.mix(np.arange(64, dtype=_U) * _U(2654435761) + _U(level)) for level in range(3)]
+_SALT = [words.mix(np.arange(64, dtype=_U) * _U(2654435761) + _U(level)) for level in range(4)]
 
 
 def differences(a, b):
-    """The most elements in which two linked sets of these sizes differ (numbers or columns)."""
-    found = (a + b) * (100 - PERCENT) / (100 + PERCENT)
-    return F.floor(found + 1e-9) if isinstance(found, Column) else int(found + 1e-9)
+    """The most elements in which two linked sets of these sizes differ (numbers, arrays or columns)."""
+    found = (a + b) * (100 - PERCENT)
+    return F.floor(found / (100 + PERCENT) + 1e-9) if isinstance(found, Column) else found // (100 + PERCENT)
 
 
 def segments(shingles: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,12 +73,13 @@ def keys(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     own = (size - 1).bit_length()
     most = 100 * size // PERCENT
     mixed = words.mix(shingles)
-    out = []
+    band, out = own, []
 
     def add(content: np.ndarray, number: np.ndarray | int, level: int, common: np.ndarray | int = 0) -> np.ndarray:
         key = words.mix(content + words.mix(np.asarray(number, dtype=_U)) + _SALT[level][band])
         return key & ~_U(1) | np.asarray(common, dtype=_U)
 
+    out.append(add(mixed.sum(keepdims=True), 0, 3))
     for band in range(own, own + 1 + (most > 1 << own)):
         spare = differences(size, min(most, 1 << band))
         starts, number = segments(shingles, max(band - 1, 0))
@@ -104,14 +111,22 @@ def sketch(shingles: np.ndarray) -> bytes:
     return out.tobytes()
 
 
-def sketches_differ(a: bytes, b: bytes) -> int:
-    """In how many segments two sketches differ: never more than their sets differ in elements."""
-    x, y = (np.frombuffer(s, dtype=np.uint8) for s in (a, b))
-    while len(x) != len(y):  # neighbouring segments of the longer one are added up
-        x, y = (x, y[0::2] + y[1::2]) if len(x) < len(y) else (x[0::2] + x[1::2], y)
+def sketches_differ(a: bytes, b: bytes, most: int | None = None) -> int:
+    """In how many segments two sketches differ: never more than their sets differ in elements.
+
+    Neighbouring segments are added up until both sketches have equally many, and no more than ``most``.
+    """
+    length = min(len(a), len(b), most or len(a))
+    x, y = (_folded(np.frombuffer(s, dtype=np.uint8), length) for s in (a, b))
     return int(np.count_nonzero(x != y))
 
 
+def _folded(sketches: np.ndarray, length: int) -> np.ndarray:
+    if sketches.shape[-1] == length:
+        return sketches
+    return sketches.reshape(*sketches.shape[:-1], length, -1).sum(axis=-1, dtype=np.uint8)
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
     for batch in batches:
         ids = batch.column("id").to_pylist()
@@ -248,11 +263,107 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), edges)
 
 
+def _near(pairs: DataFrame, placed: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Those of the distinct pairs of components that may hold a link: ``home``, the larger one, and ``guest``.
+
+    Numbers of differing segments obey the triangle inequality. So with each component taken as a
+    ball around its first document, two balls too far apart have no similar members.
+    """
+    def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sketches = zip(batch.column("sketch").to_pylist(), batch.column("centre").to_pylist(), strict=True)
+            far = pa.array([sketches_differ(a, b) for a, b in sketches], pa.int64())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("component", "n", "segments")), far], names=["component", "n", "segments", "far"])
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, most, spare = (batch.column(c).to_pylist() for c in ("centre_a", "centre_b", "segments", "spare"))
+            keep = [sketches_differ(*row) <= limit for *row, limit in zip(a, b, most, spare, strict=True)]
+            yield batch.select(["home", "guest"]).filter(pa.array(keep, pa.bool_()))
+
+    wanted = pairs.select(F.explode(F.array("component_a", "component_b")).alias("component")).distinct()
+    sketches = profiles.where("n > 0").select("id", "n", "sketch")
+    centres = wanted.join(sketches.withColumnRenamed("id", "component"), "component").groupBy("component").agg(F.min("sketch").alias("centre"))
+    balls = (
+        placed.select("id", "component").join(centres, "component").join(sketches, "id")
+        .select("component", "n", F.length("sketch").cast("long").alias("segments"), "sketch", "centre")
+        .mapInArrow(reach, "component long, n long, segments long, far long")
+        .groupBy("component").agg(F.max("n").alias("most"), F.min("segments").alias("segments"), F.max("far").alias("far"), F.count("*").alias("members"))
+        .join(centres, "component")
+    )
+    balls = shared.stored(balls, "balls")
+    return (
+        pairs.join(_side(balls, "a"), "component_a").join(_side(balls, "b"), "component_b")
+        .withColumn("larger", F.col("members_a") >= F.col("members_b"))
+        .select(F.expr("if(larger, component_a, component_b)").alias("home"), F.expr("if(larger, component_b, component_a)").alias("guest"),
+                "centre_a", "centre_b", F.least("segments_a", "segments_b").alias("segments"),
+                (F.col("far_a") + F.col("far_b") + differences(F.col("most_a"), F.col("most_b"))).alias("spare"))
+        .mapInArrow(meet, "home long, guest long")
+    )
+
+
+def _blocks(members: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Packs the sketches of ``members`` (``home, id``) into blocks of one home and one sketch length."""
+    schema = pa.schema([("home", pa.int64()), ("segments", pa.int64()), ("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("sketches", pa.binary())])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, kind = [], None
+
+        def block() -> pa.RecordBatch:
+            ids, sizes, sketches = zip(*held, strict=True)
+            columns = ([kind[0]], [kind[1]], [ids], [sizes], [b"".join(sketches)])
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)], schema=schema)
+
+        for batch in batches:
+            for home, i, n, sketch in zip(*(batch.column(c).to_pylist() for c in ("home", "id", "n", "sketch")), strict=True):
+                if held and (kind != (home, len(sketch)) or len(held) >= min(BLOCK_DOCUMENTS, BLOCK_BYTES // len(sketch))):
+                    yield block()
+                    held = []
+                kind = home, len(sketch)
+                held.append((i, n, sketch))
+        if held:
+            yield block()
+
+    return (
+        members.join(profiles.where("n > 0").select("id", "n", "sketch"), "id")
+        .repartition("home", F.pmod("id", F.lit(16))).sortWithinPartitions("home", F.length("sketch"))
+        .select("home", "id", "n", "sketch")
+        .mapInArrow(pack, "home long, segments long, ids array<long>, sizes array<long>, sketches binary")
+    )
+
+
+def _close_members(near: DataFrame, placed: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Pairs of documents from ``near`` components whose sketches differ no more than a link allows.
+
+    Whole blocks of sketches are joined and compared, so that only close pairs become rows.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                ids, sizes = ([np.array(row[f"{c}_{x}"]) for x in "ab"] for c in ("ids", "sizes"))
+                length = min(row["segments_a"], row["segments_b"])
+                x, y = (_folded(np.frombuffer(row[f"sketches_{s}"], dtype=np.uint8).reshape(len(i), -1), length) for s, i in zip("ab", ids, strict=True))
+                for k, sketch in enumerate(y):
+                    n = sizes[1][k]
+                    alike = 100 * np.minimum(sizes[0], n) >= PERCENT * np.maximum(sizes[0], n)
+                    found = ids[0][alike & (np.count_nonzero(x != sketch, axis=1) <= differences(sizes[0], n))]
+                    if len(found):
+                        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(np.full(len(found), ids[1][k]), pa.int64())], names=["id_a", "id_b"])
+
+    members = placed.select("component", "id")
+    homes = _blocks(near.select("home").distinct().join(members.withColumnRenamed("component", "home"), "home"), profiles)
+    guests = _blocks(near.join(members.withColumnRenamed("component", "guest"), "guest").select("home", "id"), profiles)
+    a, b = (_side(shared.stored(df, "blocks"), x).withColumnRenamed(f"home_{x}", "home") for df, x in ((homes, "a"), (guests, "b")))
+    # Sets of comparable size have sketches of equal length, or one is twice as long.
+    lengths = (F.col("segments_a") <= 2 * F.col("segments_b")) & (F.col("segments_b") <= 2 * F.col("segments_a"))
+    return a.join(b, "home").where(lengths).mapInArrow(compare, "id_a long, id_b long").distinct()
+
+
 def _between(members: DataFrame, profiles: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of documents that share a key but no component yet.
+    """Pairs of documents that may be linked though they have no component in common yet.
 
-    Of documents with equal sets only the first counts. Components are paired before their members
-    are, so two of them that share many keys are paired once.
+    Of documents with equal sets only the first counts. Components that share a key are paired, once
+    however many keys they share, before their members are compared.
     """
     first = profiles.where("n > 0 and id is not null").groupBy("digest", "n", "rare").agg(F.min("id").alias("id")).drop("digest")
     placed = shared.stored(
@@ -271,10 +382,8 @@ def _between(members: DataFrame, profiles: DataFrame, components: DataFrame) ->
     sizes = (100 * F.col("most_a") >= PERCENT * F.col("least_b")) & (100 * F.col("most_b") >= PERCENT * F.col("least_a"))
     a, b = (_side(mixed, x).withColumnRenamed(f"key_{x}", "key") for x in "ab")
     pairs = a.join(b, "key").where((F.col("component_a") < F.col("component_b")) & sizes & alike).select("component_a", "component_b").distinct()
-    return (
-        pairs.join(_side(placed, "a"), "component_a").join(_side(placed, "b"), "component_b")
-        .where(_comparable(F.col("n_a"), F.col("n_b"))).select("id_a", "id_b")
-    )
+    near = shared.stored(_near(shared.stored(pairs, "component-pairs"), placed, profiles), "near-components")
+    return _close_members(near, placed, profiles)
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
