@@ -20,6 +20,7 @@ has been delivered and stops; running it again resumes from the checkpoint.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,7 +90,9 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """Rows stored at ``path``, or no rows of ``schema`` when nothing was ever written."""
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from geoweave.operators import quarantine as Q
@@ -75,3 +76,12 @@ def test_deliveries_arriving_over_time_end_like_one_batch(spark, sf001, tmp_path
 
 def rows_of(df):
     return Counter(tuple(r) for r in df.collect())
+
+
+def test_only_missing_tables_read_as_empty(spark, tmp_path):
+    assert jobs._read_or_empty(spark, str(tmp_path / "missing"), "id long").isEmpty()
+    damaged = tmp_path / "damaged"
+    damaged.mkdir()
+    (damaged / "part-0.parquet").write_text("made up for the test: no Parquet file")
+    with pytest.raises(Exception, match="part-0"):
+        jobs._read_or_empty(spark, str(damaged), "id long").collect()
