@@ -1,8 +1,8 @@
 """Main text of web pages.
 
 A page is cut into flat text blocks. Each block is described by the word counts and link densities
-of itself and its neighbours and by the kind of element around it; a decision tree trained on a few
-labelled pages tells article blocks from menus, notices, adverts, footers and reader comments.
+of itself and its neighbours, by its form (heading, sentence) and by the kind of element around it; a
+decision tree trained on a few labelled pages tells article blocks from menus, notices, adverts, footers and reader comments.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ASIDE = frozenset("nav aside footer form dialog menu".split())
 ARTICLE = frozenset("article main".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: What a sentence ends with, before closing quotes and brackets.
+SENTENCE_ENDS = tuple(".!?:;…。！？।؟")
 #: Words in a class, id or role that tell what an element is for.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
@@ -46,6 +49,38 @@ SAMPLE_PAGES = (
     "<h2>+Opening hours</h2><p>+It is open every day except Monday, from ten in the morning until six in the evening.</p><p>-<a>Back to top</a></p>",
     "<article><h1>+Bread</h1><p>+Mix.</p><p>+Wait an hour.</p><p>+See <a>our oven guide</a></p><form>-Enter your address to get our weekly letter by mail</form><p>+Bake.</p></article>"
     "<div class=sidebar><p>-The ten best cakes that you can bake in less than an hour with what is in the house</p></div>",
+    # Main text up to the end of the page, inside an article and without one.
+    "<nav><a>-Home</a></nav><article><h1><a>+The last ferry</a></h1><p>+It left at nine and nobody was on board but the crew and a dog.</p><p><a>+Read the full report</a></p><p>+It sank</p></article>",
+    "<article><p>+She read the letter twice, put it back into the drawer and went out to feed the hens.</p><p>+Fin</p></article>",
+    "<main><h2>+Sources</h2><ul><li><a>+Town archive</a></li><li><a>+Letters of the harbour master to his brother</a></li></ul></main>",
+    "<div><a>-Start</a> <a>Archive</a></div><h1><a>+A walk in the hills</a></h1><p>+We set out before dawn and reached the hut when the sun was already high above the lake.</p><p>+Then we slept.</p>",
+    "<div><a>-Start</a> <a>Archive</a></div><h2>+Snow</h2><p>+Snow fell on the upper villages all night long and the road over the pass stays closed until further notice</p>",
+    "<h1>+Pancakes</h1><p>+You need only three things, and most people have them in the house on any given day.</p><ul><li>+flour</li><li>+eggs</li><li>+milk</li></ul>",
+    "<h1>+Night train</h1><p>+The train stood still for an hour.</p><p>+Nobody said a word until the lights came back and the conductor walked through with a torch.</p>",
+    "<p>+It rained for most of the week, and the tents never dried.</p><p>+On the last day we packed everything wet and drove home without stopping once.</p>",
+    "<h1>+The harbour</h1><p>+The harbour was dug by hand some three hundred years ago, and it took the town two generations to pay for it.</p><h2>+How it was built</h2>"
+    "<p>+Men with spades stood in the mud at low tide, and when the water came back they went home to sleep until the next one.</p><h2>+What is left of it</h2><p>+One wall.</p>",
+    "<h1><a>+Owls</a></h1><p>+Owls hunt at night, and their feathers are so soft that a mouse hears nothing until it is too late.</p>"
+    "<p>+by day they sit close to the trunk of an old tree where hardly anyone who walks past will ever notice them</p>",
+    # Pages of a single block.
+    "<p>+The library is closed this week because the roof has to be mended after the storm.</p>",
+    "<p>+We have moved.</p>",
+    "<article>+Gone fishing</article>",
+    "+notes from the meeting of the garden club about the new greenhouse and who will water it in summer",
+    "<div><a>-Log in</a></div>",
+    # What follows the main text outside a footer.
+    "<p>+The bridge opens on Friday, a year later than planned, and the ferry will stop running in the same week.</p><h3><a>-Ferry prices rise again</a></h3><h3><a>-New mayor elected</a></h3><div>-Imprint</div>",
+    "<p>+The old mill has found a buyer who wants to grind flour there again from next autumn on.</p><ul><li><a>-Ten tips for a better garden this summer</a></li><li><a>-Why the swimming pool had to close its doors</a></li></ul>",
+    "<p>+The choir sings in the town hall on Sunday, and everyone who likes old songs is welcome to join in.</p><div>-About this site</div>",
+    "<p>+The shop shuts at noon today.</p><div>-Privacy settings</div>",
+    "<p>+The lake froze over in the night, and by noon half the town was on it.</p><div>-Contact and imprint</div>",
+    "<p>+The well is dry.</p><p><a>-All news</a></p><div>-Our terms of use</div>",
+    # A linked line in the middle of the text, then its last sentence.
+    "<p>+The plans are on show in the town hall until the end of the month.</p><h2><a>+The plans</a></h2><p>+Anyone may comment on them.</p>",
+    "<h1><a>+Frost</a></h1><p>+Cover the roses tonight.</p>",
+    # Unfinished last lines.
+    "<p>+The boat came in late and the men on the pier had long gone home to their families.</p><p>+so the crew tied it up themselves and slept on board until the sun came up over the bay</p>",
+    "<p>+The road is closed.</p><p>+drivers have to take the long way round through the valley until the bridge has been checked</p>",
 )
 
 
@@ -55,11 +90,16 @@ class Block:
     words: int
     linked: int
     region: int  # 1 inside an article, -1 inside what surrounds one, else 0
+    heading: bool
 
     @property
     def density(self) -> float:
         return self.linked / self.words
 
+    @property
+    def sentence(self) -> bool:
+        return self.text.rstrip("\"'”’»)]").endswith(SENTENCE_ENDS)
+
 
 @dataclass
 class _Open:
@@ -123,11 +163,13 @@ class BlockParser(HTMLParser):
         if text:
             linked = sum(len(p.split()) for p, link in self.parts if link)
             words = text.count(" ") + 1
-            self.blocks.append(Block(text, words, min(linked, words), self.open[-1].region))
+            self.blocks.append(Block(text, words, min(linked, words), self.open[-1].region, self.open[-1].tag in HEADINGS))
         self.parts.clear()
         self.link = False
 
     def close(self) -> None:
+        if re.fullmatch("</?[a-zA-Z][^>]*", self.rawdata):  # a tag that the page's end cuts off
+            self.rawdata = ""
         super().close()
         self._end_block()
 
@@ -140,11 +182,11 @@ def cut(html: str) -> list[Block]:
 
 
 def features(blocks: list[Block]) -> np.ndarray:
-    """A row for each block: region, then words and link density of it, the one before and the one after."""
+    """A row for each block: region and form, then words and link density of it, the one before and the one after."""
     own = np.array([(b.words, b.density) for b in blocks], dtype=float).reshape(-1, 2)
     edge = np.zeros((1, 2))
     return np.hstack([
-        np.array([b.region for b in blocks], dtype=float).reshape(-1, 1), own,
+        np.array([(b.region, b.heading, b.sentence) for b in blocks], dtype=float).reshape(-1, 3), own,
         np.vstack([edge, own[:-1]])[: len(own)], np.vstack([own[1:], edge])[: len(own)],
     ])
 
@@ -187,10 +229,16 @@ def grow(x: np.ndarray, y: np.ndarray, depth: int = 5) -> Tree:
 
 
 def train(pages: tuple[str, ...] = SAMPLE_PAGES) -> Tree:
-    """A tree for pages whose blocks begin with ``+`` (main text) or ``-``."""
+    """A tree for pages whose blocks begin with ``+`` (main text) or ``-``.
+
+    Its first splits are by region, so that what holds for pages without an article element leaves
+    nothing out of one.
+    """
     labelled = [cut(page) for page in pages]
     x = np.vstack([features(blocks) for blocks in labelled])
-    return grow(x, np.array([b.text.startswith("+") for blocks in labelled for b in blocks]))
+    y = np.array([b.text.startswith("+") for blocks in labelled for b in blocks])
+    around, unknown, inside = (grow(x[x[:, 0] == region], y[x[:, 0] == region]) for region in (-1, 0, 1))
+    return Tree(True, 0, -0.5, (around, Tree(True, 0, 0.5, (unknown, inside))))
 
 
 def main_text(html: str, tree: Tree) -> str:

@@ -43,6 +43,23 @@ def test_main_text_of_pages():
     assert main_text.main_text("", tree) == ""
 
 
+#: Made up for the tests.
+LONG = "The committee waited until all the papers were there and everyone had read them."
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    (f"<nav><a>Home</a></nav><article><h1>Papers</h1><p>{LONG}</p><p>{LONG}</p></article>", f"Papers {LONG} {LONG}"),
+    (f"<article><h2>Papers</h2><p>{LONG}</p><p>The end</p></article>", f"Papers {LONG} The end"),
+    (f"<article><h1><a href='/1'>Papers</a></h1><p>{LONG}</p></article><footer>us</footer>", f"Papers {LONG}"),
+    (f"<h1><a href='/1'>Papers</a></h1><p>{LONG}</p><p>They left.</p>", f"Papers {LONG} They left."),
+    (f"<p>{LONG}</p>", LONG),
+    (f"<article>{LONG}</article>", LONG),
+    (f"<div>{LONG}</div><div>Terms and privacy</div>", LONG),
+])
+def test_main_text_reaches_the_end_of_the_page(page, text):
+    assert main_text.main_text(page, main_text.train()) == text
+
+
 def test_pages_of_any_kind_get_a_row(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, None, "<p"), (None, "u", "<div>" * 3000)], "page_id long, url string, html string")
     assert {(r.page_id, r.n_chars) for r in main_text.extract(pages).collect()} == {(1, 0), (2, 0), (None, 0)}
