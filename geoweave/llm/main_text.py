@@ -28,12 +28,16 @@ ARTICLE = frozenset("article main".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: What a sentence ends with, before closing quotes and brackets.
 SENTENCE_ENDS = tuple(".!?:;…。！？।؟")
-#: Words in a class, id or role that tell what an element is for.
+#: Elements that hold the article itself, whatever their names say about what is beside it.
+AROUND_ALL = frozenset("html body main article".split())
+#: Words that tell what an element is for, as a whole class, id or role or together with ``PLACE_WORDS`` only.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies disqus footer form menu modal nav navbar navigation newsletter notice notices popup promo promoted "
     "related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: ``site-footer`` and ``comments-list`` name an element's purpose, ``no-sidebar`` and ``with-nav`` the layout around it.
+PLACE_WORDS = frozenset("area bar block bottom box button buttons global item items link links list main post posts primary secondary section site top".split())
 #: Label of each block of the sample pages: ``+`` belongs to the main text, ``-`` does not.
 SAMPLE_PAGES = (
     "<nav><a>-Home</a> <a>News</a></nav><div class=ad>-Buy one of these fine new lamps today</div><article><h1>+Storm hits the coast</h1>"
@@ -84,6 +88,12 @@ SAMPLE_PAGES = (
 )
 
 
+def names_aside(name: str) -> bool:
+    """Whether a class, id or role says that its element is not part of the main text."""
+    parts = set(re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", "-", name).lower()))
+    return bool(parts & ASIDE_WORDS) and parts <= ASIDE_WORDS | PLACE_WORDS
+
+
 @dataclass
 class Block:
     text: str
@@ -130,9 +140,9 @@ class BlockParser(HTMLParser):
         if tag in VOID:
             return
         around = self.open[-1]
-        named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.findall("[a-z]+", v.lower())}
+        aside = tag not in AROUND_ALL and any(names_aside(name) for k, v in attrs if k in ("class", "id", "role") and v for name in v.split())
         region = around.region
-        if tag in ASIDE or named & ASIDE_WORDS or tag == "header" and region != 1:
+        if tag in ASIDE or aside or tag == "header" and region != 1:
             region = -1
         elif tag in ARTICLE and region != -1:
             region = 1

@@ -60,6 +60,19 @@ def test_main_text_reaches_the_end_of_the_page(page, text):
     assert main_text.main_text(page, main_text.train()) == text
 
 
+@pytest.mark.parametrize("around", [
+    "<body class='no-sidebar'><article>", "<body class='sidebar menu'><article>", "<div class='with-nav'><article>", "<article class='has-comments'>",
+    "<html class='no-cookie'><main id='search'>", "<div class='content-with-sidebar'><p>",
+])
+def test_names_of_the_layout_leave_the_text_in(around):
+    assert main_text.main_text(f"{around}{LONG}", main_text.train()) == LONG
+
+
+@pytest.mark.parametrize("name", ["class='wide sidebar'", "class=site-footer", "id=cookieBanner", "id=comments_list", "role=navigation", "class=ad-2"])
+def test_names_of_surroundings_leave_them_out(name):
+    assert main_text.main_text(f"<p>{LONG}</p><div {name}><p>{LONG}</p></div>", main_text.train()) == LONG
+
+
 def test_pages_of_any_kind_get_a_row(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, None, "<p"), (None, "u", "<div>" * 3000)], "page_id long, url string, html string")
     assert {(r.page_id, r.n_chars) for r in main_text.extract(pages).collect()} == {(1, 0), (2, 0), (None, 0)}
