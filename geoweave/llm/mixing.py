@@ -2,12 +2,13 @@
 
 A classifier trained on the labelled table gives every document a probability for each domain, so a
 document can count towards several. Non-negative rates (how often each document is used) are then
-fitted by projected-gradient least squares: the expected tokens of every domain approach their
-targets while the rates stay as near to one as that allows.
+fitted by least squares: they are as near to one as rates can be with which the expected tokens of every
+domain meet their targets.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -25,7 +26,10 @@ SAMPLE_ROWS = 2000
 WORD_BITS = 16
 #: Share of each domain's tokens in the mixed documents, relative to their tokens before.
 DOCUMENT_TARGETS = {"good": 1.0, "poor": 0.4, "toxic": 0.1}
-STEPS, PULL = 24, 0.02
+#: The fit ends when every domain is this near to its target, as a share of it, and gives up after so many steps.
+TOLERANCE, MAX_STEPS = 0.002, 60
+#: Weight of the multipliers, so small that it only decides where targets contradict each other.
+DAMPING = 1e-6
 NEARLY = 0.05
 
 
@@ -116,34 +120,55 @@ def domain_posteriors(docs: DataFrame, model: DomainModel, id_col: str = "doc_id
 def fit_rates(posteriors: DataFrame, targets: Sequence[float]) -> DataFrame:
     """Adds ``rate``, a non-negative number for each row of ``tokens`` and ``p``.
 
-    Minimises the squared distance of every domain's expected tokens (sum of rate * tokens * p) from
-    ``targets`` times its tokens at rate one, plus ``PULL`` times the squared distance of the rates
-    from one. Each step is one aggregation of all rows to a few numbers; a row's rate depends on its
-    own probabilities and those numbers alone.
+    Brings every domain's expected tokens (sum of rate * tokens * p) to ``targets`` times its tokens at
+    rate one, within ``TOLERANCE`` of the target; warns when no non-negative rates are found that do.
+    Such rates nearest to one have the form max(0, 1 - sum of m * p) with a multiplier m for each
+    domain. Newton steps find the multipliers; each step is one aggregation of all rows to a few
+    numbers. Domains with less than one expected token are left alone.
     """
     size = len(targets)
-
-    def expected(rate: Column) -> np.ndarray:
-        sums = posteriors.agg(*(F.coalesce(F.sum(rate * F.col("tokens") * F.col("p")[d]), F.lit(0.0)) for d in range(size))).first()
-        return np.array(sums, dtype=float)
-
-    base = np.maximum(expected(F.lit(1.0)), 1e-9) if size else np.zeros(0)
-    steps: list[np.ndarray] = []
-
-    def rate() -> Column:
-        def step(r: Column, slope: Column) -> Column:
-            return F.greatest(F.lit(0.0), reduce(lambda x, d: x - slope[d] * F.col("p")[d], range(size), r * (1 - PULL) + PULL))
-        if not steps:
-            return F.lit(1.0)
-        return F.aggregate(F.array(*(F.array(*map(F.lit, s.tolist())) for s in steps)), F.lit(1.0), step)
-
-    for _ in range(STEPS if size else 0):
-        # Domains count relative to their size, so small ones converge as fast as large ones.
-        slope = expected(rate()) / base - np.array(targets)
-        steps.append(0.5 * slope)
-        if np.abs(slope).max() < 1e-3:
+    if not size:
+        return posteriors.withColumn("rate", F.lit(1.0))
+    p = [F.col("p")[d] for d in range(size)]
+
+    def rate(multipliers: np.ndarray) -> Column:
+        return F.greatest(F.lit(0.0), reduce(lambda x, d: x - float(multipliers[d]) * p[d], range(size), F.lit(1.0)))
+
+    def measure(multipliers: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """Expected tokens of the domains, those that pairs of domains share in used rows, and the sum of squared rates."""
+        rated = posteriors.withColumn("_rate", rate(multipliers)).withColumn("_used", F.when(F.col("_rate") > 0, F.col("tokens")).otherwise(0))
+        columns = [F.col("_rate") * F.col("tokens") * x for x in p] + [F.col("_used") * x * y for x in p for y in p] + [F.col("_rate") * F.col("_rate") * F.col("tokens")]
+        sums = np.array(rated.agg(*(F.coalesce(F.sum(c), F.lit(0.0)) for c in columns)).first(), dtype=float)
+        return sums[:size], sums[size:-1].reshape(size, size), sums[-1]
+
+    at = np.zeros(size)
+    reached, pairs, squares = measure(at)
+    base = reached
+    known = base >= 1
+    wanted = np.where(known, np.array(targets, dtype=float), 1.0) * base
+    near = TOLERANCE * np.maximum(wanted, 0.01 * base)
+    weight = DAMPING * np.maximum(base, 1)
+
+    def cost(multipliers: np.ndarray, squares: float) -> float:
+        return squares / 2 + wanted @ multipliers + weight @ multipliers**2 / 2
+
+    for _ in range(MAX_STEPS):
+        slope = np.where(known, reached - wanted - weight * at, 0.0)
+        if (np.abs(slope) <= near / 4)[known].all():
             break
-    return posteriors.withColumn("rate", rate())
+        move = np.where(known, np.linalg.solve(pairs * np.outer(known, known) + np.diag(weight), slope), 0.0)
+        length, before = 1.0, cost(at, squares)
+        while True:
+            reached, pairs, squares = measure(at + length * move)
+            if cost(at + length * move, squares) <= before - 1e-4 * length * (slope @ move) or length < 1e-3:
+                break
+            length /= 2
+        at = at + length * move
+    missed = known & (np.abs(reached - wanted) > near)
+    if missed.any():
+        found = ", ".join(f"{reached[d] / base[d]:.3f} instead of {targets[d]:.3f}" for d in np.flatnonzero(missed))
+        warnings.warn(f"no rates found that meet all target weights: {found}", stacklevel=2)
+    return posteriors.withColumn("rate", rate(at))
 
 
 def mix_rates(docs: DataFrame, domains: DataFrame, targets: dict[str, float]) -> DataFrame:
