@@ -1,6 +1,6 @@
 """Stupid-backoff language-model scores of documents, with counts from all other documents.
 
-Word and word-pair counts are tables partitioned by hash. Documents are taken in blocks: a block's
+The counts of all n-grams, from single words to runs of ``order`` words, are partitioned by hash. Documents are taken in blocks: a block's
 distinct n-grams are exploded to the partitions that count them, each partition adds up what all
 blocks have and answers every block, and the answers meet the block's documents again, where they
 are summed per document. A word that every document has is one row a block, so no key is hot.
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from geoweave.llm import words
 
+#: Words of the longest n-grams: each word is judged by up to one less before it.
+ORDER = 3
 #: Factor for every step down to a shorter n-gram.
 BACKOFF = 0.4
 #: Characters of text in a block of documents and in what one partition counts, on average.
@@ -25,49 +27,68 @@ BLOCK_CHARS, PART_CHARS = 12_000_000, 24_000_000
 _U = np.uint64
 
 
-def _grams(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words and of each word with the one before it, and where each text begins."""
+def _grams(texts: list[bytes | None], order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each length up to ``order``, hashes of the n-grams that end at each word, and where each text begins.
+
+    Those that would begin before their text are to be left out by ``_whole``.
+    """
     found = [words.word_hashes(group) for _, group in words.in_groups(texts)]
     ones = np.concatenate([h for h, _ in found]) if found else np.zeros(0, dtype=_U)
     bounds = np.cumsum([0, *(n for _, b in found for n in np.diff(b))])
-    twos = np.concatenate([ones[:1], words.shingle_hashes(ones, 2)]) if len(ones) > 1 else ones.copy()
-    return ones, twos, bounds
+    grams = [ones]
+    for n in range(2, order + 1):
+        ending = np.zeros(len(ones), dtype=_U)
+        if len(ones) >= n:
+            ending[n - 1 :] = words.shingle_hashes(ones, n)
+        grams.append(ending)
+    return grams, bounds
+
+
+def _whole(bounds: np.ndarray, n: int) -> np.ndarray:
+    """Positions of words that end an n-gram of their text."""
+    return np.flatnonzero(np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds)) >= n - 1)
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers as their lowest bytes, then the next ones and so on: what is small compresses well."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _inner(bounds: np.ndarray) -> np.ndarray:
-    """Positions of words that have another before them in their text."""
-    inside = np.ones(bounds[-1], dtype=bool)
-    inside[bounds[:-1][bounds[:-1] < bounds[-1]]] = False
-    return np.flatnonzero(inside)
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, dtype=np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
-def log_scores(ones: np.ndarray, twos: np.ndarray, inner: np.ndarray, one_total: np.ndarray, two_total: np.ndarray, total: int) -> float:
+def log_scores(grams: list[np.ndarray], totals: list[np.ndarray], total: int) -> float:
     """Summed log10 scores of a text's words, its own occurrences left out of the counts.
 
-    ``inner`` has the positions of words with a predecessor; the totals are counts over all texts of
-    each position's word and, in ``two_total``, of the pair that it ends. A word that no other text
-    has counts as half an occurrence.
+    ``grams`` has the n-grams that end at each word, for every length from one; ``totals`` their counts
+    over all texts. A word that no other text has counts as half an occurrence.
     """
-    def others(grams: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        _, at, own = np.unique(grams, return_inverse=True, return_counts=True)
-        return totals - own[at]
-
-    one = others(ones, one_total)
-    alone = np.maximum(one, 0.5) / max(total - len(ones), 1)
-    score = np.log10(np.minimum(alone, 1))
-    score[inner] += math.log10(BACKOFF)
-    pair = others(twos[inner], two_total[inner])
-    seen = pair > 0
-    score[inner[seen]] = np.log10(pair[seen] / np.maximum(one[inner[seen] - 1], pair[seen]))
+    def others(n: int) -> np.ndarray:
+        _, at, own = np.unique(grams[n - 1][n - 1 :], return_inverse=True, return_counts=True)
+        return totals[n - 1][n - 1 :] - own[at]
+
+    shorter = others(1)
+    score = np.log10(np.minimum(np.maximum(shorter, 0.5) / max(total - len(shorter), 1), 1))
+    for n in range(2, min(len(grams), len(score)) + 1):
+        runs, before = others(n), shorter[:-1]
+        seen = runs > 0
+        judged = score[n - 1 :] + math.log10(BACKOFF)
+        judged[seen] = np.log10(runs[seen] / np.maximum(before[seen], runs[seen]))
+        score[n - 1 :], shorter = judged, runs
     return float(score.sum())
 
 
-def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER) -> DataFrame:
     """``id_col``, ``n_tokens``, ``log10_score`` (summed) and ``mean_score`` of every row.
 
     Words are runs between ASCII white space, A to Z lower-cased. A text that is NULL or has no words
-    scores 0 with a NULL mean. Repeated rows count, and are scored, like any other.
+    scores 0 with a NULL mean. Repeated rows count, and are scored, like any other. A word is scored by
+    the longest run of up to ``order`` words ending in it that another text has.
     """
+    if order < 1:
+        raise ValueError(f"order must be at least 1, not {order}")
+    lengths = range(1, order + 1)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     chars = texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     blocks = max(1, math.ceil(chars / BLOCK_CHARS))
@@ -80,43 +101,43 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return np.array([0, *np.searchsorted(grams, edges), len(grams)])
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
-        ones, twos, bounds = _grams(table.column("text").to_pylist())
+        grams, bounds = _grams(table.column("text").to_pylist(), order)
         columns: dict[str, list] = {"block": [key[0].as_py()] * (1 << bits), "part": list(range(1 << bits))}
-        for name, grams in (("one", ones), ("two", twos[_inner(bounds)])):
-            known, n = np.unique(grams, return_counts=True)
+        for n in lengths:
+            known, times = np.unique(grams[n - 1][_whole(bounds, n)], return_counts=True)
             at = cut(known)
-            columns[name] = [known[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)]
-            columns[f"{name}_n"] = [n[a:b].astype(np.int32).tobytes() for a, b in zip(at[:-1], at[1:], strict=True)]
-        return pa.table(columns, schema=pa.schema([("block", pa.int32()), ("part", pa.int32()), *((c, pa.binary()) for c in ("one", "one_n", "two", "two_n"))]))
+            columns[f"gaps{n}"] = [_pack(np.diff(known[a:b], prepend=_U(0))) for a, b in zip(at[:-1], at[1:], strict=True)]
+            columns[f"times{n}"] = [_pack(times[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
+        return pa.table(columns, schema=pa.schema([("block", pa.int32()), ("part", pa.int32()), *((f"{c}{n}", pa.binary()) for n in lengths for c in ("gaps", "times"))]))
 
     def answer(table: pa.Table) -> pa.Table:
         out = {"block": table.column("block"), "part": table.column("part")}
-        for name in ("one", "two"):
-            asked = [np.frombuffer(x, dtype=_U) for x in table.column(name).to_pylist()]
-            n = np.concatenate([np.frombuffer(x, dtype=np.int32) for x in table.column(f"{name}_n").to_pylist()])
+        for n in lengths:
+            asked = [np.cumsum(_unpack(x), dtype=_U) for x in table.column(f"gaps{n}").to_pylist()]
+            times = np.concatenate([_unpack(x) for x in table.column(f"times{n}").to_pylist()])
             _, at = np.unique(np.concatenate(asked), return_inverse=True)
-            sums = np.bincount(at, weights=n).astype(np.int64)[at] if len(at) else np.zeros(0, dtype=np.int64)
+            sums = np.bincount(at, weights=times).astype(np.int64)[at] if len(at) else np.zeros(0, dtype=np.int64)
             ends = np.cumsum([len(a) for a in asked])
-            out[f"{name}_n"] = pa.array([sums[e - len(a) : e].tobytes() for a, e in zip(asked, ends, strict=True)], pa.binary())
-            if name == "one":
-                out["total"] = pa.array(np.full(len(asked), n.sum(dtype=np.int64)))
-        return pa.table(out).select(["block", "part", "one_n", "two_n", "total"])
+            out[f"times{n}"] = pa.array([_pack(sums[e - len(a) : e]) for a, e in zip(asked, ends, strict=True)], pa.binary())
+            if n == 1:
+                out["total"] = pa.array(np.full(len(asked), times.sum(dtype=np.int64)))
+        return pa.table(out).select(["block", "part", *(f"times{n}" for n in lengths), "total"])
 
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
         counts = counts.sort_by("part")
-        ones, twos, bounds = _grams(texts.column("text").to_pylist())
-        inner, total = _inner(bounds), sum(counts.column("total").to_pylist())
-        one_total, two_total = np.zeros(len(ones), dtype=np.int64), np.zeros(len(ones), dtype=np.int64)
-        for name, grams, into, where in (("one_n", ones, one_total, slice(None)), ("two_n", twos[inner], two_total, inner)):
-            _, at = np.unique(grams, return_inverse=True)
-            into[where] = np.frombuffer(b"".join(counts.column(name).to_pylist()), dtype=np.int64)[at]
-        found = []
-        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-            found.append(log_scores(ones[a:b], twos[a:b], np.arange(1, b - a), one_total[a:b], two_total[a:b], total) if b > a else 0.0)
+        grams, bounds = _grams(texts.column("text").to_pylist(), order)
+        total, totals = sum(counts.column("total").to_pylist()), []
+        for n in lengths:
+            whole = _whole(bounds, n)
+            _, at = np.unique(grams[n - 1][whole], return_inverse=True)
+            known = np.concatenate([np.zeros(0, dtype=_U), *(_unpack(x) for x in counts.column(f"times{n}").to_pylist())]).astype(np.int64)
+            totals.append(np.zeros(bounds[-1], dtype=np.int64))
+            totals[-1][whole] = known[at]
+        found = [log_scores([g[a:b] for g in grams], [t[a:b] for t in totals], total) if b > a else 0.0 for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         return pa.table({"id": texts.column("id"), "n_tokens": pa.array(np.diff(bounds), pa.int64()), "score": pa.array(found, pa.float64())})
 
-    asked = dealt.applyInArrow(ask, "block int, part int, one binary, one_n binary, two binary, two_n binary")
-    answers = asked.groupBy("part").applyInArrow(answer, "block int, part int, one_n binary, two_n binary, total long")
+    asked = dealt.applyInArrow(ask, "block int, part int, " + ", ".join(f"gaps{n} binary, times{n} binary" for n in lengths))
+    answers = asked.groupBy("part").applyInArrow(answer, "block int, part int, " + ", ".join(f"times{n} binary" for n in lengths) + ", total long")
     id_type = texts.schema["id"].dataType.simpleString()
     scored = dealt.cogroup(answers.groupBy("block")).applyInArrow(score, f"id {id_type}, n_tokens long, score double")
     return scored.select(
