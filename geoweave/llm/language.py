@@ -25,8 +25,9 @@ PIECE_BYTES = 512
 LEVEL = 12
 #: A faster level settles texts whose best language it finds smaller than the runner-up by so many bytes.
 FAST_LEVEL, CLEAR_MARGIN = 5, 32
-#: A choice is rejected when the runner-up needs less than so many bytes more.
-MIN_MARGIN = 1
+#: A choice is rejected when the runner-up needs no byte more, or less than this share of the smallest size (in whole bytes) more.
+#: Labelled texts in a learned language nearly all have a wider margin, those in any other rarely.
+MIN_MARGIN = 0.03
 UNKNOWN = "und"
 
 
@@ -83,13 +84,13 @@ class Classifier:
             return sizes
         return np.array([sum(len(c.compress(p)) for p in pieces) for c in self.thorough])
 
-    def predict(self, text: bytes) -> tuple[str, float, int]:
-        """The language, how sure it is (0 to 1), and by how many bytes it beats the runner-up."""
+    def predict(self, text: bytes) -> tuple[str, float, int, bool]:
+        """The language, how sure it is (0 to 1), by how many bytes it beats the runner-up, and whether that is too few."""
         sizes = self.sizes(text)
         best = int(sizes.argmin())
         others = np.delete(sizes, best)
         margin = int(others.min() - sizes[best]) if len(others) else len(text)
-        return self.languages[best], float(1 / np.exp(np.minimum(0, sizes[best] - sizes)).sum()), margin
+        return self.languages[best], float(1 / np.exp(np.minimum(0, sizes[best] - sizes)).sum()), margin, margin < max(1, int(MIN_MARGIN * sizes[best]))
 
 
 def identify(docs: DataFrame, dictionaries: dict[str, bytes], keep: tuple[str, ...], text_col: str = "text") -> DataFrame:
@@ -108,13 +109,13 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], keep: tuple[str, .
         classifier = Classifier(dictionaries)
         for batch in batches:
             found = [
-                classifier.predict(text.as_py()) if letters and dictionaries else (UNKNOWN, 0.0, 0)
+                classifier.predict(text.as_py()) if letters and dictionaries else (UNKNOWN, 0.0, 0, True)
                 for text, letters in zip(batch.column("_text"), batch.column("_letters").to_pylist(), strict=True)
             ]
-            lang, score, margin = zip(*found, strict=True) if found else ((), (), ())
+            lang, score, margin, narrow = zip(*found, strict=True) if found else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in keep), pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(margin, pa.int64()),
-                 pa.array([x == UNKNOWN or m < MIN_MARGIN for x, m in zip(lang, margin, strict=True)], pa.bool_())],
+                 pa.array([bool(n) for n in narrow], pa.bool_())],
                 names=schema.names,
             )
 
