@@ -36,6 +36,8 @@ SEGMENTS = ((0, 22), (22, 21), (43, 21))
 GENERATOR = 0b110001110101
 #: Bytes of text whose words are held at a time, and index rows made at a time.
 PIECE_BYTES, INDEX_ROWS = 1 << 20, 1 << 12
+#: Links thinned out together.
+TASK_LINKS = 500_000
 #: Groups up to this size are compared pair by pair, larger ones by growing clusters.
 SMALL_GROUP = 32
 
@@ -205,6 +207,30 @@ def close_fingerprints(distinct: DataFrame) -> DataFrame:
     return keys.repartition("key").sortWithinPartitions("key").mapInArrow(_compare, "src long, dst long").distinct()
 
 
+def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Those links that connect what earlier ones have not: fewer than there are fingerprints."""
+    parent: dict[int, int] = {}
+
+    def root(value: int) -> int:
+        while (above := parent.setdefault(value, value)) != value:
+            parent[value] = value = parent[above]
+        return value
+
+    for batch in batches:
+        kept = []
+        for src, dst in zip(batch.column("src").to_pylist(), batch.column("dst").to_pylist(), strict=True):
+            a, b = root(src), root(dst)
+            parent[a] = b
+            kept.append(a != b)
+        yield batch.filter(pa.array(kept, pa.bool_()))
+
+
+def thinned(links: DataFrame) -> DataFrame:
+    """Fewer ``links`` that connect the same: groups of very many copies are linked far more often than need be."""
+    tasks = -(-links.count() // TASK_LINKS)
+    return links.coalesce(max(tasks, 1)).mapInArrow(_forest, "src long, dst long")
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``fingerprint`` (16 hex digits) and ``component_id`` of every row.
 
@@ -215,7 +241,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     rows = shared.stored(fingerprints(docs, id_col, text_col), "fingerprints")
     distinct = shared.stored(rows.groupBy("fingerprint").agg(F.min("id").alias("first")), "distinct-fingerprints")
-    links = shared.stored(close_fingerprints(distinct), "fingerprint-links")
+    links = shared.stored(thinned(shared.stored(close_fingerprints(distinct), "close-fingerprints")), "fingerprint-links")
     linked = links.select(F.explode(F.array("src", "dst")).alias("fingerprint")).distinct()
     components = connected_components(linked, links, "fingerprint")
     members = distinct.join(components, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
