@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoweave import functions as G
+from geoweave.operators import spatial_join as SJ
 from geoweave.sources.layers import BBOX, GEOMETRY
 
 
@@ -93,3 +94,15 @@ def dissolved_area(layer: DataFrame, keys: list[str], tile_size: float, name: st
     )
     per_tile = pieces.groupBy(*keys, "_tx", "_ty").agg(G.area(G.union_agg("_piece")).alias("_a"))
     return per_tile.groupBy(*keys).agg(F.sum(F.coalesce("_a", F.lit(0.0))).alias(name))
+
+
+def covered_area(left: DataFrame, right: DataFrame, keys: list[str], tile_size: float, name: str = "area") -> DataFrame:
+    """Per ``keys`` of either layer: the area that both cover, overlaps on each side counted once.
+
+    The union of the shared pieces of all pairs equals the union of the one side inside the union of the
+    other. Its area is summed over map tiles, so no region is ever built whole. Groups without a
+    shared area are absent.
+    """
+    pairs = SJ.overlap_join(left, right, "_m2", cell_size=tile_size).filter(F.col("_m2") > 0)
+    pieces = pairs.select(*keys, F.explode(F.array(G.intersection(SJ.L_GEOM, SJ.R_GEOM))).alias(GEOMETRY))
+    return dissolved_area(pieces.withColumn(BBOX, G.bbox(GEOMETRY)), keys, tile_size, name=name)

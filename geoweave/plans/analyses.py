@@ -15,7 +15,7 @@ from geoweave import functions as G
 from geoweave.operators import spatial_join as SJ
 from geoweave.operators.components import connected_components
 from geoweave.operators.nearest import nearest
-from geoweave.operators.dissolve import dissolve, dissolved_area
+from geoweave.operators.dissolve import covered_area, dissolve, dissolved_area
 from geoweave.operators.latest import latest_by_key
 from geoweave.plans import habitat
 from geoweave.sources.layers import BBOX, GEOMETRY, ROW_ID, read_source, to_layer, usable
@@ -236,18 +236,8 @@ def watershed_harvest_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- covered areas (overlaps counted once) --------------------------------------
 
 
-def _covered_by(left: DataFrame, right: DataFrame, keys: list[str], tile: float | None = None) -> DataFrame:
-    """Per ``keys`` of the pairs: the area of the union of the shared pieces.
-
-    The union of the pieces (left_i ∩ right_j) equals (∪ left) ∩ (∪ right)
-    within the group, so overlaps on either side count once. The area is
-    summed over map tiles (``dissolved_area``), so no region union is ever
-    built whole.
-    """
-    pairs = SJ.overlap_join(left, right, "_m2", cell_size=CELL_M).filter(F.col("_m2") > 0)
-    pieces = pairs.select(*keys, F.explode(F.array(G.intersection(SJ.L_GEOM, SJ.R_GEOM))).alias(GEOMETRY))
-    pieces = pieces.withColumn(BBOX, G.bbox(GEOMETRY))
-    return dissolved_area(pieces, keys, tile or CELL_M, name="_covered")
+def _covered_by(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    return covered_area(left, right, keys, CELL_M, name="_covered")
 
 
 def watershed_harvest_disturbance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -255,7 +245,7 @@ def watershed_harvest_disturbance(spark: SparkSession, base_dir: str) -> DataFra
     blocks = _layer(spark, base_dir, "cut_blocks").filter(F.col("HARVEST_YEAR") >= DISTURBANCE_FROM_YEAR)
     blocks = usable(blocks).select(GEOMETRY, BBOX)
     sheds = usable(_layer(spark, base_dir, "watersheds")).select("WATERSHED_FEATURE_ID", GEOMETRY, BBOX)
-    covered = _covered_by(sheds, blocks, ["WATERSHED_FEATURE_ID"], tile=CELL_M)
+    covered = _covered_by(sheds, blocks, ["WATERSHED_FEATURE_ID"])
     areas = sheds.select("WATERSHED_FEATURE_ID", G.area(GEOMETRY).alias("WSHD_AREA_M2"))
     out = areas.join(covered, "WATERSHED_FEATURE_ID", "left").select(
         "WATERSHED_FEATURE_ID", "WSHD_AREA_M2", F.coalesce("_covered", F.lit(0.0)).alias("HARVESTED_M2")
@@ -299,7 +289,7 @@ def habitat_harvest_by_tag_year(spark: SparkSession, base_dir: str) -> DataFrame
     """Harvested area inside each habitat tag per year, overlaps on both sides counted once."""
     blocks = usable(current_blocks(spark, base_dir)).select(BLOCK_ID, "HARVEST_YEAR", GEOMETRY, BBOX)
     wha = _trimmed_habitat(spark, base_dir)
-    covered = _covered_by(blocks.select("HARVEST_YEAR", GEOMETRY, BBOX), wha, ["HARVEST_YEAR", "WHA_TAG"], tile=CELL_M)
+    covered = _covered_by(blocks.select("HARVEST_YEAR", GEOMETRY, BBOX), wha, ["HARVEST_YEAR", "WHA_TAG"])
     pairs = SJ.overlap_join(blocks, wha, "_m2", cell_size=CELL_M).filter(F.col("_m2") > 0)
     counts = pairs.groupBy("WHA_TAG", "HARVEST_YEAR").agg(F.countDistinct(BLOCK_ID).alias("BLOCK_COUNT"))
     covered = covered.filter(F.col("_covered") > 0).alias("c")

@@ -1,25 +1,33 @@
 """Shapefile reader and writer.
 
-Reading is a Python data source (``spark.read.format("shapefile")``): the
-driver lists the ``.shp`` files under the path and cuts each into record
-ranges using its ``.shx`` index, and executors decode their range of
-``.shp`` records and ``.dbf`` rows into Arrow record batches with a 2D WKB
-``geometry`` column.
-Writing (``write_shapefiles``) runs per partition: each task writes one
-``part-<n>`` shapefile set, so nothing passes through the driver.
-
-Polygon rings follow the format's convention: a clockwise ring starts a new
-polygon and each counter-clockwise ring is a hole of the polygon before it.
-Z and M values are dropped. Deleted records are skipped.
+A shapefile is a set of files that share a stem: ``.shp`` (shapes), ``.shx`` (their index), ``.dbf``
+(attributes) and often ``.prj`` (coordinate system) and ``.cpg`` (text encoding). Reading takes the
+files as rows with a path and a binary content, from a folder (``read_shapefile``) or from any table that
+holds delivered files. Spark reads the bytes, so every store that Spark reaches will do. Large files
+are cut into runs of records, which are decoded in parallel.
+
+Polygon rings follow the format's convention: clockwise rings are outer rings, and each
+counter-clockwise one is a hole of the smallest outer ring around it, in whatever order they are
+listed. Z and M values are dropped. Deleted records are skipped.
+
+Writing (``write_shapefiles``) runs per partition: each task writes one ``part-<n>`` shapefile set, so
+nothing passes through the driver.
 """
 
 from __future__ import annotations
 
+import codecs
+import datetime as dt
 import os
+import re
 import struct
 from collections.abc import Iterator
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 NULL, POINT, POLYLINE, POLYGON, MULTIPOINT = 0, 1, 3, 5, 8
 # Shape type codes of the format: plain, with Z and with M variants.
@@ -27,212 +35,279 @@ POINT_TYPES = (1, 11, 21)
 LINE_TYPES = (3, 13, 23)
 POLYGON_TYPES = (5, 15, 25)
 MULTIPOINT_TYPES = (8, 18, 28)
-RECORDS_PER_PARTITION = 100_000
-BATCH_ROWS = 4_096
+SHAPE_TYPES = (NULL, *POINT_TYPES, *LINE_TYPES, *POLYGON_TYPES, *MULTIPOINT_TYPES)
+RECORDS_PER_PARTITION = 20_000
+EXTENSIONS = ("shp", "shx", "dbf", "prj", "cpg")
+GEOMETRY = "geometry"
+# The coordinate system's own code comes last in its definition.
+EPSG_CODE = r'(?:AUTHORITY|ID)\s*\[\s*"EPSG"\s*,\s*"?(\d+)"?\s*\]\s*\]\s*$'
 
+FIELDS_TYPE = "array<struct<name: string, kind: string, size: int, decimals: int>>"
 
-def _arrow_field(field):
-    """Arrow field for one Spark field of the reader's schema."""
-    import pyarrow as pa
 
-    from pyspark.sql import types as T
-
-    arrow = {
-        T.LongType: pa.int64(), T.DoubleType: pa.float64(), T.StringType: pa.string(),
-        T.BooleanType: pa.bool_(), T.DateType: pa.date32(), T.BinaryType: pa.binary(),
-    }[type(field.dataType)]
-    return pa.field(field.name, arrow, nullable=True)
-
-
-def _list_shp(path: str) -> list[str]:
-    if any(ch in path for ch in "*?["):
-        import glob
-
-        return sorted(glob.glob(path))
-    if path.lower().endswith(".shp"):
-        return [path]
-    found = []
-    for root, _, files in os.walk(path):
-        found += [os.path.join(root, f) for f in files if f.lower().endswith(".shp")]
-    return sorted(found)
-
-
-def _sibling(shp: str, ext: str) -> str:
-    base = shp[:-4]
-    for candidate in (base + ext, base + ext.upper()):
-        if os.path.exists(candidate):
-            return candidate
-    raise FileNotFoundError(f"{base + ext} is missing")
-
-
-def _dbf_fields(dbf: str) -> tuple[int, int, int, list[tuple[str, str, int, int]]]:
-    with open(dbf, "rb") as f:
-        head = f.read(32)
-        count, header_len, record_len = struct.unpack("<IHH", head[4:12])
-        fields = []
-        while True:
-            desc = f.read(32)
-            if not desc or desc[0] == 0x0D:
-                break
-            name = desc[:11].split(b"\x00")[0].decode("ascii")
-            fields.append((name, chr(desc[11]), desc[16], desc[17]))
-    return count, header_len, record_len, fields
+def file_sets(files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
+    """One row per shapefile among ``files``: ``path`` of its ``.shp`` and the contents ``shp, shx, dbf, prj, cpg``.
 
+    Side files differ from the ``.shp`` in the extension only. Rows that repeat a path count once, and a
+    file without content counts as missing. Where there is no row for the ``.shp``, there is no shapefile.
+    """
+    named = files.select(
+        F.regexp_extract(path, r"^(.*)\.[^./]*$", 1).alias("stem"), F.regexp_extract(path, r"\.([^./]*)$", 1).alias("extension"),
+        F.col(path).alias("path"), F.col(content).alias("content"),
+    ).where(F.col("extension").isin(*EXTENSIONS))
+    sets = named.groupBy("stem").agg(
+        F.max(F.when(F.col("extension") == "shp", F.col("path"))).alias("path"),
+        *(F.first(F.when(F.col("extension") == e, F.col("content")), ignorenulls=True).alias(e) for e in EXTENSIONS),
+    )
+    return sets.where("path is not null").drop("stem")
+
+
+def _dbf_header(dbf: bytes) -> tuple[int, int, int, list[tuple[str, str, int, int]]] | None:
+    """Number of records, lengths of header and record, and the fields; None if this is no such header."""
+    if len(dbf) < 33 or dbf[0] & 7 != 3:
+        return None
+    count, header, record = struct.unpack_from("<IHH", dbf, 4)
+    fields, at = [], 32
+    while dbf[at : at + 1] not in (b"\r", b"") and at + 32 < header:
+        name = dbf[at : at + 11].split(b"\0")[0].decode("latin-1")
+        fields.append((name, chr(dbf[at + 11]), dbf[at + 16], dbf[at + 17]))
+        at += 32
+    return (count, header, record, fields) if dbf[at : at + 1] == b"\r" and record == 1 + sum(f[2] for f in fields) else None
 
-def _spark_type(kind: str, decimals: int) -> str:
-    if kind == "N":
-        return "double" if decimals else "bigint"
-    return {"F": "double", "L": "boolean", "D": "date"}.get(kind, "string")
 
+def _deleted(dbf: bytes, header: int, record: int, count: int) -> np.ndarray:
+    return np.frombuffer(dbf, dtype=np.uint8, count=count * record, offset=header).reshape(count, record)[:, 0] == ord("*")
 
-def _ring_area2(xs, ys) -> float:
-    return sum(xs[i] * ys[i + 1] - xs[i + 1] * ys[i] for i in range(len(xs) - 1))
 
+def described(sets: DataFrame) -> DataFrame:
+    """What each shapefile holds: ``path, problem, records, fields, srid``.
 
-def _wkb_ring(points) -> bytes:
-    return struct.pack("<I", len(points)) + b"".join(struct.pack("<dd", x, y) for x, y in points)
+    ``problem`` is ``incomplete`` when the ``.shp``, ``.shx`` or ``.dbf`` is missing, ``unreadable`` when the
+    ``.shp`` or ``.dbf`` has no valid header or is shorter than its header says, else NULL. ``srid`` is the
+    EPSG code of the ``.prj``, NULL without one.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = pa.list_(pa.struct([("name", pa.string()), ("kind", pa.string()), ("size", pa.int32()), ("decimals", pa.int32())]))
+        for batch in batches:
+            found = []
+            for i in range(batch.num_rows):
+                shp, shx, dbf = (batch.column(c)[i].as_py() for c in ("shp", "shx", "dbf"))
+                if shp is None or not shx or dbf is None:
+                    found.append(("incomplete", None, None))
+                    continue
+                header = _dbf_header(dbf)
+                whole = len(shp) >= 100 and struct.unpack_from(">i", shp)[0] == 9994 and struct.unpack_from("<i", shp, 32)[0] in SHAPE_TYPES
+                if not whole or len(shp) < 2 * struct.unpack_from(">i", shp, 24)[0] or not header or len(dbf) < header[1] + header[0] * header[2]:
+                    found.append(("unreadable", None, None))
+                    continue
+                count, start, record, fields = header
+                names = ("name", "kind", "size", "decimals")
+                found.append((None, count - int(_deleted(dbf, start, record, count).sum()), [dict(zip(names, f, strict=True)) for f in fields]))
+            problem, records, fields = zip(*found, strict=True) if found else ((), (), ())
+            columns = [batch.column("path"), pa.array(problem, pa.string()), pa.array(records, pa.int64()), pa.array(fields, kinds), batch.column("prj")]
+            yield pa.RecordBatch.from_arrays(columns, names=["path", "problem", "records", "fields", "prj"])
+
+    files = sets.select("path", "shp", F.col("shx").isNotNull().alias("shx"), "dbf", F.col("prj").cast("string").alias("prj"))
+    code = F.regexp_extract(F.coalesce("prj", F.lit("")), EPSG_CODE, 1)
+    return files.mapInArrow(run, f"path string, problem string, records long, fields {FIELDS_TYPE}, prj string").select(
+        "path", "problem", "records", "fields", F.when(code != "", code.cast("int")).alias("srid"),
+    )
+
+
+def column_names(fields) -> list[str]:
+    """Attribute names as columns: names that differ in case only, or equal the geometry's, get a number."""
+    taken = {GEOMETRY}
+    out = []
+    for name in (f[0] for f in fields):
+        found, n = name, 1
+        while found.lower() in taken:
+            n += 1
+            found = f"{name}_{n}"
+        taken.add(found.lower())
+        out.append(found)
+    return out
+
+
+def layer_schema(fields) -> T.StructType:
+    """Columns of a shapefile with these fields: its attributes, then ``geometry``."""
+    def kind(code: str, decimals: int) -> T.DataType:
+        if code == "N" and not decimals:
+            return T.LongType()
+        return {"N": T.DoubleType(), "F": T.DoubleType(), "L": T.BooleanType(), "D": T.DateType()}.get(code, T.StringType())
+
+    columns = [T.StructField(name, kind(f[1], f[3])) for name, f in zip(column_names(fields), fields, strict=True)]
+    return T.StructType([*columns, T.StructField(GEOMETRY, T.BinaryType())])
+
+
+def _encoding(cpg: bytes | None) -> str:
+    """Python's name for the encoding a ``.cpg`` names; Latin-1 without one."""
+    name = (cpg or b"").decode("latin-1").strip()
+    for candidate in (name, "cp" + re.sub(r"\D", "", name)):
+        try:
+            return codecs.lookup("utf-8" if candidate == "cp65001" else candidate).name
+        except LookupError:
+            continue
+    return "latin-1"
 
 
-def _decode(content: bytes) -> bytes | None:
-    """One .shp record's content as 2D little-endian WKB (None for a null shape)."""
-    (kind,) = struct.unpack_from("<i", content, 0)
+def _value(raw: bytes, kind: str, decimals: int, encoding: str):
+    if kind not in "NFLD":
+        return raw.decode(encoding, errors="replace").rstrip(" \0") or None
+    text = raw.decode("latin-1").strip(" \0")
+    if not text or set(text) <= {"*"} or text == "?":
+        return None
+    if kind == "L":
+        return text.upper() in ("T", "Y")
+    if kind == "D":
+        return dt.date(int(text[:4]), int(text[4:6]), int(text[6:8])) if text.strip("0") else None
+    if decimals or kind == "F":
+        return float(text)
+    return int(text) if text.lstrip("+-").isdigit() else int(float(text))
+
+
+def _area2(ring: np.ndarray) -> float:
+    """Twice the signed area; negative for clockwise rings."""
+    x, y = (ring - ring[0]).T
+    return float(np.dot(x[:-1], y[1:]) - np.dot(x[1:], y[:-1]))
+
+
+def _holds(shell: np.ndarray, ring: np.ndarray) -> bool:
+    """Whether most of a ring's points lie inside another ring, as points on its edge can fall either way."""
+    (xa, ya), (xb, yb) = shell[:-1].T, shell[1:].T
+    x, y = ring[:, :1], ring[:, 1:]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        crossed = ((ya > y) != (yb > y)) & (x < (xb - xa) * (y - ya) / (yb - ya) + xa)
+    return 2 * np.count_nonzero(crossed.sum(axis=1) % 2) > len(ring)
+
+
+def _polygons(rings: list[np.ndarray]) -> list[list[int]]:
+    """Numbers of the rings of each polygon, the outer one first."""
+    if len(rings) == 1:
+        return [[0]]
+    areas = [_area2(ring) if len(ring) else 0.0 for ring in rings]
+    polygons = {i: [i] for i, area in enumerate(areas) if area < 0}
+    for i, area in enumerate(areas):
+        if area >= 0:
+            around = [j for j in polygons if areas[j] < 0 and -areas[j] >= area and _holds(rings[j], rings[i])]
+            # A ring that nothing surrounds is an outer ring listed the wrong way round.
+            polygons.setdefault(max(around, key=areas.__getitem__) if around else i, []).append(i)
+    return [*polygons.values()]
+
+
+def _wkb(content: bytes) -> bytes | None:
+    """One record's shape as 2D little-endian WKB (None for a null shape)."""
+    (kind,) = struct.unpack_from("<i", content)
     if kind == NULL:
         return None
     if kind in POINT_TYPES:
-        x, y = struct.unpack_from("<dd", content, 4)
-        return struct.pack("<BIdd", 1, 1, x, y)
+        return struct.pack("<BI", 1, 1) + content[4:20]
     if kind in MULTIPOINT_TYPES:
         (n,) = struct.unpack_from("<i", content, 36)
-        pts = struct.unpack_from(f"<{2 * n}d", content, 40)
-        return struct.pack("<BII", 1, 4, n) + b"".join(struct.pack("<BIdd", 1, 1, pts[2 * i], pts[2 * i + 1]) for i in range(n))
+        return struct.pack("<BII", 1, 4, n) + b"".join(struct.pack("<BI", 1, 1) + content[40 + 16 * i : 56 + 16 * i] for i in range(n))
     if kind not in LINE_TYPES + POLYGON_TYPES:
         raise ValueError(f"unsupported shape type {kind}")
     nparts, npoints = struct.unpack_from("<ii", content, 36)
-    starts = list(struct.unpack_from(f"<{nparts}i", content, 44)) + [npoints]
-    flat = struct.unpack_from(f"<{2 * npoints}d", content, 44 + 4 * nparts)
-    parts = [[(flat[2 * i], flat[2 * i + 1]) for i in range(starts[p], starts[p + 1])] for p in range(nparts)]
+    starts = [*struct.unpack_from(f"<{nparts}i", content, 44), npoints]
+    first = 44 + 4 * nparts
+    # Points are stored as in WKB, so that whole parts can be copied.
+    parts = [struct.pack("<I", b - a) + content[first + 16 * a : first + 16 * b] for a, b in zip(starts, starts[1:], strict=False)]
     if kind in LINE_TYPES:
-        lines = [struct.pack("<BI", 1, 2) + _wkb_ring(p) for p in parts]
-        return lines[0] if len(lines) == 1 else struct.pack("<BII", 1, 5, len(lines)) + b"".join(lines)
-    polygons: list[list] = []
-    for ring in parts:
-        clockwise = _ring_area2([p[0] for p in ring], [p[1] for p in ring]) < 0
-        if clockwise or not polygons:
-            polygons.append([ring])
-        else:
-            polygons[-1].append(ring)
-    encoded = [struct.pack("<BII", 1, 3, len(rings)) + b"".join(_wkb_ring(r) for r in rings) for rings in polygons]
-    return encoded[0] if len(encoded) == 1 else struct.pack("<BII", 1, 6, len(encoded)) + b"".join(encoded)
-
-
-class ShapefilePartition(InputPartition):
-    def __init__(self, shp: str, first: int, last: int):
-        super().__init__((shp, first, last))
-        self.shp, self.first, self.last = shp, first, last
-
-
-class ShapefileReader(DataSourceReader):
-    def __init__(self, options: dict, schema):
-        self.path = options["path"]
-        self.encoding = options.get("encoding", "utf-8")
-        self.per_partition = int(options.get("recordsPerPartition", RECORDS_PER_PARTITION))
-        self.schema = schema
-
-    def partitions(self) -> list[InputPartition]:
-        out = []
-        for shp in _list_shp(self.path):
-            count = (os.path.getsize(_sibling(shp, ".shx")) - 100) // 8
-            for first in range(0, count, self.per_partition):
-                out.append(ShapefilePartition(shp, first, min(count, first + self.per_partition)))
-        return out or [ShapefilePartition("", 0, 0)]
-
-    def read(self, partition: ShapefilePartition) -> Iterator:
-        """Decodes the partition's record range into Arrow record batches."""
-        import pyarrow as pa
-
-        if not partition.shp:
-            return
-        _, header_len, record_len, fields = _dbf_fields(_sibling(partition.shp, ".dbf"))
-        arrow_schema = pa.schema([_arrow_field(f) for f in self.schema.fields])
-        columns: list[list] = [[] for _ in arrow_schema]
-
-        def batch():
-            return pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, arrow_schema)],
-                                              schema=arrow_schema)
-
-        with open(_sibling(partition.shp, ".shx"), "rb") as shx, open(partition.shp, "rb") as shp, \
-                open(_sibling(partition.shp, ".dbf"), "rb") as dbf:
-            for i in range(partition.first, partition.last):
-                shx.seek(100 + 8 * i)
-                offset, _ = struct.unpack(">ii", shx.read(8))
-                shp.seek(offset * 2)
-                _, length = struct.unpack(">ii", shp.read(8))
-                geometry = _decode(shp.read(length * 2))
-                dbf.seek(header_len + i * record_len)
-                raw = dbf.read(record_len)
-                if raw[:1] == b"*":
-                    continue
-                pos = 0
-                for col, (_, kind, size, decimals) in enumerate(fields):
-                    columns[col].append(self._value(raw[1 + pos:1 + pos + size], kind, decimals))
-                    pos += size
-                columns[-1].append(geometry)
-                if len(columns[-1]) >= BATCH_ROWS:
-                    yield batch()
-                    columns = [[] for _ in arrow_schema]
-        if columns[-1]:
-            yield batch()
-
-    def _value(self, raw: bytes, kind: str, decimals: int):
-        text = raw.decode(self.encoding, errors="replace").strip()
-        if kind in ("N", "F"):
-            if not text or set(text) <= {"*"}:
-                return None
-            if decimals or kind == "F":
-                return float(text)
-            return int(text) if text.lstrip("+-").isdigit() else int(float(text))
-        if kind == "L":
-            return None if text in ("", "?") else text.upper() in ("T", "Y")
-        if kind == "D":
-            import datetime as dt
-
-            return dt.date(int(text[:4]), int(text[4:6]), int(text[6:8])) if text.strip("0 ") else None
-        return text if text else None
-
-
-class ShapefileDataSource(DataSource):
-    """``spark.read.format("shapefile").load(path)``: a .shp file or a folder of them."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "shapefile"
-
-    def schema(self) -> str:
-        shps = _list_shp(self.options["path"])
-        if not shps:
-            raise FileNotFoundError(f"no .shp file under {self.options['path']}")
-        _, _, _, fields = _dbf_fields(_sibling(shps[0], ".dbf"))
-        cols = [f"`{name}` {_spark_type(kind, dec)}" for name, kind, _, dec in fields]
-        return ", ".join(cols + ["geometry binary"])
-
-    def reader(self, schema) -> DataSourceReader:
-        return ShapefileReader(self.options, schema)
-
-
-def register(spark) -> None:
-    from geoweave.functions import register as register_functions
-
-    register_functions(spark)
-    spark.dataSource.register(ShapefileDataSource)
-
+        shapes, one, many = [struct.pack("<BI", 1, 2) + part for part in parts], 2, 5
+    else:
+        rings = [np.frombuffer(part, dtype="<f8", offset=4).reshape(-1, 2) for part in parts]
+        shapes = [struct.pack("<BII", 1, 3, len(p)) + b"".join(parts[i] for i in p) for p in _polygons(rings)]
+        one, many = 3, 6
+    return shapes[0] if len(shapes) == 1 else struct.pack("<BII", 1, many, len(shapes)) + b"".join(shapes)
+
+
+def _runs(shp: bytes, dbf: bytes, size: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """Runs of at most ``size`` records: number of the run, its part of the ``.shp`` and of the ``.dbf``."""
+    count, header, record, _ = _dbf_header(dbf)
+    start = end = 100
+    for first in range(0, count, size):
+        last = min(first + size, count)
+        for _ in range(first, last):
+            if end + 8 <= len(shp):
+                end += 8 + 2 * struct.unpack_from(">i", shp, end + 4)[0]
+        yield first // size, shp[start:end], dbf[header + first * record : header + last * record]
+        start = end
+
+
+def records(sets: DataFrame, fields, keep: tuple[str, ...] = (), per_partition: int = RECORDS_PER_PARTITION) -> DataFrame:
+    """Every record of readable shapefiles that share ``fields``: attributes, ``geometry``, and columns ``keep`` of ``sets``.
+
+    A null shape, and a record that the ``.shp`` lacks, has a NULL ``geometry``.
+    """
+    fields = [tuple(f) for f in fields]
+    schema = layer_schema(fields)
+    kept = [sets.schema[name] for name in keep]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                shp, dbf, cpg = (batch.column(c)[i].as_py() for c in ("shp", "dbf", "cpg"))
+                for number, shapes, attributes in _runs(shp, dbf, per_partition):
+                    columns = [pa.array([v]) for v in (number, shapes, attributes, _encoding(cpg))]
+                    own = [batch.column(name).slice(i, 1) for name in keep]
+                    yield pa.RecordBatch.from_arrays([*columns, *own], names=["run", "shp", "dbf", "encoding", *keep])
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrow = {T.LongType: pa.int64(), T.DoubleType: pa.float64(), T.BooleanType: pa.bool_(), T.DateType: pa.date32(), T.BinaryType: pa.binary()}
+        types = [arrow.get(type(f.dataType), pa.string()) for f in schema.fields]
+        width = 1 + sum(f[2] for f in fields)
+        starts = np.cumsum([1, *(f[2] for f in fields)]).tolist()
+        for batch in batches:
+            for i in range(batch.num_rows):
+                shp, dbf, encoding = (batch.column(c)[i].as_py() for c in ("shp", "dbf", "encoding"))
+                rows, at = [], 0
+                for first in range(0, len(dbf), width):
+                    shape = None
+                    if at + 8 <= len(shp):
+                        size = 2 * struct.unpack_from(">i", shp, at + 4)[0]
+                        shape = _wkb(shp[at + 8 : at + 8 + size])
+                        at += 8 + size
+                    if dbf[first] != ord("*"):
+                        values = (_value(dbf[first + a : first + a + f[2]], f[1], f[3], encoding) for a, f in zip(starts, fields, strict=False))
+                        rows.append((*values, shape))
+                if rows:
+                    columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+                    own = [pa.array([batch.column(name)[i].as_py()] * len(rows), batch.column(name).type) for name in keep]
+                    yield pa.RecordBatch.from_arrays([*columns, *own], names=[*schema.names, *keep])
+
+    own = T.StructType(kept)
+    runs = T.StructType.fromDDL("run long, shp binary, dbf binary, encoding string")
+    # Spread by content: one large file may hold most of the records.
+    pieces = sets.select("shp", "dbf", "cpg", *keep).mapInArrow(cut, T.StructType([*runs.fields, *kept]))
+    return pieces.repartition(F.xxhash64("run", "dbf")).mapInArrow(decode, T.StructType([*schema.fields, *own.fields]))
+
+
+def read_shapefile(spark: SparkSession, path: str, recordsPerPartition: int = RECORDS_PER_PARTITION) -> DataFrame:
+    """Reads a ``.shp`` file, a glob of them or a folder: attributes and a 2D WKB ``geometry`` tagged with its SRID.
+
+    All shapefiles under ``path`` have the same fields. Raises ``FileNotFoundError`` where there is none,
+    and ``ValueError`` when one is incomplete or unreadable, or when coordinate systems differ.
+    """
+    from geoweave.functions import register
 
-def read_shapefile(spark, path: str, **options):
-    """Reads a shapefile (or a folder of them) as a DataFrame with a 2D WKB ``geometry``."""
     register(spark)
-    reader = spark.read.format("shapefile")
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    return reader.load(path)
+    one = path.lower().endswith(".shp")
+    reader = spark.read.format("binaryFile")
+    if not one:
+        reader = reader.option("recursiveFileLookup", "true")
+    files = reader.load(path[:-4] + ".*" if one else path)
+    lower = F.regexp_extract("path", r"^(.*\.)[^./]*$", 1), F.lower(F.regexp_extract("path", r"\.([^./]*)$", 1))
+    sets = file_sets(files.select(F.concat(*lower).alias("path"), "content"))
+    found = described(sets).groupBy("problem", "fields", "srid").agg(F.min("path").alias("path")).collect()
+    if not found:
+        raise FileNotFoundError(f"no .shp file under {path}")
+    if bad := [f"{r.path} is {r.problem}" for r in found if r.problem]:
+        raise ValueError(f"some shapefiles can't be read: {', '.join(sorted(bad))}")
+    if len(found) > 1:
+        raise ValueError(f"the shapefiles under {path} differ in their fields or coordinate systems")
+    srid = found[0].srid
+    metadata = {"geometry": "wkb"} | ({} if srid is None else {"srid": srid})
+    rows = records(sets, found[0].fields, per_partition=int(recordsPerPartition))
+    return rows.withColumn(GEOMETRY, F.col(GEOMETRY).alias(GEOMETRY, metadata=metadata))
 
 
 # --- writing -----------------------------------------------------------------
@@ -280,8 +355,7 @@ def _parse_wkb(b: bytes):
 
 
 def _oriented(ring, clockwise: bool):
-    area2 = _ring_area2([p[0] for p in ring], [p[1] for p in ring])
-    return ring if (area2 < 0) == clockwise else list(reversed(ring))
+    return ring if (_area2(np.array(ring)) < 0) == clockwise else list(reversed(ring))
 
 
 def _shp_record(kind: str, parts) -> tuple[int, bytes]:
@@ -341,6 +415,8 @@ def _write_part(pdf_iter, folder: str, columns: list[tuple[str, str, int]], geom
         for n, ((_, body), (off, words)) in enumerate(zip(records, index), start=1):
             shp.write(struct.pack(">ii", n, words) + body)
             shx.write(struct.pack(">ii", off, words))
+    with open(base + ".cpg", "wb") as cpg:
+        cpg.write(b"UTF-8")
     record_len = 1 + sum(size for _, _, size in columns)
     with open(base + ".dbf", "wb") as dbf:
         dbf.write(struct.pack("<B3BIHH20x", 3, 126, 1, 1, len(rows), 32 + 32 * len(columns) + 1, record_len))
@@ -385,8 +461,6 @@ def write_shapefiles(df, folder: str, geometry: str = "geometry", text_width: in
     doubles 'F'. A value that does not fit its field raises ``ValueError``. Field
     names are those of ``field_names``, as the format allows 10 bytes.
     """
-    from pyspark.sql import types as T
-
     from geoweave.functions import register as register_functions
 
     register_functions(df.sparkSession)

@@ -18,6 +18,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 WORKSPACE_CONF = "spark.geoweave.workspace"
 
@@ -62,23 +63,26 @@ def stored_path(spark: SparkSession, name: str) -> str:
     return versions[-1]
 
 
-def write_table(df: DataFrame, name: str, mode: str = "overwrite", **options) -> DataFrame:
+def write_table(df: DataFrame, name: str, mode: str = "overwrite", partition_by: tuple[str, ...] = (), **options) -> DataFrame:
     """Stores ``df`` as the current version of table ``name`` and returns the stored rows.
 
     Every write goes to a folder of its own, which becomes the current version when it is complete.
     A write that stops partway therefore loses nothing, ``df`` may read the table that it replaces,
     and rows returned earlier stay readable. Old versions are kept; remove them when no job reads
-    them any more. ``mode='errorifexists'`` fails when the table is already there.
+    them any more. ``mode='errorifexists'`` fails when the table is already there. With
+    ``partition_by`` each value of these columns gets a folder of its own.
     """
     spark = df.sparkSession
     if mode == "errorifexists" and table_exists(spark, name):
         raise FileExistsError(f"stored table {name} exists already")
-    df.write.options(**options).parquet(f"{table_path(spark, name)}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
-    return read_table(spark, name)
+    df.write.options(**options).partitionBy(*partition_by).parquet(f"{table_path(spark, name)}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    return read_table(spark, name, df.schema if partition_by else None)
 
 
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    stored = spark.read.parquet(stored_path(spark, name))
+def read_table(spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
+    """The table's current version. ``schema`` keeps the types of partition columns, which folder names lack."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    stored = reader.parquet(stored_path(spark, name))
     stored.createOrReplaceTempView(re.sub(r"\W", "_", name))
     return stored
 
