@@ -40,6 +40,11 @@ __all__ = [
     "point",
     "clip_to_box",
     "near_length",
+    "split_by",
+    "same_points",
+    "repair_wkt",
+    "repair_wkb",
+    "row_groups",
     "area_in",
     "round_half_up",
     "round_sum",
@@ -177,6 +182,31 @@ def near_length(line, others, d) -> Column:
     return _call("geo_near_length", line, others, F.lit(float(d)) if isinstance(d, (int, float)) else d)
 
 
+def split_by(land, cover) -> Column:
+    """struct<inside, outside>: the parts of a polygon inside and outside a cover, NULL without area."""
+    return _call("geo_split_by", land, cover)
+
+
+def same_points(a, b) -> Column:
+    """Whether two shapes are the same point set; NULL and empty shapes equal each other."""
+    return _call("geo_same_points", a, b)
+
+
+def repair_wkt(col) -> Column:
+    """Mends polygons in WKT text: open rings are closed, and crossing rings cover what a ray leaves by an odd number of crossings."""
+    return _call("geo_repair_wkt", col)
+
+
+def repair_wkb(col) -> Column:
+    """Mends polygons in WKB bytes, by the same rules as ``repair_wkt``."""
+    return _call("geo_repair_wkb", col)
+
+
+def row_groups(path) -> Column:
+    """array<struct<rows, xmin, ymin, xmax, ymax>>: row groups of a stored layer's file, read from its footer."""
+    return _call("geo_row_groups", path)
+
+
 # Square metres per named area unit.
 AREA_UNITS = {"sqm": 1.0, "hectare": 10_000.0, "sqkm": 1_000_000.0}
 

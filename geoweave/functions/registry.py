@@ -31,6 +31,9 @@ POINT_LIST_TYPE = T.ArrayType(
     T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
 )
 
+SPLIT_TYPE = T.StructType([T.StructField(n, T.BinaryType()) for n in ("inside", "outside")])
+ROW_GROUPS_TYPE = T.ArrayType(T.StructType([T.StructField("rows", T.LongType()), *BBOX_TYPE.fields]))
+
 # SQL name -> (Java class, return type). The Java classes live in GeoUdfs.
 SCALAR_FUNCTIONS: dict[str, tuple[str, T.DataType]] = {
     "geo_from_wkt": ("FromWkt", T.BinaryType()),
@@ -57,6 +60,11 @@ SCALAR_FUNCTIONS: dict[str, tuple[str, T.DataType]] = {
     "geo_point": ("MakePoint", T.BinaryType()),
     "geo_clip_to_box": ("ClipToBox", T.BinaryType()),
     "geo_near_length": ("NearLength", T.DoubleType()),
+    "geo_split_by": ("SplitBy", SPLIT_TYPE),
+    "geo_same_points": ("SamePoints", T.BooleanType()),
+    "geo_repair_wkt": ("RepairWkt", T.BinaryType()),
+    "geo_repair_wkb": ("RepairWkb", T.BinaryType()),
+    "geo_row_groups": ("RowGroups", ROW_GROUPS_TYPE),
 }
 AGGREGATE_FUNCTIONS: dict[str, str] = {"geo_union_agg": "geoweave.udf.UnionAgg"}
 

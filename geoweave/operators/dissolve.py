@@ -66,6 +66,25 @@ def dissolve(
     return out
 
 
+def tiled(layer: DataFrame, tile_size: float) -> DataFrame:
+    """Each shape cut along the square map tiles its box covers: one row per tile ``_tx, _ty``, without ``bbox``.
+
+    Tiles partition the plane and their shared edges have no area, so areas of the pieces add up.
+    """
+    t = float(tile_size)
+    b = F.col(BBOX)
+    attributes = [F.col(f"`{c}`") for c in layer.columns if c not in (GEOMETRY, BBOX)]
+    columns = layer.filter(b.isNotNull()).select(
+        *attributes, GEOMETRY, F.explode(F.sequence(F.floor(b.xmin / t), F.floor(b.xmax / t))).alias("_tx"),
+        b.ymin.alias("_ymin"), b.ymax.alias("_ymax"),
+    )
+    tiles = columns.select(
+        *attributes, GEOMETRY, "_tx", F.explode(F.sequence(F.floor(F.col("_ymin") / t), F.floor(F.col("_ymax") / t))).alias("_ty"),
+    )
+    piece = G.clip_to_box(GEOMETRY, F.col("_tx") * t, F.col("_ty") * t, (F.col("_tx") + 1) * t, (F.col("_ty") + 1) * t)
+    return tiles.select(*attributes, "_tx", "_ty", piece.alias(GEOMETRY))
+
+
 def dissolved_area(layer: DataFrame, keys: list[str], tile_size: float, name: str = "area") -> DataFrame:
     """Area of each group's union (overlaps counted once) without building the union whole.
 
@@ -76,23 +95,8 @@ def dissolved_area(layer: DataFrame, keys: list[str], tile_size: float, name: st
     of its tiles, and no task ever holds more than one tile of one group.
     Groups without a usable shape are absent.
     """
-    t = float(tile_size)
-    b = F.col(BBOX)
-    tiles = layer.filter(b.isNotNull()).select(
-        *keys,
-        GEOMETRY,
-        F.explode(F.sequence(F.floor(b.xmin / t), F.floor(b.xmax / t))).alias("_tx"),
-        b.ymin.alias("_ymin"),
-        b.ymax.alias("_ymax"),
-    ).select(
-        *keys, GEOMETRY, "_tx",
-        F.explode(F.sequence(F.floor(F.col("_ymin") / t), F.floor(F.col("_ymax") / t))).alias("_ty"),
-    )
-    pieces = tiles.select(
-        *keys, "_tx", "_ty",
-        G.clip_to_box(GEOMETRY, F.col("_tx") * t, F.col("_ty") * t, (F.col("_tx") + 1) * t, (F.col("_ty") + 1) * t).alias("_piece"),
-    )
-    per_tile = pieces.groupBy(*keys, "_tx", "_ty").agg(G.area(G.union_agg("_piece")).alias("_a"))
+    pieces = tiled(layer.select(*keys, GEOMETRY, BBOX), tile_size)
+    per_tile = pieces.groupBy(*keys, "_tx", "_ty").agg(G.area(G.union_agg(GEOMETRY)).alias("_a"))
     return per_tile.groupBy(*keys).agg(F.sum(F.coalesce("_a", F.lit(0.0))).alias(name))
 
 

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 IS_TOTAL = "IS_TOTAL"
+# Sums are exact in so many decimals, whatever the order in which rows arrive.
+EXACT = T.DecimalType(38, 10)
 
 
 def last_column_total(df: DataFrame):
     """Aggregate column: the sum of the last column (NULLs skipped), NULL when not numeric."""
     last = df.schema.fields[-1]
     if isinstance(last.dataType, T.NumericType):
-        return F.sum(F.col(f"`{last.name}`")).cast("double")
+        return F.sum(F.col(f"`{last.name}`").cast(EXACT)).cast("double")
     return F.lit(None).cast("double")
 
 
@@ -29,8 +31,8 @@ def with_totals_row(df: DataFrame, label: str = "Total", flag: bool = True) -> D
     first, last = fields[0], fields[-1]
     body = df.withColumn(first.name, F.col(f"`{first.name}`").cast("string"))
     numeric = isinstance(last.dataType, T.NumericType)
-    total_expr = F.sum(F.col(f"`{last.name}`")) if numeric else F.lit(None)
-    total = df.agg(total_expr.cast(last.dataType if numeric else last.dataType).alias(last.name))
+    total_expr = F.sum(F.col(f"`{last.name}`").cast(EXACT)) if numeric else F.lit(None)
+    total = df.agg(total_expr.cast(last.dataType).alias(last.name))
     total = total.withColumn(first.name, F.lit(label))
     if flag:
         body = body.withColumn(IS_TOTAL, F.lit(False))

@@ -500,11 +500,11 @@ def aoi_roads(spark: SparkSession, base_dir: str) -> DataFrame:
     comparisons on ``bbox`` fields that Parquet uses to skip row groups,
     then the exact test runs against the broadcast one-row AOI.
     """
-    from geoweave.plans.layer_jobs import write_clustered_layer
+    from geoweave.plans.layer_jobs import stored_roads
     from geoweave.plans.woodlot import first_aoi
     from geoweave.sources.clustered import region_filter
 
-    stored = write_clustered_layer(spark, base_dir)
+    stored = stored_roads(spark, base_dir)
     aoi = first_aoi(spark, base_dir)
     box = aoi.select(BBOX).first()[0]
     if box is None:

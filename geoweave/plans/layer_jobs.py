@@ -151,10 +151,21 @@ def export_layer_wkt(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(export_wkt(read_source(spark, base_dir, "road_buffers")), "road_buffers_wkt")
 
 
+def clustered_roads(base_dir: str) -> str:
+    """Name of the stored table that ``write_clustered_layer`` writes for a source folder."""
+    return f"roads_clustered_{source_tag(base_dir)}"
+
+
 def write_clustered_layer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Roads stored as a 2D layer ordered by location, with small row groups for skipping."""
     layer = to_layer(read_source(spark, base_dir, "roads"), srid=SRID)
-    return write_table(cluster(layer), "roads_clustered", **{"parquet.block.size": 8 * 1024 * 1024})
+    return write_table(cluster(layer), clustered_roads(base_dir), **{"parquet.block.size": 8 * 1024 * 1024})
+
+
+def stored_roads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The road layer that ``write_clustered_layer`` stored, which is written first if there is none yet."""
+    name = clustered_roads(base_dir)
+    return read_table(spark, name) if table_exists(spark, name) else write_clustered_layer(spark, base_dir)
 
 
 def dedupe_layer(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ RETIRED = "RETIRED"
 WOODLOT_DISTANCE_M = 500.0
 DEFERRAL_DISTANCE_M = 5_000.0
 HA = 10_000.0
+REPORT_DATE = dt.date(2026, 6, 30)
 # Grid cell edge for the overlap joins (a tuning knob; answers do not depend on it).
 CELL_M = 2_000.0
 WOODLOT_COLUMNS = [
@@ -142,6 +143,11 @@ def run_report(spark: SparkSession, base_dir: str, run_date: dt.date | None = No
     return spark.createDataFrame(rows, "SHEET string, ROW_COUNT bigint, TOTAL double")
 
 
+def woodlot_report_run_dated(spark: SparkSession, base_dir: str, run_date: dt.date = REPORT_DATE) -> DataFrame:
+    """The woodlot report for a given date. A rerun replaces that date's sheets and no others."""
+    return run_report(spark, base_dir, run_date).select(F.lit(run_date).alias("RUN_DATE"), "SHEET", "ROW_COUNT", "TOTAL")
+
+
 RUN_DATE_CONF = "spark.geoweave.runDate"
 
 
