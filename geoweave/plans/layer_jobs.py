@@ -163,9 +163,16 @@ def write_clustered_layer(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stored_roads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The road layer that ``write_clustered_layer`` stored, which is written first if there is none yet."""
+    """The road layer that ``write_clustered_layer`` stored.
+
+    It is written first if there is none yet, or if the source has another number of rows by now.
+    """
     name = clustered_roads(base_dir)
-    return read_table(spark, name) if table_exists(spark, name) else write_clustered_layer(spark, base_dir)
+    if table_exists(spark, name):
+        stored = read_table(spark, name)
+        if stored.count() == spark.read.parquet(f"{base_dir.rstrip('/')}/roads.parquet").count():
+            return stored
+    return write_clustered_layer(spark, base_dir)
 
 
 def dedupe_layer(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -200,8 +207,10 @@ def tenure_extract_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(tenure_extract(spark, base_dir), "tenure_moorage_applications")
 
 
-def _comparable_columns(columns) -> set[str]:
-    return {c.lower() for c in columns if c.lower() != BBOX}
+def _comparable_columns(df: DataFrame) -> set[str]:
+    """Column names as stored: the shape is called ``geometry``, whatever the source calls it."""
+    shape = geometry_column(df)
+    return {GEOMETRY if c == shape else c.lower() for c in df.columns if c.lower() != BBOX}
 
 
 def refresh(spark: SparkSession, sources: dict[str, DataFrame], prefix: str = "loaded", force: bool = False) -> DataFrame:
@@ -217,7 +226,7 @@ def refresh(spark: SparkSession, sources: dict[str, DataFrame], prefix: str = "l
         action = "written"
         if not force and table_exists(spark, target):
             stored = read_table(spark, target)
-            same_cols = _comparable_columns(stored.columns) == _comparable_columns(src.columns)
+            same_cols = _comparable_columns(stored) == _comparable_columns(src)
             if same_cols and stored.count() == src_count:
                 action = "skipped"
         if action == "written":

@@ -38,3 +38,11 @@ def data_root():
 @pytest.fixture(scope="session")
 def sf001(data_root):
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small(spark, tmp_path_factory):
+    """Folder of the small made-up territory's tables."""
+    import territory
+
+    return territory.write(spark, tmp_path_factory.mktemp("territory"))

@@ -90,7 +90,7 @@ def test_clustered_roads_keep_box_statistics_per_row_group(spark, sf001):
 
     stored = layer_jobs.write_clustered_layer(spark, sf001)
     assert stored.count() == read_source(spark, sf001, "roads").count()
-    spans, whole = _row_group_spans(stored_path(spark, "roads_clustered").removeprefix("file:"))
+    spans, whole = _row_group_spans(stored_path(spark, layer_jobs.clustered_roads(sf001)).removeprefix("file:"))
     assert spans and whole > 0
 
 
