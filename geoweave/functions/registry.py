@@ -144,5 +144,6 @@ def register(spark: SparkSession) -> None:
         spark.sql(f"ADD JAR '{jar}'")
         for name, (cls, rtype) in SCALAR_FUNCTIONS.items():
             spark.udf.registerJavaFunction(name, f"geoweave.udf.GeoUdfs${cls}", rtype)
+        loader = spark._jvm.java.lang.Thread.currentThread().getContextClassLoader()
         for name, cls in AGGREGATE_FUNCTIONS.items():
-            spark.udf.registerJavaUDAF(name, cls)
+            loader.loadClass(cls).getDeclaredConstructor(None).newInstance(None).register(spark._jsparkSession, name)
