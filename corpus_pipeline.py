@@ -33,11 +33,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mixed_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Uses every document as often as the domains' target weights ask, so some go and some repeat."""
     labels = mixing.label_domains(spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    rates = mixing.mix_rates(docs, labels, mixing.DOCUMENT_TARGETS)
-    times = rates.where("doc_id is not null").select("doc_id", mixing.copies(F.col("doc_id"), F.col("rate")).alias("_times")).where("_times > 0")
-    used = docs.join(times.dropDuplicates(["doc_id"]), "doc_id")
-    repeated = used.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
-    return repeated.unionByName(docs.where("doc_id is null"))
+    return mixing.mixed(docs, labels, mixing.DOCUMENT_TARGETS)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ ORDER = 3
 #: Factor for every step down to a shorter n-gram.
 BACKOFF = 0.4
 #: Characters of text in a block of documents and in what one partition counts, on average.
-BLOCK_CHARS, PART_CHARS = 12_000_000, 24_000_000
+BLOCK_CHARS, PART_CHARS = 12_000_000, 8_000_000
 
 _U = np.uint64
 

@@ -121,6 +121,18 @@ def sketches_differ(a: bytes, b: bytes, most: int | None = None) -> int:
     return int(np.count_nonzero(x != y))
 
 
+def signature(sketch: bytes) -> bytes:
+    """The lowest bit of each segment's byte: an eighth of a sketch, in which about half of its differences show."""
+    return np.packbits(np.frombuffer(sketch, dtype=np.uint8) & 1, bitorder="little").tobytes()
+
+
+def signatures_differ(a: bytes, b: bytes, segments_a: int, segments_b: int) -> int:
+    """In how many bits two signatures differ: never more than their sketches differ in segments."""
+    x, y = (np.unpackbits(np.frombuffer(s, dtype=np.uint8), count=n, bitorder="little") for s, n in ((a, segments_a), (b, segments_b)))
+    length = min(segments_a, segments_b)
+    return int(np.count_nonzero((_folded(x, length) ^ _folded(y, length)) & 1))
+
+
 def _folded(sketches: np.ndarray, length: int) -> np.ndarray:
     if sketches.shape[-1] == length:
         return sketches
@@ -197,21 +209,22 @@ def _counts(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.n
 
 
 def _profiles(texts: DataFrame, common) -> DataFrame:
-    """Per row: ``id``, set size ``n``, how many of them are ``rare``, a ``digest`` of the set and its ``sketch``."""
-    schema = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("rare", pa.int64()), ("digest", pa.binary()), ("sketch", pa.binary())])
+    """Per row: ``id``, set size ``n``, how many of them are ``rare``, a ``digest`` of the set, its ``sketch`` and that one's ``signature``."""
+    schema = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("rare", pa.int64()), ("digest", pa.binary()), ("sketch", pa.binary()), ("signature", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for i, s in _sets(batches):
             rare = int(np.count_nonzero(_counts(s, common.value) == 0))
-            rows.append((i, len(s), rare, hashlib.blake2b(s.tobytes(), digest_size=16).digest(), sketch(s) if len(s) else b""))
+            made = sketch(s) if len(s) else b""
+            rows.append((i, len(s), rare, hashlib.blake2b(s.tobytes(), digest_size=16).digest(), made, signature(made)))
             if len(rows) == 4096:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
                 rows = []
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
 
-    return texts.mapInArrow(run, "id long, n long, rare long, digest binary, sketch binary")
+    return texts.mapInArrow(run, "id long, n long, rare long, digest binary, sketch binary, signature binary")
 
 
 def _shingle_arrays(texts: DataFrame) -> DataFrame:
@@ -231,30 +244,45 @@ def _comparable(n_a: Column, n_b: Column) -> Column:
 
 
 def _links(pairs: DataFrame, profiles: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of the distinct candidate ``pairs`` (``id_a, id_b``) that are similar enough."""
+    """Those of the distinct candidate ``pairs`` (``id_a, id_b``) that are similar enough.
+
+    Most candidates are told apart by their sizes and short signatures. Only what is left is compared by
+    sketches, and only what is left of that by whole sets.
+    """
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = (batch.column(c).to_pylist() for c in ("signature_a", "signature_b", "segments_a", "segments_b", "spare"))
+            keep = [x is None or signatures_differ(x, y, m, n) <= most for x, y, m, n, most in zip(*columns, strict=True)]
+            yield batch.select(["id_a", "id_b", "equal", "spare"]).filter(pa.array(keep, pa.bool_()))
+
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spare = batch.column("spare").to_pylist()
-            a, b = batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist()
-            keep = [x is None or sketches_differ(x, y) <= most for x, y, most in zip(a, b, spare, strict=True)]
-            yield batch.select(["id_a", "id_b", "equal"]).filter(pa.array(keep, pa.bool_()))
+            sketches = zip(*(batch.column(c).to_pylist() for c in ("sketch_a", "sketch_b", "spare")), strict=True)
+            keep = [sketches_differ(x, y) <= most for x, y, most in sketches]
+            yield batch.select(["id_a", "id_b"]).filter(pa.array(keep, pa.bool_()))
 
     equal = F.col("digest_a") == F.col("digest_b")
-    near = shared.stored(
-        pairs.join(_side(profiles, "a"), "id_a").join(_side(profiles, "b"), "id_b")
+    short = profiles.select("id", "n", "digest", "signature", F.length("sketch").alias("segments"))
+    likely = shared.stored(
+        pairs.join(_side(short, "a"), "id_a").join(_side(short, "b"), "id_b")
         .where(_comparable(F.col("n_a"), F.col("n_b")))
-        .select("id_a", "id_b", equal.alias("equal"), differences(F.col("n_a"), F.col("n_b")).alias("spare"),
-                F.when(~equal, F.col("sketch_a")).alias("sketch_a"), F.when(~equal, F.col("sketch_b")).alias("sketch_b"))
-        .mapInArrow(close, "id_a long, id_b long, equal boolean"),
-        "near-pairs",
+        .select("id_a", "id_b", equal.alias("equal"), differences(F.col("n_a"), F.col("n_b")).alias("spare"), "segments_a", "segments_b",
+                F.when(~equal, F.col("signature_a")).alias("signature_a"), F.when(~equal, F.col("signature_b")).alias("signature_b"))
+        .mapInArrow(alike, "id_a long, id_b long, equal boolean, spare long"),
+        "likely-pairs",
+    )
+    sketches = profiles.select("id", "sketch")
+    near = (
+        likely.where("not equal").join(_side(sketches, "a"), "id_a").join(_side(sketches, "b"), "id_b")
+        .select("id_a", "id_b", "sketch_a", "sketch_b", "spare").mapInArrow(close, "id_a long, id_b long")
     )
-    open_pairs = near.where(~F.col("equal")).select("id_a", "id_b")
+    open_pairs = shared.stored(near, "near-pairs")
     ids = open_pairs.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct()
     sets = shared.stored(_shingle_arrays(texts.join(ids, "id", "left_semi")), "shingle-sets")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - both
     exact = open_pairs.join(_side(sets, "a"), "id_a").join(_side(sets, "b"), "id_b").where(100 * both >= PERCENT * union)
-    return shared.stored(near.where("equal").select("id_a", "id_b").unionByName(exact.select("id_a", "id_b")), "links")
+    return shared.stored(likely.where("equal").select("id_a", "id_b").unionByName(exact.select("id_a", "id_b")), "links")
 
 
 def _components(links: DataFrame) -> DataFrame:

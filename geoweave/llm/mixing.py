@@ -117,10 +117,15 @@ def domain_posteriors(docs: DataFrame, model: DomainModel, id_col: str = "doc_id
     return rows.mapInArrow(run, schema)
 
 
-def fit_rates(posteriors: DataFrame, targets: Sequence[float]) -> DataFrame:
-    """Adds ``rate``, a non-negative number for each row of ``tokens`` and ``p``.
+def rate(multipliers: np.ndarray) -> Column:
+    """The rate of a row with domain probabilities ``p``."""
+    return F.greatest(F.lit(0.0), reduce(lambda x, d: x - float(multipliers[d]) * F.col("p")[d], range(len(multipliers)), F.lit(1.0)))
+
 
-    Brings every domain's expected tokens (sum of rate * tokens * p) to ``targets`` times its tokens at
+def fit_multipliers(posteriors: DataFrame, targets: Sequence[float]) -> np.ndarray:
+    """Multipliers of the domains that give each row of ``tokens`` and ``p`` its ``rate``, a non-negative number.
+
+    The rates bring every domain's expected tokens (sum of rate * tokens * p) to ``targets`` times its tokens at
     rate one, within ``TOLERANCE`` of the target; warns when no non-negative rates are found that do.
     Such rates nearest to one have the form max(0, 1 - sum of m * p) with a multiplier m for each
     domain. Newton steps find the multipliers; each step is one aggregation of all rows to a few
@@ -128,12 +133,9 @@ def fit_rates(posteriors: DataFrame, targets: Sequence[float]) -> DataFrame:
     """
     size = len(targets)
     if not size:
-        return posteriors.withColumn("rate", F.lit(1.0))
+        return np.zeros(0)
     p = [F.col("p")[d] for d in range(size)]
 
-    def rate(multipliers: np.ndarray) -> Column:
-        return F.greatest(F.lit(0.0), reduce(lambda x, d: x - float(multipliers[d]) * p[d], range(size), F.lit(1.0)))
-
     def measure(multipliers: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
         """Expected tokens of the domains, those that pairs of domains share in used rows, and the sum of squared rates."""
         rated = posteriors.withColumn("_rate", rate(multipliers)).withColumn("_used", F.when(F.col("_rate") > 0, F.col("tokens")).otherwise(0))
@@ -168,7 +170,12 @@ def fit_rates(posteriors: DataFrame, targets: Sequence[float]) -> DataFrame:
     if missed.any():
         found = ", ".join(f"{reached[d] / base[d]:.3f} instead of {targets[d]:.3f}" for d in np.flatnonzero(missed))
         warnings.warn(f"no rates found that meet all target weights: {found}", stacklevel=2)
-    return posteriors.withColumn("rate", rate(at))
+    return at
+
+
+def fit_rates(posteriors: DataFrame, targets: Sequence[float]) -> DataFrame:
+    """Adds the ``rate`` that meets the targets, see ``fit_multipliers``."""
+    return posteriors.withColumn("rate", rate(fit_multipliers(posteriors, targets)))
 
 
 def mix_rates(docs: DataFrame, domains: DataFrame, targets: dict[str, float]) -> DataFrame:
@@ -198,6 +205,20 @@ def copies(id_col: Column, rate: Column) -> Column:
     return F.when(F.abs(rate - F.round(rate)) < NEARLY, F.round(rate)).otherwise(drawn).cast("int")
 
 
+def mixed(docs: DataFrame, domains: DataFrame, targets: dict[str, float]) -> DataFrame:
+    """``docs`` with every row as often as the target weights ask, so some go and some repeat.
+
+    Rows without an id stay once. A row's rate follows from its own probabilities, which are found anew
+    where the row lies, so that no text is shuffled.
+    """
+    model = learn_domains(docs, domains)
+    posteriors = shared.stored(domain_posteriors(docs, model), "posteriors")
+    multipliers = fit_multipliers(posteriors, [targets.get(d, 1.0) for d in model.domains])
+    rows = domain_posteriors(docs.select(F.struct(*docs.columns).alias("row"), "text"), model, "row")
+    times = F.when(F.col("row.doc_id").isNull(), 1).otherwise(copies(F.col("row.doc_id"), rate(multipliers)))
+    return rows.select("row", F.explode(F.array_repeat(F.lit(0), times)).alias("copy")).select("row.*")
+
+
 def document_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The rate of every document that brings good, poor and toxic text to their target weights."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
