@@ -14,8 +14,8 @@ from geoweave.llm import jaccard_join, language, mixing, pieces, shared
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents whose language can't be told."""
     dictionaries = language.learn(docs.where(~language.held_out(F.col("doc_id"))))
-    judged = language.identify(docs, dictionaries, tuple(docs.columns))
-    return judged.where(~F.col("rejected")).select(*docs.columns)
+    judged = language.identify(docs.select(F.struct(*docs.columns).alias("row"), "text"), dictionaries, ("row",))
+    return judged.where(~F.col("rejected")).select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,9 +24,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Of rows that repeat an id, one stays.
     """
     grouped = shared.stored(jaccard_join.similar_documents(docs), "groups")
-    firsts = grouped.where("doc_id = component_id").groupBy("doc_id").agg((F.count("*") > 1).alias("_repeated"))
-    kept = docs.join(firsts, "doc_id").select(*docs.columns, "_repeated")
-    once = kept.where("not _repeated").unionByName(kept.where("_repeated").dropDuplicates(["doc_id"])).drop("_repeated")
+    firsts = grouped.where("doc_id = component_id").groupBy("doc_id").agg((F.count("*") > 1).alias("repeated"))
+    kept = docs.select(F.struct(*docs.columns).alias("row"), "doc_id").join(firsts, "doc_id")
+    once = kept.where("not repeated").unionByName(kept.where("repeated").dropDuplicates(["doc_id"])).select("row.*")
     return once.unionByName(docs.where("doc_id is null"))
 
 

@@ -24,6 +24,9 @@ BACKOFF = 0.4
 #: Characters of text in a block of documents and in what one partition counts, on average.
 BLOCK_CHARS, PART_CHARS = 12_000_000, 8_000_000
 
+#: N-grams are told apart by so many bits of their hash.
+HASH_BITS = 56
+
 _U = np.uint64
 
 
@@ -41,7 +44,7 @@ def _grams(texts: list[bytes | None], order: int) -> tuple[list[np.ndarray], np.
         if len(ones) >= n:
             ending[n - 1 :] = words.shingle_hashes(ones, n)
         grams.append(ending)
-    return grams, bounds
+    return [g >> _U(64 - HASH_BITS) for g in grams], bounds
 
 
 def _whole(bounds: np.ndarray, n: int) -> np.ndarray:
@@ -97,7 +100,7 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def cut(grams: np.ndarray) -> np.ndarray:
         """Where each partition's range of hashes begins in sorted ``grams``, and the end."""
-        edges = np.arange(1, 1 << bits, dtype=_U) << _U(64 - bits) if bits else np.zeros(0, dtype=_U)
+        edges = np.arange(1, 1 << bits, dtype=_U) << _U(HASH_BITS - bits) if bits else np.zeros(0, dtype=_U)
         return np.array([0, *np.searchsorted(grams, edges), len(grams)])
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:

@@ -126,10 +126,10 @@ def signature(sketch: bytes) -> bytes:
     return np.packbits(np.frombuffer(sketch, dtype=np.uint8) & 1, bitorder="little").tobytes()
 
 
-def signatures_differ(a: bytes, b: bytes, segments_a: int, segments_b: int) -> int:
-    """In how many bits two signatures differ: never more than their sketches differ in segments."""
-    x, y = (np.unpackbits(np.frombuffer(s, dtype=np.uint8), count=n, bitorder="little") for s, n in ((a, segments_a), (b, segments_b)))
-    length = min(segments_a, segments_b)
+def signatures_differ(a: bytes, b: bytes, size_a: int, size_b: int) -> int:
+    """In how many bits the signatures of sets of these sizes differ: never more than the sets in elements."""
+    x, y = (np.unpackbits(np.frombuffer(s, dtype=np.uint8), count=1 << (n - 1).bit_length(), bitorder="little") for s, n in ((a, size_a), (b, size_b)))
+    length = min(len(x), len(y))
     return int(np.count_nonzero((_folded(x, length) ^ _folded(y, length)) & 1))
 
 
@@ -251,8 +251,8 @@ def _links(pairs: DataFrame, profiles: DataFrame, texts: DataFrame) -> DataFrame
     """
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = (batch.column(c).to_pylist() for c in ("signature_a", "signature_b", "segments_a", "segments_b", "spare"))
-            keep = [x is None or signatures_differ(x, y, m, n) <= most for x, y, m, n, most in zip(*columns, strict=True)]
+            columns = (batch.column(c).to_pylist() for c in ("equal", "signature_a", "signature_b", "n_a", "n_b", "spare"))
+            keep = [same or signatures_differ(x, y, m, n) <= most for same, x, y, m, n, most in zip(*columns, strict=True)]
             yield batch.select(["id_a", "id_b", "equal", "spare"]).filter(pa.array(keep, pa.bool_()))
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,13 +261,13 @@ def _links(pairs: DataFrame, profiles: DataFrame, texts: DataFrame) -> DataFrame
             keep = [sketches_differ(x, y) <= most for x, y, most in sketches]
             yield batch.select(["id_a", "id_b"]).filter(pa.array(keep, pa.bool_()))
 
-    equal = F.col("digest_a") == F.col("digest_b")
-    short = profiles.select("id", "n", "digest", "signature", F.length("sketch").alias("segments"))
+    # Rows are short, as there are many: of the digest, 64 bits and the signature will do.
+    equal = F.expr("digest_a = digest_b and n_a = n_b and signature_a = signature_b")
+    short = profiles.select("id", F.col("n").cast("int").alias("n"), F.xxhash64("digest").alias("digest"), "signature")
     likely = shared.stored(
         pairs.join(_side(short, "a"), "id_a").join(_side(short, "b"), "id_b")
         .where(_comparable(F.col("n_a"), F.col("n_b")))
-        .select("id_a", "id_b", equal.alias("equal"), differences(F.col("n_a"), F.col("n_b")).alias("spare"), "segments_a", "segments_b",
-                F.when(~equal, F.col("signature_a")).alias("signature_a"), F.when(~equal, F.col("signature_b")).alias("signature_b"))
+        .select("id_a", "id_b", equal.alias("equal"), differences(F.col("n_a"), F.col("n_b")).alias("spare"), "n_a", "n_b", "signature_a", "signature_b")
         .mapInArrow(alike, "id_a long, id_b long, equal boolean, spare long"),
         "likely-pairs",
     )
