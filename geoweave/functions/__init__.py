@@ -41,6 +41,7 @@ __all__ = [
     "clip_to_box",
     "near_length",
     "split_by",
+    "polygons",
     "same_points",
     "repair_wkt",
     "repair_wkb",
@@ -187,6 +188,11 @@ def split_by(land, cover) -> Column:
     return _call("geo_split_by", land, cover)
 
 
+def polygons(col) -> Column:
+    """array<binary>: the separate polygons of a shape, none for NULL."""
+    return _call("geo_polygons", col)
+
+
 def same_points(a, b) -> Column:
     """Whether two shapes are the same point set; NULL and empty shapes equal each other."""
     return _call("geo_same_points", a, b)

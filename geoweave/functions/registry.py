@@ -61,6 +61,7 @@ SCALAR_FUNCTIONS: dict[str, tuple[str, T.DataType]] = {
     "geo_clip_to_box": ("ClipToBox", T.BinaryType()),
     "geo_near_length": ("NearLength", T.DoubleType()),
     "geo_split_by": ("SplitBy", SPLIT_TYPE),
+    "geo_polygons": ("Polygons", T.ArrayType(T.BinaryType())),
     "geo_same_points": ("SamePoints", T.BooleanType()),
     "geo_repair_wkt": ("RepairWkt", T.BinaryType()),
     "geo_repair_wkb": ("RepairWkb", T.BinaryType()),

@@ -223,16 +223,20 @@ def stream_length_per_watershed(spark: SparkSession, base_dir: str) -> DataFrame
     return out.select("WATERSHED_FEATURE_ID", "STREAM_ORDER", F.col("_km").alias("LENGTH_KM"), F.col("_n").alias("STREAMS"))
 
 
-def watershed_harvest_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Shared area of current blocks and watersheds, summed per watershed and harvest year."""
-    blocks = usable(current_blocks(spark, base_dir)).select(BLOCK_ID, "HARVEST_YEAR", GEOMETRY, BBOX)
-    sheds = usable(_layer(spark, base_dir, "watersheds")).select("WATERSHED_FEATURE_ID", GEOMETRY, BBOX)
-    pairs = SJ.overlap_join(blocks, sheds, "_m2", cell_size=CELL_M).filter(F.col("_m2") > 0)
+def harvest_by_year(blocks: DataFrame, sheds: DataFrame) -> DataFrame:
+    """Shared area of blocks and watersheds, summed per watershed and harvest year (both are layers of usable shapes)."""
+    blocks = blocks.select(BLOCK_ID, "HARVEST_YEAR", GEOMETRY, BBOX)
+    pairs = SJ.overlap_join(blocks, sheds.select("WATERSHED_FEATURE_ID", GEOMETRY, BBOX), "_m2", cell_size=CELL_M).filter(F.col("_m2") > 0)
     return pairs.groupBy("WATERSHED_FEATURE_ID", "HARVEST_YEAR").agg(
         (F.sum("_m2") / HA).alias("AREA_HA"), F.countDistinct(BLOCK_ID).alias("BLOCK_COUNT")
     )
 
 
+def watershed_harvest_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Harvested hectares of the current blocks in each watershed, by harvest year."""
+    return harvest_by_year(usable(current_blocks(spark, base_dir)), usable(_layer(spark, base_dir, "watersheds")))
+
+
 # --- covered areas (overlaps counted once) --------------------------------------
 
 

@@ -11,8 +11,10 @@ from pyspark.sql import types as T
 from geoweave import functions as G
 from geoweave.operators import quarantine as Q
 from geoweave.operators import spatial_join as SJ
-from geoweave.operators.dissolve import dissolved_area, tiled
+from geoweave.operators.components import connected_components
+from geoweave.operators.dissolve import dissolve, dissolved_area, tiled
 from geoweave.plans.analyses import BLOCK_ID, CELL_M, HA, KM, current_blocks, current_tenures
+from geoweave.plans.habitat import HARVEST_FROM_YEAR
 from geoweave.plans.layer_jobs import SRID, source_tag, stored_roads
 from geoweave.plans.woodlot import first_aoi
 from geoweave.sources.clustered import region_filter
@@ -26,6 +28,7 @@ POLYGON_LAYERS = (
 # Faults that leave a shape to mend; NULL, unparseable and empty ones have none.
 MENDABLE = ("unclosed_ring", "invalid")
 CHANGES_SINCE = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
+LEAST_PATCH_HA = 0.01
 LINE_LAYERS = ("stream_lines", "roads")
 STATUS_LAYERS = (
     "habitat_areas", "cut_blocks", "harvest_auths", *LINE_LAYERS, "woodlots", "deferrals", "fisher_retention", "tenures",
@@ -78,6 +81,40 @@ def land_base_overlay_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return land.groupBy("WATERSHED_FEATURE_ID", *themes).agg(area.alias("AREA_HA")).where("AREA_HA > 0")
 
 
+def intact_habitat_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What roads and recent harvest leave of each habitat tag's land, and into how many patches they break it.
+
+    Land is cut along map tiles, so pieces that share a stretch of border are joined into patches again.
+    The patches are stored as the layer ``intact_habitat``.
+    """
+    habitat = _usable_layer(spark, base_dir, "habitat_areas").select(F.trim("WHA_TAG").alias("WHA_TAG"), GEOMETRY, BBOX)
+    recent = usable(current_blocks(spark, base_dir).where(F.col("HARVEST_YEAR") >= HARVEST_FROM_YEAR)).select(GEOMETRY, BBOX)
+    disturbed = _usable_layer(spark, base_dir, "road_buffers").select(GEOMETRY, BBOX).unionByName(recent)
+    cover = tiled(disturbed, CELL_M).groupBy("_tx", "_ty").agg(G.union_agg(GEOMETRY).alias("_cover"))
+    land = tiled(habitat, CELL_M).groupBy("WHA_TAG", "_tx", "_ty").agg(G.union_agg(GEOMETRY).alias("_land"))
+    left = land.join(cover, ["_tx", "_ty"], "left").select("WHA_TAG", G.area("_land").alias("_m2"), F.explode(F.array(G.split_by("_land", "_cover").outside)).alias("_left"))
+    tag = source_tag(base_dir)
+    tiles = write_table(left, f"intact_tiles_{tag}")
+    # Ids are given once and stored with the pieces.
+    parts = tiles.select("WHA_TAG", F.explode(G.polygons("_left")).alias(GEOMETRY)).withColumn("_piece", F.monotonically_increasing_id())
+    pieces = write_table(parts.withColumn(BBOX, G.bbox(GEOMETRY)), f"intact_pieces_{tag}")
+    a, b = (pieces.select(F.col("WHA_TAG").alias(f"_tag_{x}"), F.col("_piece").alias(x), GEOMETRY, BBOX) for x in ("src", "dst"))
+    near = SJ.candidate_pairs(a, b, CELL_M).where("src < dst and _tag_src = _tag_dst")
+    links = near.where(G.shared_type(G.intersection(SJ.L_GEOM, SJ.R_GEOM)) != "point").select("src", "dst")
+    members = pieces.join(connected_components(pieces.select("_piece"), links, "_piece"), "_piece")
+    patches = write_table(dissolve(members, ["WHA_TAG", "component"]).drop("component"), f"intact_habitat_{tag}")
+    sized = patches.select("WHA_TAG", (G.area(GEOMETRY) / HA).alias("ha"))
+    counts = sized.groupBy("WHA_TAG").agg(
+        F.sum("ha").alias("INTACT_HA"), F.count_if(F.col("ha") >= LEAST_PATCH_HA).alias("PATCHES"), F.max(F.when(F.col("ha") >= LEAST_PATCH_HA, F.col("ha"))).alias("LARGEST_HA"),
+    )
+    whole = tiles.groupBy("WHA_TAG").agg((F.sum("_m2") / HA).alias("HABITAT_HA"))
+    zero = F.lit(0.0)
+    return whole.join(counts, "WHA_TAG", "left").select(
+        "WHA_TAG", "HABITAT_HA", F.coalesce("INTACT_HA", zero).alias("INTACT_HA"), F.coalesce("PATCHES", F.lit(0).cast("long")).alias("PATCHES"),
+        F.coalesce("LARGEST_HA", zero).alias("LARGEST_HA"),
+    )
+
+
 # --- repair -----------------------------------------------------------------------
 
 
@@ -112,17 +149,24 @@ def geometry_repair_run(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- changes ----------------------------------------------------------------------
 
 
+def block_versions(blocks: DataFrame, since: dt.datetime) -> DataFrame:
+    """Per block its ``new`` version and its ``old`` one before ``since``, NULL where it was not there; unchanged ones are left out.
+
+    Both come from one aggregate over all deliveries. As in the current layer the newest row wins, then the
+    one with the greatest values in table order.
+    """
+    version = F.struct("WHEN_UPDATED", *(c for c in blocks.columns if c not in (BLOCK_ID, "WHEN_UPDATED")))
+    before = F.col("WHEN_UPDATED").isNull() | (F.col("WHEN_UPDATED") < F.lit(since))
+    return blocks.groupBy(BLOCK_ID).agg(F.max(version).alias("new"), F.max(F.when(before, version)).alias("old")).where("not new <=> old")
+
+
 def cut_block_change_report(spark: SparkSession, base_dir: str, since: dt.datetime = CHANGES_SINCE) -> DataFrame:
     """Blocks that are new or differ from their version before ``since``, with the land gained and lost.
 
-    Both versions of a block come from one aggregate over all deliveries. Shapes that can't be used hold no land.
+    Shapes that can't be used hold no land.
     """
-    blocks = read_source(spark, base_dir, "cut_blocks")
     attributes = ["OPENING_ID", "HARVEST_YEAR", "DATA_SOURCE"]
-    # Ordered as in the current layer: the newest version wins, then the greatest values in table order.
-    version = F.struct("WHEN_UPDATED", *(c for c in blocks.columns if c not in (BLOCK_ID, "WHEN_UPDATED")))
-    before = F.col("WHEN_UPDATED").isNull() | (F.col("WHEN_UPDATED") < F.lit(since))
-    both = blocks.groupBy(BLOCK_ID).agg(F.max(version).alias("new"), F.max(F.when(before, version)).alias("old")).where("not new <=> old")
+    both = block_versions(read_source(spark, base_dir, "cut_blocks"), since)
 
     def land(side: str):
         shape = G.from_wkt(F.col(f"{side}.GEOMETRY"))

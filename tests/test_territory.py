@@ -8,7 +8,7 @@ import pytest
 import territory as t
 
 from geoweave import functions as G
-from geoweave.plans import analyses, habitat, land, layer_jobs, woodlot
+from geoweave.plans import analyses, habitat, history, land, layer_jobs, woodlot
 from geoweave.sources.store import read_table
 
 TAGGED = [(tag, notes, s) for _, tag, notes, s in t.HABITAT if tag in habitat.SELECTED_WHA_TAGS]
@@ -271,3 +271,47 @@ def test_changes_since_a_date(spark, tmp_path):
     spark.createDataFrame(blocks, schema).write.parquet(str(tmp_path / "cut_blocks.parquet"))
     found = land.cut_block_change_report(spark, str(tmp_path), dt.datetime(2020, 1, 5, tzinfo=dt.timezone.utc))
     assert rows(found) == Counter([(1, "shape", 50.0, 50.0), (2, "attributes", 0.0, 0.0), (3, "both", 0.0, 100.0), (5, "added", 4.0, 0.0)])
+
+
+def test_intact_habitat_and_its_patches(spark, small):
+    disturbed = t.cells(*(row[-1] for row in t.BUFFERS), *(s for _, year, _, s in NOW if year and year >= 2016))
+    tags, want = defaultdict(list), Counter()
+    for _, tag, _, s in t.HABITAT:
+        tags[tag.strip()].append(s)
+    for tag, shapes in tags.items():
+        whole, patches = t.cells(*shapes), []
+        rest = whole - disturbed
+        while rest:
+            patch, edge = set(), {rest.pop()}
+            while edge:
+                patch |= edge
+                edge = {(x + dx, y + dy) for x, y in edge for dx, dy in ((0, 1), (1, 0), (0, -1), (-1, 0))} & rest
+                rest -= edge
+            patches.append(len(patch))
+        if whole:
+            want[tag, float(len(whole)), float(sum(patches)), len(patches), float(max(patches, default=0))] += 1
+    assert rows(land.intact_habitat_run(spark, small)) == want and any(key[3] > 1 for key in want)
+
+
+def test_history_spans(spark, small):
+    spans = rows(history.layer_history_run(spark, small))
+    assert sum(spans.values()) == len({(r[0], r[2]) for r in t.BLOCKS}) + len({(r[0], r[5]) for r in t.TENURES})
+    assert ("cut_blocks", 11, t.day(1), t.day(5), None) in spans and ("cut_blocks", 11, t.day(5), None, "HARVEST_YEAR,GEOMETRY") in spans
+    assert ("tenures", 91, t.day(9), None, "TENURE_STATUS,GEOMETRY") in spans
+
+
+def test_refreshed_harvest_totals_equal_new_ones(spark, small):
+    def totals(blocks):
+        found = Counter()
+        for i, w in t.WATERSHEDS:
+            for _, year, _, s in blocks:
+                if t.overlap(s, w):
+                    found[i, year] += t.overlap(s, w)
+        return found
+
+    since = dt.datetime(2020, 1, 3, tzinfo=dt.timezone.utc)
+    old, new = totals(t.current([b for b in t.BLOCKS if b[2] < 3], 2)), totals(NOW)
+    want = Counter((*k, float(old[k]), float(new[k])) for k in {*old, *new} if old[k] != new[k])
+    assert rows(history.watershed_harvest_refresh_run(spark, small, since)) == want and want
+    stored = read_table(spark, f"watershed_harvest_{layer_jobs.source_tag(small)}")
+    assert rows(stored) == rows(analyses.watershed_harvest_by_year(spark, small))
