@@ -541,7 +541,8 @@ def cut_block_habitat_share(spark: SparkSession, base_dir: str) -> DataFrame:
     covered = _covered_by(blocks.select(BLOCK_ID, GEOMETRY, BBOX), wha, [BLOCK_ID])
     areas = blocks.select(BLOCK_ID, "HARVEST_YEAR", (G.area(GEOMETRY) / HA).alias("BLOCK_HA"))
     out = areas.join(covered, BLOCK_ID, "left").select(
-        BLOCK_ID, "HARVEST_YEAR", "BLOCK_HA", (F.coalesce("_covered", F.lit(0.0)) / HA).alias("HABITAT_HA")
+        # Rounding can put a fully covered block's share just above its area.
+        BLOCK_ID, "HARVEST_YEAR", "BLOCK_HA", F.least(F.coalesce("_covered", F.lit(0.0)) / HA, F.col("BLOCK_HA")).alias("HABITAT_HA")
     )
     return out.withColumn("HABITAT_PCT", 100.0 * F.col("HABITAT_HA") / F.col("BLOCK_HA"))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from geoweave import functions as G
 from geoweave.operators import spatial_join as SJ
 from geoweave.operators.report import last_column_total, with_totals_row
+from geoweave.plans.layer_jobs import source_tag
 from geoweave.sources.layers import BBOX, GEOMETRY, ROW_ID, read_source, to_layer, usable
 from geoweave.sources.store import write_table
 
@@ -115,8 +116,11 @@ def wdlts_fhrw(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def totals_row(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The deferral overlap sheet with a flagged totals row appended."""
-    return with_totals_row(wdlts_ofd_frame(spark, base_dir))
+    """The deferral overlap sheet with a flagged totals row appended.
+
+    The sheet is stored first, so that it is computed once for its rows and their total.
+    """
+    return with_totals_row(write_table(wdlts_ofd_frame(spark, base_dir), f"wdlts_ofd_{source_tag(base_dir)}"))
 
 
 SHEETS = {"wdlts": wdlts_frame, "wdlts_ofd": wdlts_ofd_frame, "wdlts_fhrw": wdlts_fhrw_frame}

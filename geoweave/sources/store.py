@@ -90,3 +90,9 @@ def read_table(spark: SparkSession, name: str, schema: StructType | None = None)
 def table_exists(spark: SparkSession, name: str) -> bool:
     """True when some version of the table was completely written (its ``_SUCCESS`` marker exists)."""
     return bool(_versions(spark, name))
+
+
+def discard_version(spark: SparkSession, path: str) -> None:
+    """Removes a table version that this same run has written and since replaced, given its ``stored_path``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)

@@ -4,7 +4,8 @@ Each job reads a delivered table as a stream of files (``maxFilesPerTrigger``
 bounds a micro-batch), keeps its progress in a checkpoint folder, and writes
 its sink so that a stop and restart neither loses nor repeats a row:
 
-* stateful aggregations (latest version per id, per-tile counts) keep their
+* the current cut-block layer is a stored table into which every micro-batch is merged;
+* stateful aggregations (per-tile counts) keep their
   state in Spark's state store and run in update mode: each micro-batch
   writes only the keys it changed, into a folder named by its batch id
   (overwritten if the batch is replayed), and the current table is the row
@@ -28,8 +29,9 @@ from pyspark.sql import types as T
 from geoweave import functions as G
 from geoweave.operators import quarantine as Q
 from geoweave.operators import spatial_join as SJ
+from geoweave.operators.latest import merge_latest
 from geoweave.sources.layers import BBOX, GEOMETRY, read_source, to_layer, usable
-from geoweave.sources.store import table_path
+from geoweave.sources.store import discard_version, read_table, stored_path, table_exists, table_path, write_table
 
 BLOCK_ID = "VEG_CONSOLIDATED_CUT_BLOCK_ID"
 BUSY_CLIENT = "00190001"
@@ -105,31 +107,32 @@ def current_from_changes(spark: SparkSession, path: str, key: str, schema) -> Da
     return newest.select(key, *[F.col("_v").getField(c).alias(c) for c in columns if c != key]).select(*columns)
 
 
-def latest_version_stream(stream: DataFrame, key: str, order_col: str) -> DataFrame:
-    """Streaming latest version per key (same rule as ``operators.latest``), kept as state."""
-    rest = [c for c in stream.columns if c not in (key, order_col)]
-    version = F.struct(*[F.col(c) for c in [order_col, *rest]])
-    best = stream.groupBy(key).agg(F.max(version).alias("_v"))
-    return best.select(key, *[F.col("_v").getField(c).alias(c) for c in [order_col, *rest]]).select(*stream.columns)
-
-
 def cut_block_stream_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current cut-block layer kept up to date from streamed deliveries.
 
-    The latest version per block id lives in the state store; each
-    micro-batch stores the blocks it changed. Rows whose geometry is
-    unusable are also appended to a quarantine table with the reason; they
-    still count as versions of their block.
+    Each micro-batch is merged into the stored layer, which becomes a new version of the table. Merging a
+    batch again changes nothing, so a stop and restart neither loses nor repeats a delivery. Rows whose geometry is
+    unusable also go to a quarantine table with the reason; they still count as versions of their block.
     """
     folder = _folder(spark, base_dir, "cut_blocks")
+    table = f"{folder.removeprefix(table_path(spark, ''))}/current"
     stream = stream_source(spark, base_dir, "cut_blocks")
-    current = latest_version_stream(stream, BLOCK_ID, "WHEN_UPDATED")
-    _run(current.writeStream.outputMode("update").foreachBatch(_changes_into(f"{folder}/changes")),
-         f"{folder}/_checkpoint_changes")
-    bad = Q.with_reason(stream_source(spark, base_dir, "cut_blocks")).filter(F.col(Q.REASON).isNotNull())
-    _run(bad.select(BLOCK_ID, "WHEN_UPDATED", Q.REASON).writeStream.format("parquet")
-         .option("path", f"{folder}/quarantine"), f"{folder}/_checkpoint_quarantine")
-    return current_from_changes(spark, f"{folder}/changes", BLOCK_ID, stream.schema)
+    written: list[str] = []
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        rows = Q.with_reason(batch).persist()
+        bad = rows.filter(F.col(Q.REASON).isNotNull()).select(BLOCK_ID, "WHEN_UPDATED", Q.REASON)
+        bad.write.mode("overwrite").parquet(f"{folder}/quarantine/{BATCH}={batch_id}")
+        current = read_table(session, table) if table_exists(session, table) else None
+        write_table(merge_latest(current, rows.drop(Q.REASON), BLOCK_ID, "WHEN_UPDATED"), table)
+        rows.unpersist()
+        written.append(stored_path(session, table))
+        if len(written) > 1:
+            discard_version(session, written.pop(0))
+
+    _run(stream.writeStream.foreachBatch(merge), f"{folder}/_checkpoint_current")
+    return read_table(spark, table) if table_exists(spark, table) else spark.createDataFrame([], stream.schema)
 
 
 def cut_block_stream_habitat_overlay(spark: SparkSession, base_dir: str) -> DataFrame:
