@@ -45,6 +45,7 @@ __all__ = [
     "same_points",
     "repair_wkt",
     "repair_wkb",
+    "utm_to_albers",
     "row_groups",
     "area_in",
     "round_half_up",
@@ -208,6 +209,11 @@ def repair_wkb(col) -> Column:
     return _call("geo_repair_wkb", col)
 
 
+def utm_to_albers(col, zone: int) -> Column:
+    """A shape in a NAD83 / UTM zone, moved vertex by vertex to NAD83 / BC Albers (within a millimetre)."""
+    return _call("geo_utm_to_albers", col, F.lit(zone))
+
+
 def row_groups(path) -> Column:
     """array<struct<rows, xmin, ymin, xmax, ymax>>: row groups of a stored layer's file, read from its footer."""
     return _call("geo_row_groups", path)

@@ -65,6 +65,7 @@ SCALAR_FUNCTIONS: dict[str, tuple[str, T.DataType]] = {
     "geo_same_points": ("SamePoints", T.BooleanType()),
     "geo_repair_wkt": ("RepairWkt", T.BinaryType()),
     "geo_repair_wkb": ("RepairWkb", T.BinaryType()),
+    "geo_utm_to_albers": ("UtmToAlbers", T.BinaryType()),
     "geo_row_groups": ("RowGroups", ROW_GROUPS_TYPE),
 }
 AGGREGATE_FUNCTIONS: dict[str, str] = {"geo_union_agg": "geoweave.udf.UnionAgg"}

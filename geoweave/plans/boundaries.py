@@ -8,6 +8,7 @@ each its own folder, so the number of jobs grows with the kinds of files, not wi
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,10 @@ IMPORTED = "imported"
 # Columns that name a record's table and coordinate system. No attribute has such a long name.
 TABLE, CODE = "imported_table", "imported_srid"
 HA = 10_000.0
+# Coordinate systems other than the layers' own that can be brought into it: code and zone of NAD83 / UTM.
+UTM_ZONES = {26909: 9}
+# Attributes of the merged boundary layer, by the names that delivered files give them.
+MERGED_FIELDS = {"FEAT_ID": "bigint", "NAME": "string", "STORED_HA": "decimal(19,4)", "SURVEYED": "date", "CREW": "string"}
 # Square in which areas are merged (tuning only; answers do not depend on it).
 TILE_M = 2_500.0
 
@@ -131,3 +136,37 @@ def delivered_boundary_report(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = write_table(out, f"{prefix}/boundary_report")
     boundaries.unpersist()
     return stored
+
+
+def merged_boundaries(records: DataFrame) -> DataFrame:
+    """Records of one kind of imported file, with ``MERGED_FIELDS`` and their shape in the layers' coordinate system.
+
+    Fields that the files lack are NULL. Shapes without a known system are taken to be in the layers' own;
+    those in a system that can't be converted lose their geometry and keep their row.
+    """
+    held = {c.upper(): c for c in records.columns}
+    fields = [(F.col(f"`{held[c]}`") if c in held else F.lit(None)).try_cast(kind).alias(c) for c, kind in MERGED_FIELDS.items()]
+    shape = F.when(F.coalesce(F.col(CODE) == SRID, F.lit(True)), F.col(GEOMETRY))
+    for code, zone in UTM_ZONES.items():
+        shape = shape.when(F.col(CODE) == code, G.utm_to_albers(GEOMETRY, zone))
+    return records.select(F.col(TABLE).alias("TABLE_NAME"), *fields, F.col(CODE).alias("SOURCE_SRID"), shape.alias(GEOMETRY))
+
+
+def delivered_boundary_merge_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every record of the delivered boundary files in one stored layer and one coordinate system.
+
+    ``AREA_HA`` is NULL for broken shapes and 0 for lines.
+    """
+    prefix = _prefix(base_dir)
+    log = _import_log(spark, base_dir).where((F.col("STATUS") == IMPORTED) & (F.col("ROW_COUNT") > 0))
+    kinds = [merged_boundaries(_stored(spark, prefix, fields)) for (fields,) in log.select("fields").distinct().collect()]
+    nothing = spark.createDataFrame([], _stored_schema([]))
+    merged = reduce(DataFrame.unionByName, kinds or [merged_boundaries(nothing)])
+    sound = F.coalesce(G.check_wkb(GEOMETRY), F.lit("empty")) == "empty"
+    box = G.bbox(GEOMETRY)
+    out = merged.select(
+        "TABLE_NAME", *MERGED_FIELDS, "SOURCE_SRID", F.when(sound, G.area(GEOMETRY) / HA).alias("AREA_HA"),
+        *(box[c].alias(c.upper()) for c in ("xmin", "ymin", "xmax", "ymax")),
+        F.col(GEOMETRY).alias(GEOMETRY, metadata=geometry_field_metadata(SRID)),
+    )
+    return write_table(out, f"{prefix}/merged_boundaries")

@@ -98,6 +98,22 @@ def test_boundary_report_counts_each_point_once(spark, delivered):
     assert not rows
 
 
+def test_merged_layer_is_in_one_coordinate_system(spark, delivered):
+    merged = boundaries.delivered_boundary_merge_run(spark, delivered)
+    assert merged.schema["geometry"].metadata["srid"] == 3005
+    rows = {}
+    for r in merged.collect():
+        rows.setdefault(r.TABLE_NAME, []).append(r)
+    assert {name: len(found) for name, found in rows.items()} == {"north": 2, "utf": 2, "far": 1}
+    shape, null = sorted(rows["north"], key=lambda r: r.geometry is None)
+    assert (shape.FEAT_ID, shape.NAME, shape.CREW, shape.SOURCE_SRID, shape.AREA_HA) == (BIG, "Été", None, 3005, 195.0)
+    assert (shape.XMIN, shape.XMAX) == tuple(f(x for s in ((0, 0, 10, 10), (20, 0, 30, 10)) for x, _ in t.points(s)) for f in (min, max))
+    assert null.SOURCE_SRID == 3005 and set(tuple(null)[7:]) == {None}
+    far = rows["far"][0]
+    assert far.SOURCE_SRID == 26909 and far.XMIN != min(x for x, _ in t.points((0, 0, 4, 4)))
+    assert far.AREA_HA > 0
+
+
 def test_reading_by_path_cuts_large_files(spark, tmp_path):
     for path, content in FILES.items():
         if path.startswith("in/a/north"):

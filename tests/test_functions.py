@@ -127,3 +127,39 @@ def test_iso_wkb_with_z_becomes_2d(spark):
     rows = df.select(G.from_wkb("s").alias("g")).select(G.area("g").alias("a"), G.as_wkt("g").alias("t")).collect()
     assert rows[0].a == pytest.approx(6.0) and rows[0].t == "POLYGON ((0 0, 4 0, 4 3, 0 0))"
     assert rows[1].a is None and rows[1].t is None
+
+
+def test_utm_to_albers_agrees_with_integrals_and_series(spark):
+    """The expected points follow from latitude and longitude by other formulas than the function's."""
+    import math
+
+    a, f = 6378137.0, 1 / 298.257222101
+    e2 = f * (2 - f)
+
+    def integral(g, lat, steps=2000):
+        h = lat / steps
+        return h / 3 * sum(g(i * h) * (1 if i in (0, steps) else 4 if i % 2 else 2) for i in range(steps + 1))
+
+    def utm(lat, lon, meridian=math.radians(-129)):
+        s, c, second = math.sin(lat), math.cos(lat), e2 / (1 - e2)
+        n, t, k, w = a / math.sqrt(1 - e2 * s * s), math.tan(lat) ** 2, second * c * c, (lon - meridian) * c
+        arc = integral(lambda x: a * (1 - e2) / (1 - e2 * math.sin(x) ** 2) ** 1.5, lat)
+        x = n * (w + (1 - t + k) * w**3 / 6 + (5 - 18 * t + t * t + 72 * k - 58 * second) * w**5 / 120)
+        y = arc + n * math.tan(lat) * (w**2 / 2 + (5 - t + 9 * k + 4 * k * k) * w**4 / 24 + (61 - 58 * t + t * t + 600 * k - 330 * second) * w**6 / 720)
+        return 500000 + 0.9996 * x, 0.9996 * y
+
+    def albers(lat, lon):
+        def q(x):
+            return integral(lambda v: 2 * (1 - e2) * math.cos(v) / (1 - e2 * math.sin(v) ** 2) ** 2, x)
+
+        m = [math.cos(x) ** 2 / (1 - e2 * math.sin(x) ** 2) for x in map(math.radians, (50, 58.5))]
+        n = (m[0] - m[1]) / (q(math.radians(58.5)) - q(math.radians(50)))
+        r, r0 = (a * math.sqrt(m[0] + n * (q(math.radians(50)) - q(x))) / n for x in (lat, math.radians(45)))
+        return 1000000 + r * math.sin(n * (lon + math.radians(126))), r0 - r * math.cos(n * (lon + math.radians(126)))
+
+    places = [(math.radians(lat), math.radians(lon)) for lat in (48.5, 54, 59.9) for lon in (-132, -129, -126.5)]
+    df = spark.createDataFrame([(i, *utm(*p)) for i, p in enumerate(places)], "i int, x double, y double")
+    found = df.select("i", G.bbox(G.utm_to_albers(G.point("x", "y"), 9)).alias("b")).collect()
+    assert len(found) == len(places)
+    for r in found:
+        assert (r.b.xmin, r.b.ymin) == pytest.approx(albers(*places[r.i]), abs=0.01)
