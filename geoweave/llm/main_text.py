@@ -37,7 +37,10 @@ ASIDE_WORDS = frozenset(
     "related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 #: ``site-footer`` and ``comments-list`` name an element's purpose, ``no-sidebar`` and ``with-nav`` the layout around it.
-PLACE_WORDS = frozenset("area bar block bottom box button buttons global item items link links list main post posts primary secondary section site top".split())
+PLACE_WORDS = frozenset(
+    "area author bar block body bottom box button buttons container count entry global inner item items link links list main message meta outer overlay "
+    "post posts primary replies reply secondary section signup site slot text thread title top unit user wrap wrapper".split()
+)
 #: Label of each block of the sample pages: ``+`` belongs to the main text, ``-`` does not.
 SAMPLE_PAGES = (
     "<nav><a>-Home</a> <a>News</a></nav><div class=ad>-Buy one of these fine new lamps today</div><article><h1>+Storm hits the coast</h1>"

@@ -30,7 +30,8 @@ DOCUMENT_TARGETS = {"good": 1.0, "poor": 0.4, "toxic": 0.1}
 TOLERANCE, MAX_STEPS = 0.002, 60
 #: Weight of the multipliers, so small that it only decides where targets contradict each other.
 DAMPING = 1e-6
-NEARLY = 0.05
+#: Documents with at least this rate are never left out, so that the draw spares text of a domain that keeps its weight.
+SURE_RATE = 0.95
 
 
 def label_domains(labels: DataFrame) -> DataFrame:
@@ -197,12 +198,12 @@ def mix_rates(docs: DataFrame, domains: DataFrame, targets: dict[str, float]) ->
 def copies(id_col: Column, rate: Column) -> Column:
     """How often a document is used: its rate, rounded up with the probability of the remainder.
 
-    A rate within ``NEARLY`` of a whole number counts as that number. The draw is a hash of the id,
-    so a rerun chooses alike.
+    Rates from ``SURE_RATE`` to one count as one, which adds at most a twentieth to such documents'
+    tokens. The draw is a hash of the id, so a rerun chooses alike.
     """
     draw = F.pmod(F.xxhash64(id_col, F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
     drawn = F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")
-    return F.when(F.abs(rate - F.round(rate)) < NEARLY, F.round(rate)).otherwise(drawn).cast("int")
+    return F.when(rate.between(SURE_RATE, 1), 1).otherwise(drawn).cast("int")
 
 
 def mixed(docs: DataFrame, domains: DataFrame, targets: dict[str, float]) -> DataFrame:

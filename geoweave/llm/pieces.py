@@ -154,13 +154,14 @@ class PieceEncoder:
 
 
 def joined_numbers(ids: np.ndarray) -> bytes:
-    """Whole numbers of up to five digits in decimal, joined by commas."""
-    digits = ids[:, None] // np.array([10000, 1000, 100, 10, 1], dtype=np.int32)
-    shown = digits > 0
-    shown[:, -1] = True
-    cells = np.full((len(ids), 6), ord(","), dtype=np.uint8)
-    cells[:, :5] = digits % 10 + ord("0")
-    return cells[np.concatenate([shown, np.ones((len(ids), 1), dtype=bool)], axis=1)].tobytes()[:-1]
+    """Whole numbers from zero in decimal, joined by commas."""
+    places = len(str(ids.max(initial=0)))
+    digits = ids[:, None] // 10 ** np.arange(places - 1, -1, -1, dtype=ids.dtype)
+    shown = np.ones((len(ids), places + 1), dtype=bool)
+    shown[:, : places - 1] = digits[:, :-1] > 0
+    cells = np.full((len(ids), places + 1), ord(","), dtype=np.uint8)
+    cells[:, :places] = digits % 10 + ord("0")
+    return cells[shown].tobytes()[:-1]
 
 
 def read_model(folder: str | None = None, name: str = "piece_bpe_32k.model") -> bytes:

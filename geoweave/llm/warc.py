@@ -6,6 +6,7 @@ content length and checks every payload against its digest, so it holds one reco
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import uuid
@@ -27,6 +28,8 @@ REVISIT_BYTES = 100
 #: A new archive file is begun after so many compressed bytes.
 FILE_BYTES = 64 << 20
 READ_BYTES = 1 << 16
+#: Tasks that read archives, at most; each then reads several files, one after the other.
+READ_TASKS = 20_000
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 ARCHIVE_DATE = "2026-01-01T00:00:00Z"
@@ -34,6 +37,8 @@ ARCHIVE_DATE = "2026-01-01T00:00:00Z"
 
 @dataclass
 class Record:
+    """A record; the names of its headers are in lower case. One that isn't an HTTP message is all payload."""
+
     headers: dict[str, str]
     http_headers: dict[str, str]
     payload: bytes
@@ -41,7 +46,7 @@ class Record:
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a shared location, named as Spark names it."""
-    return fs.FileSystem.from_uri(re.sub(r"^(?:file:)?/+", "file:///", uri))
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", re.sub(r"^(?:file:)?/+", "file:///", uri)))
 
 
 def _lines(headers: dict[str, object]) -> bytes:
@@ -87,11 +92,23 @@ def _members(stream: BinaryIO) -> Iterator[Iterator[bytes]]:
 
 
 def _headers(block: bytes) -> dict[str, str]:
-    return dict(line.split(": ", 1) for line in block.decode().split("\r\n")[1:])
+    """Headers after the first line; a line that begins with white space goes on with the one before."""
+    lines = re.sub(r"\r\n[ \t]+", " ", block.decode("utf-8", "replace")).split("\r\n")[1:]
+    return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+
+
+def _has_digest(payload: bytes, labelled: str) -> bool:
+    """Whether a digest such as ``sha1:...``, in hexadecimal or base 32, is that of the payload."""
+    name, _, value = labelled.partition(":")
+    found = hashlib.new(name.replace("-", "").lower(), payload).digest()
+    return value.lower() in (found.hex(), base64.b32encode(found).decode().lower())
 
 
 def read_records(stream: BinaryIO) -> Iterator[Record]:
-    """The records of an archive, in order. Wrong lengths and digests raise ``ValueError``."""
+    """The records of an archive, in order. Wrong lengths and digests raise ``ValueError``.
+
+    A payload is checked if its record states a digest, by any algorithm that ``hashlib`` knows.
+    """
     for chunks in _members(stream):
         data = bytearray()
         for chunk in chunks:
@@ -100,13 +117,17 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
             raise ValueError("a record does not begin with its version")
         body = data.index(b"\r\n\r\n") + 4
         headers = _headers(bytes(data[: body - 4]))
-        end = body + int(headers["Content-Length"])
+        end = body + int(headers["content-length"])
         if data[end:] != b"\r\n\r\n":
-            raise ValueError(f"{headers['WARC-Record-ID']}: wrong content length")
-        start = data.index(b"\r\n\r\n", body) + 4
-        record = Record(headers, _headers(bytes(data[body : start - 4])), bytes(data[start:end]))
-        if headers["WARC-Type"] == "response" and f"sha256:{hashlib.sha256(record.payload).hexdigest()}" != headers["WARC-Payload-Digest"]:
-            raise ValueError(f"{headers['WARC-Record-ID']}: wrong payload digest")
+            raise ValueError(f"{headers['warc-record-id']}: wrong content length")
+        http, start = {}, body
+        if headers.get("content-type", "").startswith("application/http"):
+            start = data.index(b"\r\n\r\n", body) + 4
+            http = _headers(bytes(data[body : start - 4]))
+        record = Record(headers, http, bytes(data[start:end]))
+        stated = headers.get("warc-payload-digest")
+        if stated and headers["warc-type"] != "revisit" and not _has_digest(record.payload, stated):
+            raise ValueError(f"{headers['warc-record-id']}: wrong payload digest")
         yield record
 
 
@@ -154,8 +175,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
 
 def read_archives(files: DataFrame) -> DataFrame:
-    """One row for each record of the archives in column ``path``, each file read by one task.
+    """One row for each record of archives from ``write_archives``, whose files are in column ``path``.
 
+    Each file is read by one task, and the files are dealt evenly to up to ``READ_TASKS`` tasks.
     ``payload`` is empty for a revisit; ``payload_bytes`` and ``payload_digest`` are those of the
     response that it refers to.
     """
@@ -175,9 +197,9 @@ def read_archives(files: DataFrame) -> DataFrame:
                 rows, held = [], 0
                 for r in read_records(stream):
                     rows.append((
-                        page(r.headers["WARC-Record-ID"]), int(r.http_headers["Content-Length"]),
-                        r.headers["WARC-Payload-Digest"].removeprefix("sha256:"), r.headers["WARC-Type"],
-                        page(r.headers.get("WARC-Refers-To")), r.payload,
+                        page(r.headers["warc-record-id"]), int(r.http_headers["content-length"]),
+                        r.headers["warc-payload-digest"].removeprefix("sha256:"), r.headers["warc-type"],
+                        page(r.headers.get("warc-refers-to")), r.payload,
                     ))
                     held += len(r.payload)
                     if held >= 4 << 20 or len(rows) >= 4096:
@@ -187,7 +209,9 @@ def read_archives(files: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
 
     fields = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
-    return files.select("path").repartition("path").mapInArrow(read, fields)
+    # Without a number, Spark would merge partitions that hold nothing but paths.
+    tasks = max(1, min(files.count(), READ_TASKS))
+    return files.select("path").repartition(tasks).mapInArrow(read, fields)
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:

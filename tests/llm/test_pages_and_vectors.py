@@ -1,5 +1,6 @@
 """Page archives, main text, URL rules and vector searches, against plain versions of each."""
 
+import base64
 import gzip
 import hashlib
 import io
@@ -7,6 +8,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from geoweave.llm import exact_search, main_text, onebit_search, shared, url_rules, warc
 
@@ -32,6 +34,32 @@ def test_reader_notices_damage():
             list(warc.read_records(io.BytesIO(bad)))
 
 
+def test_reader_takes_archives_of_other_writers():
+    """Made up for the test: names in any case, a digest in base 32 or none, and a record that is no HTTP message."""
+    payload = b"made up payload"
+    http = b"HTTP/1.1 200 OK\r\ncontent-type: text/html\r\nX-Long: one\r\n two\r\n\r\n" + payload
+
+    def member(kind, block, *more):
+        lines = [b"WARC/1.0", b"warc-type: response", b"WARC-RECORD-ID:<urn:uuid:1>", b"Content-Type: " + kind, b"content-length: %d" % len(block), *more]
+        return gzip.compress(b"\r\n".join(lines) + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+    sha1 = b"WARC-Payload-Digest: sha1:" + base64.b32encode(hashlib.sha1(payload).digest())
+    message = b"application/http; msgtype=response"
+    found = list(warc.read_records(io.BytesIO(member(b"application/warc-fields", b"software: x") + member(message, http, sha1) + member(message, http))))
+    assert [r.payload for r in found] == [b"software: x", payload, payload]
+    assert found[1].http_headers == {"content-type": "text/html", "x-long": "one two"}
+    with pytest.raises(ValueError, match="digest"):
+        list(warc.read_records(io.BytesIO(member(message, http + b"!", sha1))))
+
+
+def test_archives_are_read_by_many_tasks(spark):
+    pages = spark.range(64).selectExpr("id page_id", "'u' url", "repeat(id, 9) html").repartition(8)
+    files = warc.write_archives(pages, shared.new_folder(spark, "warc-test"))
+    assert files.count() > 1
+    tasks = warc.read_archives(files).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks > files.count() / 2
+
+
 def test_main_text_of_pages():
     tree = main_text.train()
     page = (
@@ -68,7 +96,10 @@ def test_names_of_the_layout_leave_the_text_in(around):
     assert main_text.main_text(f"{around}{LONG}", main_text.train()) == LONG
 
 
-@pytest.mark.parametrize("name", ["class='wide sidebar'", "class=site-footer", "id=cookieBanner", "id=comments_list", "role=navigation", "class=ad-2"])
+@pytest.mark.parametrize("name", [
+    "class='wide sidebar'", "class=site-footer", "id=cookieBanner", "id=comments_list", "role=navigation", "class=ad-2",
+    "class=comment-thread", "class=user-comment", "class=comment-body", "class=ad-container", "class=newsletter-signup", "class=cookie-consent-wrapper",
+])
 def test_names_of_surroundings_leave_them_out(name):
     assert main_text.main_text(f"<p>{LONG}</p><div {name}><p>{LONG}</p></div>", main_text.train()) == LONG
 
