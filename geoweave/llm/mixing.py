@@ -22,6 +22,8 @@ from geoweave.llm import shared, words
 
 #: Labelled documents a domain that the classifier learns from at most.
 SAMPLE_ROWS = 2000
+#: Parts in which a domain's labelled documents are ranked first.
+SAMPLE_PARTS = 64
 #: Words are told apart by so many bits of their hash.
 WORD_BITS = 16
 #: Share of each domain's tokens in the mixed documents, relative to their tokens before.
@@ -72,8 +74,13 @@ def learn_domains(docs: DataFrame, domains: DataFrame) -> DomainModel:
     Fitted on a bounded sample: for each domain, the ``SAMPLE_ROWS`` labelled documents that a hash
     of the id puts first. A word counts once a document. ``domains`` has ``doc_id`` and ``domain``.
     """
-    ranked = Window.partitionBy("domain").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = domains.withColumn("place", F.row_number().over(ranked)).where(F.col("place") <= SAMPLE_ROWS).drop("place")
+    order = F.xxhash64("doc_id")
+    sample = domains.withColumn("part", F.pmod(order, F.lit(SAMPLE_PARTS)))
+    # The first of each part, then of all: no task ranks every row of a large domain.
+    for keys in (("domain", "part"), ("domain",)):
+        ranked = Window.partitionBy(*keys).orderBy(order, "doc_id")
+        sample = sample.withColumn("place", F.row_number().over(ranked)).where(F.col("place") <= SAMPLE_ROWS)
+    sample = sample.select("doc_id", "domain")
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(sample), "doc_id")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
