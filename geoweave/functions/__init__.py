@@ -47,6 +47,8 @@ __all__ = [
     "repair_wkb",
     "utm_to_albers",
     "row_groups",
+    "junctions",
+    "stretches_inside",
     "area_in",
     "round_half_up",
     "round_sum",
@@ -219,6 +221,22 @@ def row_groups(path) -> Column:
     return _call("geo_row_groups", path)
 
 
+def junctions(a, b) -> Column:
+    """array<struct<l_part, l_at, r_part, r_at>>: where two lines meet, in metres from the start of a part of each.
+
+    A shared stretch gives its two ends. A line meets itself everywhere: leave out what has the same place twice.
+    """
+    return _call("geo_junctions", a, b)
+
+
+def stretches_inside(polygon, line) -> Column:
+    """array<struct<part, begin, end>>: stretches of a line inside a polygon or on its boundary, possibly overlapping.
+
+    Empty when the shapes share no point.
+    """
+    return _call("geo_stretches_inside", polygon, line)
+
+
 # Square metres per named area unit.
 AREA_UNITS = {"sqm": 1.0, "hectare": 10_000.0, "sqkm": 1_000_000.0}
 

@@ -34,7 +34,14 @@ POINT_LIST_TYPE = T.ArrayType(
 SPLIT_TYPE = T.StructType([T.StructField(n, T.BinaryType()) for n in ("inside", "outside")])
 ROW_GROUPS_TYPE = T.ArrayType(T.StructType([T.StructField("rows", T.LongType()), *BBOX_TYPE.fields]))
 
-# SQL name -> (Java class, return type). The Java classes live in GeoUdfs.
+JUNCTIONS_TYPE = T.ArrayType(
+    T.StructType([T.StructField(f"{side}_{n}", t) for side in "lr" for n, t in (("part", T.IntegerType()), ("at", T.DoubleType()))])
+)
+STRETCHES_TYPE = T.ArrayType(
+    T.StructType([T.StructField("part", T.IntegerType()), T.StructField("begin", T.DoubleType()), T.StructField("end", T.DoubleType())])
+)
+
+# SQL name -> (Java class, return type). The Java classes live in GeoUdfs unless another one is named.
 SCALAR_FUNCTIONS: dict[str, tuple[str, T.DataType]] = {
     "geo_from_wkt": ("FromWkt", T.BinaryType()),
     "geo_from_wkb": ("FromWkb", T.BinaryType()),
@@ -67,6 +74,8 @@ SCALAR_FUNCTIONS: dict[str, tuple[str, T.DataType]] = {
     "geo_repair_wkb": ("RepairWkb", T.BinaryType()),
     "geo_utm_to_albers": ("UtmToAlbers", T.BinaryType()),
     "geo_row_groups": ("RowGroups", ROW_GROUPS_TYPE),
+    "geo_junctions": ("Routes$Junctions", JUNCTIONS_TYPE),
+    "geo_stretches_inside": ("Routes$StretchesInside", STRETCHES_TYPE),
 }
 AGGREGATE_FUNCTIONS: dict[str, str] = {"geo_union_agg": "geoweave.udf.UnionAgg"}
 
@@ -145,7 +154,7 @@ def register(spark: SparkSession) -> None:
         jar = build_jar()
         spark.sql(f"ADD JAR '{jar}'")
         for name, (cls, rtype) in SCALAR_FUNCTIONS.items():
-            spark.udf.registerJavaFunction(name, f"geoweave.udf.GeoUdfs${cls}", rtype)
+            spark.udf.registerJavaFunction(name, f"geoweave.udf.{cls if '$' in cls else 'GeoUdfs$' + cls}", rtype)
         loader = spark._jvm.java.lang.Thread.currentThread().getContextClassLoader()
         for name, cls in AGGREGATE_FUNCTIONS.items():
             loader.loadClass(cls).getDeclaredConstructor(None).newInstance(None).register(spark._jsparkSession, name)
