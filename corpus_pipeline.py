@@ -24,10 +24,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Of rows that repeat an id, one stays.
     """
     grouped = shared.stored(jaccard_join.similar_documents(docs), "groups")
-    firsts = grouped.where("doc_id = component_id").groupBy("doc_id").agg((F.count("*") > 1).alias("repeated"))
-    kept = docs.select(F.struct(*docs.columns).alias("row"), "doc_id").join(firsts, "doc_id")
-    once = kept.where("not repeated").unionByName(kept.where("repeated").dropDuplicates(["doc_id"])).select("row.*")
-    return once.unionByName(docs.where("doc_id is null"))
+    ids = grouped.where("doc_id is not null").groupBy("doc_id").agg(F.min("component_id").alias("first"), (F.count("*") > 1).alias("repeated"))
+    # A stored table of ids has a known size: while it is small, Spark sends it to the texts and not the texts to it.
+    settled = shared.stored(ids.where("repeated or first < doc_id"), "settled-ids")
+    alone = docs.join(settled.select("doc_id"), "doc_id", "left_anti")
+    repeated = docs.join(settled.where("repeated and first = doc_id").select("doc_id"), "doc_id", "left_semi")
+    return alone.unionByName(repeated.dropDuplicates(["doc_id"])).select(*docs.columns)
 
 
 def mixed_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
