@@ -244,7 +244,13 @@ def _comparable(n_a: Column, n_b: Column) -> Column:
 
 
 def _links(pairs: DataFrame, profiles: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of the distinct candidate ``pairs`` (``id_a, id_b``) that are similar enough.
+    """Stores those of the distinct candidate ``pairs`` (``id_a, id_b``) that are similar enough."""
+    with shared.passing_folder(pairs.sparkSession, "comparisons") as folder:
+        return shared.stored(_similar(pairs, profiles, texts, folder), "links")
+
+
+def _similar(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+    """The similar ones of the candidate ``pairs``; what is found on the way goes to ``folder``.
 
     Most candidates are told apart by their sizes and short signatures. Only what is left is compared by
     sketches, and only what is left of that by whole sets.
@@ -269,20 +275,20 @@ def _links(pairs: DataFrame, profiles: DataFrame, texts: DataFrame) -> DataFrame
         .where(_comparable(F.col("n_a"), F.col("n_b")))
         .select("id_a", "id_b", equal.alias("equal"), differences(F.col("n_a"), F.col("n_b")).alias("spare"), "n_a", "n_b", "signature_a", "signature_b")
         .mapInArrow(alike, "id_a long, id_b long, equal boolean, spare long"),
-        "likely-pairs",
+        "likely-pairs", folder,
     )
     sketches = profiles.select("id", "sketch")
     near = (
         likely.where("not equal").join(_side(sketches, "a"), "id_a").join(_side(sketches, "b"), "id_b")
         .select("id_a", "id_b", "sketch_a", "sketch_b", "spare").mapInArrow(close, "id_a long, id_b long")
     )
-    open_pairs = shared.stored(near, "near-pairs")
+    open_pairs = shared.stored(near, "near-pairs", folder)
     ids = open_pairs.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct()
-    sets = shared.stored(_shingle_arrays(texts.join(ids, "id", "left_semi")), "shingle-sets")
+    sets = shared.stored(_shingle_arrays(texts.join(ids, "id", "left_semi")), "shingle-sets", folder)
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - both
     exact = open_pairs.join(_side(sets, "a"), "id_a").join(_side(sets, "b"), "id_b").where(100 * both >= PERCENT * union)
-    return shared.stored(likely.where("equal").select("id_a", "id_b").unionByName(exact.select("id_a", "id_b")), "links")
+    return likely.where("equal").select("id_a", "id_b").unionByName(exact.select("id_a", "id_b"))
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -291,7 +297,7 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), edges)
 
 
-def _near(pairs: DataFrame, placed: DataFrame, profiles: DataFrame) -> DataFrame:
+def _near(pairs: DataFrame, placed: DataFrame, profiles: DataFrame, folder: str) -> DataFrame:
     """Those of the distinct pairs of components that may hold a link: ``home``, the larger one, and ``guest``.
 
     Numbers of differing segments obey the triangle inequality. So with each component taken as a
@@ -319,7 +325,7 @@ def _near(pairs: DataFrame, placed: DataFrame, profiles: DataFrame) -> DataFrame
         .groupBy("component").agg(F.max("n").alias("most"), F.min("segments").alias("segments"), F.max("far").alias("far"), F.count("*").alias("members"))
         .join(centres, "component")
     )
-    balls = shared.stored(balls, "balls")
+    balls = shared.stored(balls, "balls", folder)
     return (
         pairs.join(_side(balls, "a"), "component_a").join(_side(balls, "b"), "component_b")
         .withColumn("larger", F.col("members_a") >= F.col("members_b"))
@@ -360,7 +366,7 @@ def _blocks(members: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def _close_members(near: DataFrame, placed: DataFrame, profiles: DataFrame) -> DataFrame:
+def _close_members(near: DataFrame, placed: DataFrame, profiles: DataFrame, folder: str) -> DataFrame:
     """Pairs of documents from ``near`` components whose sketches differ no more than a link allows.
 
     Whole blocks of sketches are joined and compared, so that only close pairs become rows.
@@ -381,21 +387,21 @@ def _close_members(near: DataFrame, placed: DataFrame, profiles: DataFrame) -> D
     members = placed.select("component", "id")
     homes = _blocks(near.select("home").distinct().join(members.withColumnRenamed("component", "home"), "home"), profiles)
     guests = _blocks(near.join(members.withColumnRenamed("component", "guest"), "guest").select("home", "id"), profiles)
-    a, b = (_side(shared.stored(df, "blocks"), x).withColumnRenamed(f"home_{x}", "home") for df, x in ((homes, "a"), (guests, "b")))
+    a, b = (_side(shared.stored(df, "blocks", folder), x).withColumnRenamed(f"home_{x}", "home") for df, x in ((homes, "a"), (guests, "b")))
     # Sets of comparable size have sketches of equal length, or one is twice as long.
     lengths = (F.col("segments_a") <= 2 * F.col("segments_b")) & (F.col("segments_b") <= 2 * F.col("segments_a"))
     return a.join(b, "home").where(lengths).mapInArrow(compare, "id_a long, id_b long").distinct()
 
 
-def _between(members: DataFrame, profiles: DataFrame, components: DataFrame) -> DataFrame:
+def _between(members: DataFrame, profiles: DataFrame, components: DataFrame, folder: str) -> DataFrame:
     """Pairs of documents that may be linked though they have no component in common yet.
 
     Of documents with equal sets only the first counts. Components that share a key are paired, once
-    however many keys they share, before their members are compared.
+    however many keys they share, before their members are compared. Tables on the way go to ``folder``.
     """
     first = profiles.where("n > 0 and id is not null").groupBy("digest", "n", "rare").agg(F.min("id").alias("id")).drop("digest")
     placed = shared.stored(
-        first.join(components, "id", "left").select("id", "n", "rare", F.coalesce("component", "id").alias("component")), "placed",
+        first.join(components, "id", "left").select("id", "n", "rare", F.coalesce("component", "id").alias("component")), "placed", folder,
     )
     grouped = (
         members.join(placed, "id").repartition("key").groupBy("key", "component")
@@ -403,15 +409,15 @@ def _between(members: DataFrame, profiles: DataFrame, components: DataFrame) ->
     )
     by_key = Window.partitionBy("key")
     mixed = shared.stored(
-        grouped.withColumn("others", F.count("*").over(by_key) > 1).where("others").drop("others"), "mixed-keys",
+        grouped.withColumn("others", F.count("*").over(by_key) > 1).where("others").drop("others"), "mixed-keys", folder,
     )
     # Sets that have only common shingles in common differ in all their rare ones.
     alike = (F.col("key") % 2 == 0) | (F.col("rare_a") + F.col("rare_b") <= differences(F.col("most_a"), F.col("most_b")))
     sizes = (100 * F.col("most_a") >= PERCENT * F.col("least_b")) & (100 * F.col("most_b") >= PERCENT * F.col("least_a"))
     a, b = (_side(mixed, x).withColumnRenamed(f"key_{x}", "key") for x in "ab")
     pairs = a.join(b, "key").where((F.col("component_a") < F.col("component_b")) & sizes & alike).select("component_a", "component_b").distinct()
-    near = shared.stored(_near(shared.stored(pairs, "component-pairs"), placed, profiles), "near-components")
-    return _close_members(near, placed, profiles)
+    near = shared.stored(_near(shared.stored(pairs, "component-pairs", folder), placed, profiles, folder), "near-components", folder)
+    return _close_members(near, placed, profiles, folder)
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -434,7 +440,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     stars = followers.select(F.col("first").alias("id_a"), F.col("id").alias("id_b")).distinct()
     links = _links(stars, profiles, texts)
     members = followers.select("key", "id").unionByName(followers.select("key", F.col("first").alias("id")).distinct())
-    more = _links(_between(members, profiles, _components(links)), profiles, texts)
+    with shared.passing_folder(spark, "components") as folder:
+        more = _links(_between(members, profiles, _components(links), folder), profiles, texts)
     components = _components(links.unionByName(more))
     return profiles.select("id", "n").join(components, "id", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"),
