@@ -1,12 +1,15 @@
 """Exact Jaccard similarity join of documents on word shingles, by universe partitioning.
 
-Two sets of similar size whose Jaccard similarity reaches the limit differ in few elements. All
-possible shingles are dealt by hash into segments, more than a pair may have differences, so the
-pair must agree on at least one whole segment. Documents that agree on a segment's content become
-candidates, and candidates are compared exactly.
+Two sets of similar size whose Jaccard similarity reaches the limit differ in few elements. Documents
+that share a key become candidates, and candidates are compared exactly.
+
+With all shingles in one order, rare ones first, two linked sets share one among the first quarter of
+each. So the keys of most documents are their first shingles, as far as these are rare. A document whose
+first quarter also has common shingles meets others of its kind by segments: all possible shingles are dealt
+by hash into segments, more than a pair may have differences, so the pair must agree on at least one whole segment.
 
 Sizes fall into bands that double; a document meets those of its own band and, if its partners can
-be that large, of the next. Which keys a document puts in the index depends on what they cost:
+be that large, of the next. Which segment keys a document puts in the index depends on what they cost:
 
 1. Each segment's content is a key, unless all its shingles are common ones, whose keys would bring
    together documents that share little else. A document with enough such keys to be sure of a
@@ -48,7 +51,7 @@ COUNTED = 4_000_000
 BLOCK_BYTES, BLOCK_DOCUMENTS = 1 << 18, 1024
 
 _U = np.uint64
-_SALT = [words.mix(np.arange(64, dtype=_U) * _U(2654435761) + _U(level)) for level in range(4)]
+_SALT = [words.mix(np.arange(64, dtype=_U) * _U(2654435761) + _U(level)) for level in range(5)]
 
 
 def differences(a, b):
@@ -73,13 +76,19 @@ def keys(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     own = (size - 1).bit_length()
     most = 100 * size // PERCENT
     mixed = words.mix(shingles)
-    band, out = own, []
+    band, out = 0, []
 
     def add(content: np.ndarray, number: np.ndarray | int, level: int, common: np.ndarray | int = 0) -> np.ndarray:
         key = words.mix(content + words.mix(np.asarray(number, dtype=_U)) + _SALT[level][band])
         return key & ~_U(1) | np.asarray(common, dtype=_U)
 
     out.append(add(mixed.sum(keepdims=True), 0, 3))
+    # A linked set lacks at most a quarter of this one, so it has one of the first shingles.
+    first = (100 - PERCENT) * size // 100 + 1
+    # These are sorted by hash, which is the common order.
+    out.append(add(mixed[rare][:first], 0, 4))
+    if len(out[-1]) == first:
+        return np.concatenate(out)
     for band in range(own, own + 1 + (most > 1 << own)):
         spare = differences(size, min(most, 1 << band))
         starts, number = segments(shingles, max(band - 1, 0))
@@ -243,6 +252,14 @@ def _comparable(n_a: Column, n_b: Column) -> Column:
     return (100 * F.least(n_a, n_b) >= PERCENT * F.greatest(n_a, n_b))
 
 
+def _only(rows: DataFrame, ids: DataFrame, folder: str) -> DataFrame:
+    """Those of the long ``rows`` whose ``id`` is among ``ids``.
+
+    A stored table of ids has a known size: while it is small, Spark sends it to the rows, so that only those found are shuffled later.
+    """
+    return rows.join(shared.stored(ids.select("id").distinct(), "ids", folder), "id", "left_semi")
+
+
 def _links(pairs: DataFrame, profiles: DataFrame, texts: DataFrame) -> DataFrame:
     """Stores those of the distinct candidate ``pairs`` (``id_a, id_b``) that are similar enough."""
     with shared.passing_folder(pairs.sparkSession, "comparisons") as folder:
@@ -277,7 +294,8 @@ def _similar(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, folder: st
         .mapInArrow(alike, "id_a long, id_b long, equal boolean, spare long"),
         "likely-pairs", folder,
     )
-    sketches = profiles.select("id", "sketch")
+    open_ids = likely.where("not equal").select(F.explode(F.array("id_a", "id_b")).alias("id"))
+    sketches = _only(profiles.select("id", "sketch"), open_ids, folder)
     near = (
         likely.where("not equal").join(_side(sketches, "a"), "id_a").join(_side(sketches, "b"), "id_b")
         .select("id_a", "id_b", "sketch_a", "sketch_b", "spare").mapInArrow(close, "id_a long, id_b long")
@@ -316,10 +334,11 @@ def _near(pairs: DataFrame, placed: DataFrame, profiles: DataFrame, folder: str)
             yield batch.select(["home", "guest"]).filter(pa.array(keep, pa.bool_()))
 
     wanted = pairs.select(F.explode(F.array("component_a", "component_b")).alias("component")).distinct()
-    sketches = profiles.where("n > 0").select("id", "n", "sketch")
+    members = placed.select("id", "component").join(wanted, "component", "left_semi")
+    sketches = _only(profiles.where("n > 0").select("id", "n", "sketch"), members.select("id").union(wanted), folder)
     centres = wanted.join(sketches.withColumnRenamed("id", "component"), "component").groupBy("component").agg(F.min("sketch").alias("centre"))
     balls = (
-        placed.select("id", "component").join(centres, "component").join(sketches, "id")
+        members.join(centres, "component").join(sketches, "id")
         .select("component", "n", F.length("sketch").cast("long").alias("segments"), "sketch", "centre")
         .mapInArrow(reach, "component long, n long, segments long, far long")
         .groupBy("component").agg(F.max("n").alias("most"), F.min("segments").alias("segments"), F.max("far").alias("far"), F.count("*").alias("members"))
@@ -336,7 +355,7 @@ def _near(pairs: DataFrame, placed: DataFrame, profiles: DataFrame, folder: str)
     )
 
 
-def _blocks(members: DataFrame, profiles: DataFrame) -> DataFrame:
+def _blocks(members: DataFrame, profiles: DataFrame, folder: str) -> DataFrame:
     """Packs the sketches of ``members`` (``home, id``) into blocks of one home and one sketch length."""
     schema = pa.schema([("home", pa.int64()), ("segments", pa.int64()), ("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("sketches", pa.binary())])
 
@@ -359,7 +378,7 @@ def _blocks(members: DataFrame, profiles: DataFrame) -> DataFrame:
             yield block()
 
     return (
-        members.join(profiles.where("n > 0").select("id", "n", "sketch"), "id")
+        members.join(_only(profiles.where("n > 0").select("id", "n", "sketch"), members, folder), "id")
         .repartition("home", F.pmod("id", F.lit(16))).sortWithinPartitions("home", F.length("sketch"))
         .select("home", "id", "n", "sketch")
         .mapInArrow(pack, "home long, segments long, ids array<long>, sizes array<long>, sketches binary")
@@ -385,8 +404,8 @@ def _close_members(near: DataFrame, placed: DataFrame, profiles: DataFrame, fold
                         yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(np.full(len(found), ids[1][k]), pa.int64())], names=["id_a", "id_b"])
 
     members = placed.select("component", "id")
-    homes = _blocks(near.select("home").distinct().join(members.withColumnRenamed("component", "home"), "home"), profiles)
-    guests = _blocks(near.join(members.withColumnRenamed("component", "guest"), "guest").select("home", "id"), profiles)
+    homes = _blocks(near.select("home").distinct().join(members.withColumnRenamed("component", "home"), "home"), profiles, folder)
+    guests = _blocks(near.join(members.withColumnRenamed("component", "guest"), "guest").select("home", "id"), profiles, folder)
     a, b = (_side(shared.stored(df, "blocks", folder), x).withColumnRenamed(f"home_{x}", "home") for df, x in ((homes, "a"), (guests, "b")))
     # Sets of comparable size have sketches of equal length, or one is twice as long.
     lengths = (F.col("segments_a") <= 2 * F.col("segments_b")) & (F.col("segments_b") <= 2 * F.col("segments_a"))
