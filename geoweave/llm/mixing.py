@@ -15,6 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -111,12 +112,15 @@ def learn_domains(docs: DataFrame, domains: DataFrame) -> DomainModel:
 
 def domain_posteriors(docs: DataFrame, model: DomainModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, the number of ``tokens`` (words) and the list ``p`` of domain probabilities of every row."""
-    rows = docs.select(id_col, F.col(text_col).cast("binary").alias("_text"))
-    schema = rows.drop("_text").withColumns({"tokens": F.lit(0).cast("long"), "p": F.lit(None).cast("array<double>")}).schema
+    # A text that is part of the id column goes to Python once.
+    part = text_col.removeprefix(f"{id_col}.") if text_col.startswith(f"{id_col}.") else None
+    rows = docs.select(id_col) if part else docs.select(id_col, F.col(text_col).cast("binary").alias("_text"))
+    schema = rows.select(id_col).withColumns({"tokens": F.lit(0).cast("long"), "p": F.lit(None).cast("array<double>")}).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in words.in_groups(batch.column("_text").to_pylist()):
+            column = pc.struct_field(batch.column(id_col), part).cast(pa.binary()) if part else batch.column("_text")
+            for first, texts in words.in_groups(text.as_py() for text in column):
                 counts, p = model.posteriors(texts)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(id_col).slice(first, len(texts)), pa.array(counts, pa.int64()), pa.array(list(p), pa.list_(pa.float64()))], names=schema.names,
@@ -222,7 +226,7 @@ def mixed(docs: DataFrame, domains: DataFrame, targets: dict[str, float]) -> Dat
     model = learn_domains(docs, domains)
     posteriors = shared.stored(domain_posteriors(docs, model), "posteriors")
     multipliers = fit_multipliers(posteriors, [targets.get(d, 1.0) for d in model.domains])
-    rows = domain_posteriors(docs.select(F.struct(*docs.columns).alias("row"), "text"), model, "row")
+    rows = domain_posteriors(docs.select(F.struct(*docs.columns).alias("row")), model, "row", "row.text")
     times = F.when(F.col("row.doc_id").isNull(), 1).otherwise(copies(F.col("row.doc_id"), rate(multipliers)))
     return rows.select("row", F.explode(F.array_repeat(F.lit(0), times)).alias("copy")).select("row.*")
 

@@ -8,7 +8,7 @@ neither the number of texts nor the length of the longest.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -118,7 +118,7 @@ def shingle_sets(texts: list[bytes], size: int) -> Iterator[np.ndarray]:
         yield distinct(runs[a : b - size + 1] if b - a >= size else shingle_hashes(words[a:b], size))
 
 
-def in_groups(texts: list[bytes | None], limit: int = PIECE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+def in_groups(texts: Iterable[bytes | None], limit: int = PIECE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """Splits ``texts`` into runs of about ``limit`` bytes: first index and texts (NULL as empty)."""
     first, group, held = 0, [], 0
     for i, text in enumerate(texts):
