@@ -1,33 +1,5 @@
 """Working tables in the folder that the driver and all executors share."""
 
-from __future__ import annotations
+from geoweave.sources.store import new_folder, passing_folder, stored
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
-
-from geoweave.sources.store import checkpoint_dir, discard_version
-
-
-def new_folder(spark: SparkSession, name: str) -> str:
-    """A path for a new folder under the session's checkpoint folder, unused so far."""
-    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
-
-
-@contextmanager
-def passing_folder(spark: SparkSession, name: str) -> Iterator[str]:
-    """A new folder for tables that nothing needs after the ``with`` block, which removes it."""
-    path = new_folder(spark, name)
-    try:
-        yield path
-    finally:
-        discard_version(spark, path)
-
-
-def stored(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
-    """Writes ``df`` as a Parquet table in the shared folder, or in ``folder``, and returns the written rows."""
-    path = f"{folder}/{name}-{uuid.uuid4().hex}" if folder else new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["new_folder", "passing_folder", "stored"]
