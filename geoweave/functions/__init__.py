@@ -40,6 +40,7 @@ __all__ = [
     "point",
     "clip_to_box",
     "near_length",
+    "near_part",
     "split_by",
     "polygons",
     "same_points",
@@ -186,6 +187,14 @@ def near_length(line, others, d) -> Column:
     return _call("geo_near_length", line, others, F.lit(float(d)) if isinstance(d, (int, float)) else d)
 
 
+def near_part(line, other, d) -> Column:
+    """The segments of the line ``other`` that lie within ``d`` of ``line``; NULL when none does.
+
+    They are as near to ``line`` as the whole shape and have the same ``near_length``. Other shapes stay whole.
+    """
+    return _call("geo_near_part", line, other, F.lit(float(d)) if isinstance(d, (int, float)) else d)
+
+
 def split_by(land, cover) -> Column:
     """struct<inside, outside>: the parts of a polygon inside and outside a cover, NULL without area."""
     return _call("geo_split_by", land, cover)

@@ -67,6 +67,7 @@ SCALAR_FUNCTIONS: dict[str, tuple[str, T.DataType]] = {
     "geo_point": ("MakePoint", T.BinaryType()),
     "geo_clip_to_box": ("ClipToBox", T.BinaryType()),
     "geo_near_length": ("NearLength", T.DoubleType()),
+    "geo_near_part": ("NearPart", T.BinaryType()),
     "geo_split_by": ("SplitBy", SPLIT_TYPE),
     "geo_polygons": ("Polygons", T.ArrayType(T.BinaryType())),
     "geo_same_points": ("SamePoints", T.BooleanType()),

@@ -183,6 +183,15 @@ def distance_join(
     return _once(pairs, name, G.distance(L_GEOM, R_GEOM)).filter(F.col(name) <= F.lit(float(distance)))
 
 
+def near_parts_join(left: DataFrame, right: DataFrame, distance: float, name: str, cell_size: float | None = None) -> DataFrame:
+    """Inner join of lines on shortest planar distance <= ``distance``; ``name`` has the right line's near segments.
+
+    These take the place of ``r_geometry``, so that long lines can be gathered by partner.
+    """
+    pairs = candidate_pairs(left, right, cell_size, distance=distance)
+    return _once(pairs, name, G.near_part(L_GEOM, R_GEOM, distance)).filter(F.col(name).isNotNull()).drop(R_GEOM)
+
+
 def _matched_shapes(pairs: DataFrame) -> DataFrame:
     """Distinct left shapes that found a partner, keyed by a hash and the bytes."""
     return (

@@ -407,12 +407,12 @@ def roads_near_streams(spark: SparkSession, base_dir: str) -> DataFrame:
     roads = road_lines(spark, base_dir).select("INTEGRATED_ROADS_ID", GEOMETRY, BBOX)
     streams = _layer(spark, base_dir, "stream_lines").filter(F.col(BBOX).isNotNull())
     streams = streams.select("LINEAR_FEATURE_ID", GEOMETRY, BBOX)
-    pairs = SJ.distance_join(roads, streams, NEAR_STREAM_M, "_d", cell_size=CELL_M)
+    pairs = SJ.near_parts_join(roads, streams, NEAR_STREAM_M, "_part", cell_size=CELL_M)
     per_road = pairs.groupBy("INTEGRATED_ROADS_ID").agg(
-        F.min("_d").alias("MIN_DISTANCE_M"),
-        F.countDistinct("LINEAR_FEATURE_ID").alias("STREAM_COUNT"),
+        F.min(G.distance(SJ.L_GEOM, "_part")).alias("MIN_DISTANCE_M"),
+        F.size(F.collect_set("LINEAR_FEATURE_ID")).cast("long").alias("STREAM_COUNT"),
         F.first(SJ.L_GEOM).alias("_road"),
-        F.collect_set(SJ.R_GEOM).alias("_near"),
+        F.collect_set("_part").alias("_near"),
     )
     return per_road.select(
         "INTEGRATED_ROADS_ID", "MIN_DISTANCE_M",

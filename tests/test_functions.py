@@ -163,3 +163,15 @@ def test_utm_to_albers_agrees_with_integrals_and_series(spark):
     assert len(found) == len(places)
     for r in found:
         assert (r.b.xmin, r.b.ymin) == pytest.approx(albers(*places[r.i]), abs=0.01)
+
+
+def test_near_segments_tell_as_much_as_the_whole_line(spark):
+    road = "LINESTRING (0 0, 100 0, 200 50)"
+    lines = [("LINESTRING (0 900, 0 300, 50 8, 90 400, 900 900)", 2), ("MULTILINESTRING ((10 5, 20 5), (500 0, 600 0))", 1), ("LINESTRING (0 12, 100 12)", None)]
+    df = spark.createDataFrame([(road, *row) for row in lines], "r string, s string, n int").select(G.from_wkt("r").alias("r"), G.from_wkt("s").alias("s"), "n")
+    df = df.withColumn("part", G.near_part("r", "s", 10.0))
+    for row in df.select("n", "part", G.as_wkt("part").alias("t"), *(f(F.col(c)).alias(f"{k}_{c}") for c in ("s", "part") for k, f in (
+            ("d", lambda c: G.distance("r", c)), ("l", lambda c: G.near_length("r", F.array(c), 10.0))))).collect():
+        assert (row.part is None) == (row.n is None)
+        if row.n:
+            assert row.t.count("(") - 1 == row.n and (row.d_part, row.l_part) == (row.d_s, row.l_s)
