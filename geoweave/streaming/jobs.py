@@ -1,7 +1,7 @@
 """Structured Streaming jobs over delivered layers.
 
-Each job reads a delivered table as a stream of files (``maxFilesPerTrigger``
-bounds a micro-batch), keeps its progress in a checkpoint folder, and writes
+Each job reads a delivered table as a stream of files, in a few micro-batches
+(``maxFilesPerTrigger``) however many files there are, keeps its progress in a checkpoint folder, and writes
 its sink so that a stop and restart neither loses nor repeats a row:
 
 * the current cut-block layer is a stored table into which every micro-batch is merged;
@@ -36,19 +36,21 @@ from geoweave.sources.store import discard_version, read_table, stored_path, tab
 BLOCK_ID = "VEG_CONSOLIDATED_CUT_BLOCK_ID"
 BUSY_CLIENT = "00190001"
 CELL_M = 2_500.0
-FILES_PER_BATCH = 1
+# A run takes what has been delivered in at most so many micro-batches. Each one reads and writes the stored
+# table or state that it changes, so their number must not grow with the number of files.
+BATCHES = 4
 
 
-def stream_source(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_source(spark: SparkSession, base_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
     """Streams table ``name`` from ``base_dir``: the single file ``<name>.parquet``, or every
     Parquet file that arrives in the folder of that name (a table delivered in parts).
 
-    The schema is taken from what is there when the stream starts.
+    The schema is taken from what is there when the stream starts, and so is the size of its at most ``batches`` micro-batches.
     """
     G.register(spark)
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    delivered = spark.read.parquet(path)
+    reader = spark.readStream.schema(delivered.schema).option("maxFilesPerTrigger", max(1, -(-len(delivered.inputFiles()) // batches)))
     if _is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/"))

@@ -85,3 +85,16 @@ def test_only_missing_tables_read_as_empty(spark, tmp_path):
     (damaged / "part-0.parquet").write_text("made up for the test: no Parquet file")
     with pytest.raises(Exception, match="part-0"):
         jobs._read_or_empty(spark, str(damaged), "id long").collect()
+
+
+def test_batches_do_not_grow_with_the_number_of_files(spark, tmp_path):
+    folder = str(tmp_path / "feed" / "cut_blocks.parquet")
+    rows = [(i % 30, i, 2000, "made up", None, "POLYGON ((0 0, 1 0, 1 1, 0 0))") for i in range(90)]
+    columns = "VEG_CONSOLIDATED_CUT_BLOCK_ID long, OPENING_ID long, HARVEST_YEAR int, DATA_SOURCE string, WHEN_UPDATED timestamp, GEOMETRY string"
+    spark.createDataFrame(rows, columns).repartition(18).write.parquet(folder)
+    seen = []
+    stream = jobs.stream_source(spark, str(tmp_path / "feed"), "cut_blocks")
+    jobs._run(stream.writeStream.foreachBatch(lambda batch, number: seen.append(batch.count())), str(tmp_path / "progress"))
+    assert sum(seen) == 90 and len(seen) <= jobs.BATCHES
+    current = jobs.cut_block_stream_upsert(spark, str(tmp_path / "feed"))
+    assert {r[0]: r.OPENING_ID for r in current.collect()} == {i: i + 60 for i in range(30)}
