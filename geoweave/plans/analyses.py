@@ -8,6 +8,7 @@ layers (latest version per id) come from ``operators.latest``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -428,11 +429,13 @@ def road_stream_crossings(spark: SparkSession, base_dir: str) -> DataFrame:
     points = pairs.select(
         "INTEGRATED_ROADS_ID", "LINEAR_FEATURE_ID", F.explode(G.shared_points(SJ.L_GEOM, SJ.R_GEOM)).alias("_p")
     ).select("INTEGRATED_ROADS_ID", "LINEAR_FEATURE_ID", F.col("_p.x").alias("X"), F.col("_p.y").alias("Y"))
-    points = points.dropDuplicates(["INTEGRATED_ROADS_ID", "LINEAR_FEATURE_ID", "X", "Y"])
+    # Read twice below: kept, so that roads and streams are compared once.
+    points = points.dropDuplicates(["INTEGRATED_ROADS_ID", "LINEAR_FEATURE_ID", "X", "Y"]).persist(StorageLevel.DISK_ONLY)
     located = points.withColumn(GEOMETRY, G.point("X", "Y")).withColumn(BBOX, G.bbox(GEOMETRY))
     sheds = usable(_layer(spark, base_dir, "watersheds")).select("WATERSHED_FEATURE_ID", GEOMETRY, BBOX)
     keys = ["INTEGRATED_ROADS_ID", "LINEAR_FEATURE_ID", "X", "Y"]
-    inside = SJ.intersects_join(located.select(*keys, GEOMETRY, BBOX), sheds, cell_size=CELL_M)
+    # Watersheds come first: a shape that meets many partners is decoded and indexed once.
+    inside = SJ.intersects_join(sheds, located.select(*keys, GEOMETRY, BBOX), cell_size=CELL_M)
     owner = inside.groupBy(*keys).agg(F.min("WATERSHED_FEATURE_ID").alias("WATERSHED_FEATURE_ID"))
     return points.join(owner, keys, "left").select(*keys, "WATERSHED_FEATURE_ID")
 
