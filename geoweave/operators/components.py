@@ -69,9 +69,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", l
             .groupBy(local_key)
             .applyInPandas(_local_stars, "src long, dst long")
         )
-    both = edges.select(F.col("src").cast("long").alias("a"), F.col("dst").cast("long").alias("b")).union(
-        edges.select(F.col("dst").cast("long").alias("a"), F.col("src").cast("long").alias("b"))
-    ).filter(F.col("a") != F.col("b")).distinct().checkpoint()
+    src, dst = (F.col(c).cast("long") for c in ("src", "dst"))
+    # Both directions of an edge from one reading, as edges may be costly to find.
+    ways = F.array(F.struct(src.alias("a"), dst.alias("b")), F.struct(dst.alias("a"), src.alias("b")))
+    both = edges.select(F.inline(ways)).filter(F.col("a") != F.col("b")).distinct().checkpoint()
     labels = nodes.select(F.col(node).cast("long").alias("id"), F.col(node).cast("long").alias("label")).checkpoint()
     rounds = 0
     while True:
