@@ -1,5 +1,6 @@
 """Streaming jobs end equal to their batch versions, and a rerun changes nothing."""
 
+import glob
 from collections import Counter
 
 import pytest
@@ -98,3 +99,13 @@ def test_batches_do_not_grow_with_the_number_of_files(spark, tmp_path):
     assert sum(seen) == 90 and len(seen) <= jobs.BATCHES
     current = jobs.cut_block_stream_upsert(spark, str(tmp_path / "feed"))
     assert {r[0]: r.OPENING_ID for r in current.collect()} == {i: i + 60 for i in range(30)}
+
+
+def test_tables_of_many_files_stream_to_the_same_rows(spark, sf001, tmp_path):
+    base = str(tmp_path / "parts")
+    for name in ("cut_blocks", "roads", "habitat_areas"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(9).write.parquet(f"{base}/{name}.parquet")
+    tiles = {r.MAP_TILE: (r.ROADS, round(r.KM, 6), r.HOT_CLIENT_ROADS) for r in jobs.road_tile_stream_counts(spark, base).collect()}
+    assert tiles == {r.MAP_TILE: (r.ROADS, round(r.KM, 6), r.HOT_CLIENT_ROADS) for r in jobs.road_tile_stream_counts(spark, sf001).collect()}
+    assert rows(jobs.cut_block_stream_habitat_overlay(spark, base)) == rows(analyses.join_intersects_pairs(spark, sf001))
+    assert max(int(p.rsplit("/", 1)[1]) for p in glob.glob(jobs._folder(spark, base, "*") + "/_checkpoint*/commits/[0-9]*")) < jobs.BATCHES
