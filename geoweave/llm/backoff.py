@@ -30,52 +30,53 @@ HASH_BITS = 56
 _U = np.uint64
 
 
-def _grams(texts: list[bytes | None], order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each length up to ``order``, hashes of the n-grams that end at each word, and where each text begins.
-
-    Those that would begin before their text are to be left out by ``_whole``.
-    """
+def _words(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all ``texts``, and how many words each text has."""
     found = [words.word_hashes(group) for _, group in words.in_groups(texts)]
-    ones = np.concatenate([h for h, _ in found]) if found else np.zeros(0, dtype=_U)
-    bounds = np.cumsum([0, *(n for _, b in found for n in np.diff(b))])
-    grams = [ones]
-    for n in range(2, order + 1):
-        ending = np.zeros(len(ones), dtype=_U)
-        if len(ones) >= n:
-            ending[n - 1 :] = words.shingle_hashes(ones, n)
-        grams.append(ending)
-    return [g >> _U(64 - HASH_BITS) for g in grams], bounds
+    return np.concatenate([np.zeros(0, dtype=_U), *(h for h, _ in found)]), np.concatenate([np.zeros(0, dtype=np.int64), *(np.diff(b) for _, b in found)])
 
 
-def _whole(bounds: np.ndarray, n: int) -> np.ndarray:
-    """Positions of words that end an n-gram of their text."""
-    return np.flatnonzero(np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds)) >= n - 1)
+def _grams(ones: np.ndarray, sizes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the ``n``-grams of texts with ``sizes`` words each, and where each text's begin.
+
+    One length is hashed at a time, as a block's n-grams take much more memory than its texts.
+    """
+    bounds = np.concatenate([[0], np.cumsum(np.maximum(sizes - n + 1, 0))])
+    if n == 1:
+        return ones >> _U(64 - HASH_BITS), bounds
+    if not bounds[-1]:
+        return np.zeros(0, dtype=_U), bounds
+    # Left out are those that would run on into the next text.
+    last = np.repeat(np.cumsum(sizes), sizes)[: len(ones) - n + 1]
+    whole = np.arange(len(last)) + n <= last
+    return words.shingle_hashes(ones, n)[whole] >> _U(64 - HASH_BITS), bounds
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """64-bit numbers as their lowest bytes, then the next ones and so on: what is small compresses well."""
-    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Numbers as their lowest bytes, then the next ones and so on, as far as any is not zero; how many bytes a number has comes first."""
+    width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, dtype=np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    lanes = np.frombuffer(packed, dtype=np.uint8, offset=1).reshape(packed[0], -1)
+    numbers = np.zeros((lanes.shape[1], 8), dtype=np.uint8)
+    numbers[:, : len(lanes)] = lanes.T
+    return numbers.view("<u8").ravel()
 
 
-def log_scores(grams: list[np.ndarray], totals: list[np.ndarray], total: int) -> float:
-    """Summed log10 scores of a text's words, its own occurrences left out of the counts.
+def log_scores(others: list[np.ndarray], total: int) -> float:
+    """Summed log10 scores of a text's words.
 
-    ``grams`` has the n-grams that end at each word, for every length from one; ``totals`` their counts
-    over all texts. A word that no other text has counts as half an occurrence.
+    ``others`` has, for every length from one, how often the text's n-grams occur elsewhere; ``total`` is the
+    number of words of all texts. A word that no other text has counts as half an occurrence.
     """
-    def others(n: int) -> np.ndarray:
-        _, at, own = np.unique(grams[n - 1][n - 1 :], return_inverse=True, return_counts=True)
-        return totals[n - 1][n - 1 :] - own[at]
-
-    shorter = others(1)
+    shorter = others[0]
     score = np.log10(np.minimum(np.maximum(shorter, 0.5) / max(total - len(shorter), 1), 1))
-    for n in range(2, min(len(grams), len(score)) + 1):
-        runs, before = others(n), shorter[:-1]
-        seen = runs > 0
+    for n, runs in enumerate(others[1:], 2):
+        if not len(runs):
+            break
+        before, seen = shorter[:-1], runs > 0
         judged = score[n - 1 :] + math.log10(BACKOFF)
         judged[seen] = np.log10(runs[seen] / np.maximum(before[seen], runs[seen]))
         score[n - 1 :], shorter = judged, runs
@@ -104,10 +105,10 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return np.array([0, *np.searchsorted(grams, edges), len(grams)])
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
-        grams, bounds = _grams(table.column("text").to_pylist(), order)
+        ones, sizes = _words(table.column("text").to_pylist())
         columns: dict[str, list] = {"block": [key[0].as_py()] * (1 << bits), "part": list(range(1 << bits))}
         for n in lengths:
-            known, times = np.unique(grams[n - 1][_whole(bounds, n)], return_counts=True)
+            known, times = np.unique(_grams(ones, sizes, n)[0], return_counts=True)
             at = cut(known)
             columns[f"gaps{n}"] = [_pack(np.diff(known[a:b], prepend=_U(0))) for a, b in zip(at[:-1], at[1:], strict=True)]
             columns[f"times{n}"] = [_pack(times[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
@@ -128,16 +129,20 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
         counts = counts.sort_by("part")
-        grams, bounds = _grams(texts.column("text").to_pylist(), order)
-        total, totals = sum(counts.column("total").to_pylist()), []
+        ones, sizes = _words(texts.column("text").to_pylist())
+        others = []
         for n in lengths:
-            whole = _whole(bounds, n)
-            _, at = np.unique(grams[n - 1][whole], return_inverse=True)
-            known = np.concatenate([np.zeros(0, dtype=_U), *(_unpack(x) for x in counts.column(f"times{n}").to_pylist())]).astype(np.int64)
-            totals.append(np.zeros(bounds[-1], dtype=np.int64))
-            totals[-1][whole] = known[at]
-        found = [log_scores([g[a:b] for g in grams], [t[a:b] for t in totals], total) if b > a else 0.0 for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        return pa.table({"id": texts.column("id"), "n_tokens": pa.array(np.diff(bounds), pa.int64()), "score": pa.array(found, pa.float64())})
+            grams, bounds = _grams(ones, sizes, n)
+            _, at = np.unique(grams, return_inverse=True)
+            known = np.concatenate([np.zeros(0, dtype=_U), *(_unpack(x.as_py()) for x in counts.column(f"times{n}"))]).astype(np.int64)
+            times = known[at]
+            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                _, own_at, own = np.unique(at[a:b], return_inverse=True, return_counts=True)
+                times[a:b] -= own[own_at]
+            others.append(np.split(times, bounds[1:-1]))
+        total = sum(counts.column("total").to_pylist())
+        found = [log_scores(list(text), total) if len(text[0]) else 0.0 for text in zip(*others, strict=True)]
+        return pa.table({"id": texts.column("id"), "n_tokens": pa.array(sizes, pa.int64()), "score": pa.array(found, pa.float64())})
 
     asked = dealt.applyInArrow(ask, "block int, part int, " + ", ".join(f"gaps{n} binary, times{n} binary" for n in lengths))
     answers = asked.groupBy("part").applyInArrow(answer, "block int, part int, " + ", ".join(f"times{n} binary" for n in lengths) + ", total long")
