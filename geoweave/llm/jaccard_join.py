@@ -49,6 +49,8 @@ COUNTED_LEAST = 3
 COUNTED = 4_000_000
 #: Sketches compared together: at most so many bytes (or one sketch) and documents.
 BLOCK_BYTES, BLOCK_DOCUMENTS = 1 << 18, 1024
+#: Groups that share a key are paired as rows up to this number; more are compared where they meet.
+FEW_GROUPS = 24
 
 _U = np.uint64
 _SALT = [words.mix(np.arange(64, dtype=_U) * _U(2654435761) + _U(level)) for level in range(5)]
@@ -142,6 +144,13 @@ def signatures_differ(a: bytes, b: bytes, size_a: int, size_b: int) -> int:
     return int(np.count_nonzero((_folded(x, length) ^ _folded(y, length)) & 1))
 
 
+def _shorter(signature: np.ndarray, segments: int, length: int) -> np.ndarray:
+    """The signature of a sketch that is folded from ``segments`` to ``length``."""
+    if length == segments:
+        return signature
+    return np.packbits(_folded(np.unpackbits(signature, count=segments, bitorder="little"), length) & 1, bitorder="little")
+
+
 def _folded(sketches: np.ndarray, length: int) -> np.ndarray:
     if sketches.shape[-1] == length:
         return sketches
@@ -315,11 +324,10 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), edges)
 
 
-def _near(pairs: DataFrame, placed: DataFrame, profiles: DataFrame, folder: str) -> DataFrame:
-    """Those of the distinct pairs of components that may hold a link: ``home``, the larger one, and ``guest``.
+def _balls(wanted: DataFrame, placed: DataFrame, profiles: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Each of the ``wanted`` components as a ball around its first document, and the ``centre``, that document's sketch.
 
-    Numbers of differing segments obey the triangle inequality. So with each component taken as a
-    ball around its first document, two balls too far apart have no similar members.
+    No member differs from the centre in more than ``far`` segments. A ball has the centre's ``signature``, folded to the fewest ``segments`` of a member.
     """
     def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -327,34 +335,130 @@ def _near(pairs: DataFrame, placed: DataFrame, profiles: DataFrame, folder: str)
             far = pa.array([sketches_differ(a, b) for a, b in sketches], pa.int64())
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("component", "n", "segments")), far], names=["component", "n", "segments", "far"])
 
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            short = pa.array([signature(c) for c in batch.column("centre").to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in own), short], names=[*own, "signature"])
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch.column(c).to_pylist() for c in ("signature", "length", "segments")), strict=True)
+            short = pa.array([_shorter(np.frombuffer(s, dtype=np.uint8), a, b).tobytes() for s, a, b in rows], pa.binary())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), short], names=[*names, "signature"])
+
+    names, own = ["component", "most", "segments", "far", "members"], ["component", "most", "segments", "members", "length"]
+    sketches = profiles.where("n > 0").select("id", "n", "sketch")
+    sizes = F.max("n").alias("most"), F.min(F.length("sketch")).cast("long").alias("segments"), F.count("*").alias("members")
+    first = _only(sketches, wanted.select(F.col("component").alias("id")), folder)
+    centres = shared.stored(first.groupBy(F.col("id").alias("component")).agg(F.min("sketch").alias("centre"), *sizes).withColumn("length", F.length("centre").cast("long")), "centres", folder)
+    # Most components are a single document, which is the centre.
+    grown = placed.where("id <> component").select("component").union(centres.where("members > 1").select("component")).distinct()
+    many = _only(centres.select(F.col("component").alias("id"), "centre"), grown.select(F.col("component").alias("id")), folder).withColumnRenamed("id", "component")
+    members = placed.select("id", "component").join(many, "component", "left_semi")
+    far = (
+        members.join(many, "component").join(_only(sketches, members, folder), "id")
+        .select("component", "n", F.length("sketch").cast("long").alias("segments"), "sketch", "centre")
+        .mapInArrow(reach, "component long, n long, segments long, far long")
+        .groupBy("component").agg(F.max("n").alias("most"), F.min("segments").alias("segments"), F.max("far").alias("far"), F.count("*").alias("members"))
+    )
+    alone = centres.select(*own, "centre").mapInArrow(sign, ", ".join(f"{c} long" for c in own) + ", signature binary")
+    balls = alone.withColumn("far", F.lit(0).cast("long")).join(_side(far, "all").withColumnRenamed("component_all", "component"), "component", "left")
+    balls = balls.select("component", *(F.coalesce(f"{c}_all", c).alias(c) for c in names[1:]), "length", "signature")
+    return shared.stored(balls.mapInArrow(fold, ", ".join(f"{c} long" for c in names) + ", signature binary"), "balls", folder), centres.select("component", "centre")
+
+
+def _near(pairs: DataFrame, crowds: DataFrame, balls: DataFrame, centres: DataFrame, folder: str) -> DataFrame:
+    """Those pairs of components that may hold a link: ``home``, the larger one, and ``guest``.
+
+    Numbers of differing segments obey the triangle inequality. So two ``balls`` too far apart have no
+    similar members. Signatures tell most of them apart: for the distinct ``pairs``, and for all that share a key in ``crowds``.
+    """
+    def unlike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = (batch.column(c).to_pylist() for c in ("signature_a", "signature_b", "segments_a", "segments_b", "spare"))
+            keep = [signatures_differ(*row) <= spare for *row, spare in zip(*columns, strict=True)]
+            yield batch.select(["component_a", "component_b"]).filter(pa.array(keep, pa.bool_()))
+
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b, most, spare = (batch.column(c).to_pylist() for c in ("centre_a", "centre_b", "segments", "spare"))
             keep = [sketches_differ(*row) <= limit for *row, limit in zip(a, b, most, spare, strict=True)]
             yield batch.select(["home", "guest"]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("component_a", "component_b")).alias("component")).distinct()
-    members = placed.select("id", "component").join(wanted, "component", "left_semi")
-    sketches = _only(profiles.where("n > 0").select("id", "n", "sketch"), members.select("id").union(wanted), folder)
-    centres = wanted.join(sketches.withColumnRenamed("id", "component"), "component").groupBy("component").agg(F.min("sketch").alias("centre"))
-    balls = (
-        members.join(centres, "component").join(sketches, "id")
-        .select("component", "n", F.length("sketch").cast("long").alias("segments"), "sketch", "centre")
-        .mapInArrow(reach, "component long, n long, segments long, far long")
-        .groupBy("component").agg(F.max("n").alias("most"), F.min("segments").alias("segments"), F.max("far").alias("far"), F.count("*").alias("members"))
-        .join(centres, "component")
+    spare = (F.col("far_a") + F.col("far_b") + differences(F.col("most_a"), F.col("most_b"))).alias("spare")
+    short = balls.select("component", "most", "segments", "far", "signature")
+    likely = (
+        pairs.join(_side(short, "a"), "component_a").join(_side(short, "b"), "component_b")
+        .select("component_a", "component_b", "signature_a", "signature_b", "segments_a", "segments_b", spare)
+        .mapInArrow(unlike, "component_a long, component_b long")
+    )
+    crowded = (
+        crowds.join(short.drop("most"), "component").repartition("key").sortWithinPartitions("key", "segments")
+        .select("key", "component", "least", "most", "rare", "segments", "far", "signature")
+        .mapInArrow(_meeting, "component_a long, component_b long")
     )
-    balls = shared.stored(balls, "balls", folder)
+    likely = shared.stored(likely.unionByName(crowded).distinct(), "likely-components", folder)
+    ids = likely.select(F.explode(F.array("component_a", "component_b")).alias("id"))
+    full = balls.drop("signature").join(_only(centres.withColumnRenamed("component", "id"), ids, folder).withColumnRenamed("id", "component"), "component")
     return (
-        pairs.join(_side(balls, "a"), "component_a").join(_side(balls, "b"), "component_b")
+        likely.join(_side(full, "a"), "component_a").join(_side(full, "b"), "component_b")
         .withColumn("larger", F.col("members_a") >= F.col("members_b"))
         .select(F.expr("if(larger, component_a, component_b)").alias("home"), F.expr("if(larger, component_b, component_a)").alias("guest"),
-                "centre_a", "centre_b", F.least("segments_a", "segments_b").alias("segments"),
-                (F.col("far_a") + F.col("far_b") + differences(F.col("most_a"), F.col("most_b"))).alias("spare"))
+                "centre_a", "centre_b", F.least("segments_a", "segments_b").alias("segments"), spare)
         .mapInArrow(meet, "home long, guest long")
     )
 
 
+def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of components near enough for a link, among those with the same key; rows come by key and number of segments.
+
+    Each row is compared with those of its key before it, so only near pairs become rows.
+    """
+    key, held = None, {}
+
+    def found(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, int]]:
+        nonlocal key, held
+        numbers = zip(*(batch.column(c).to_pylist() for c in ("key", "segments", "signature")), strict=True)
+        facts = np.column_stack([batch.column(c).to_numpy() for c in ("component", "least", "most", "rare", "far")])
+        for (k, length, short), fact in zip(numbers, facts, strict=True):
+            if k != key:
+                key, held = k, {}
+            own, (component, least, most, rare, far) = np.frombuffer(short, dtype=np.uint8), fact
+            for other, group in held.items():
+                if 100 * group.most < PERCENT * least or 100 * most < PERCENT * group.least:
+                    continue
+                rows, folded = group.numbers[: group.size], _shorter(own, length, other)
+                limit = differences(rows[:, 2], most)
+                near = (100 * rows[:, 2] >= PERCENT * least) & (100 * most >= PERCENT * rows[:, 1])
+                if k % 2:
+                    # Sets that have only common shingles in common differ in all their rare ones.
+                    near &= rows[:, 3] + rare <= limit
+                near &= np.bitwise_count(group.bits[: group.size] ^ folded).sum(axis=1, dtype=np.int64) <= limit + rows[:, 4] + far
+                if near.any():
+                    yield rows[near, 0], component
+            held.setdefault(length, _Rows(len(own))).add(fact, own)
+
+    for batch in batches:
+        pairs = list(found(batch))
+        if pairs:
+            a, b = np.concatenate([x for x, _ in pairs]), np.repeat([y for _, y in pairs], [len(x) for x, _ in pairs])
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["component_a", "component_b"])
+
+
+class _Rows:
+    """Numbers and signatures of components, in arrays that double when they are full; the least and greatest set size."""
+
+    def __init__(self, width: int):
+        self.size, self.least, self.most = 0, np.iinfo(np.int64).max // 100, 0
+        self.numbers, self.bits = np.zeros((32, 5), dtype=np.int64), np.zeros((32, width), dtype=np.uint8)
+
+    def add(self, numbers: np.ndarray, bits: np.ndarray) -> None:
+        if self.size == len(self.bits):
+            self.numbers, self.bits = (np.concatenate([x, np.zeros_like(x)]) for x in (self.numbers, self.bits))
+        self.numbers[self.size], self.bits[self.size] = numbers, bits
+        self.size, self.least, self.most = self.size + 1, min(self.least, int(numbers[1])), max(self.most, int(numbers[2]))
+
+
 def _blocks(members: DataFrame, profiles: DataFrame, folder: str) -> DataFrame:
     """Packs the sketches of ``members`` (``home, id``) into blocks of one home and one sketch length."""
     schema = pa.schema([("home", pa.int64()), ("segments", pa.int64()), ("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("sketches", pa.binary())])
@@ -415,8 +519,8 @@ def _close_members(near: DataFrame, placed: DataFrame, profiles: DataFrame, fold
 def _between(members: DataFrame, profiles: DataFrame, components: DataFrame, folder: str) -> DataFrame:
     """Pairs of documents that may be linked though they have no component in common yet.
 
-    Of documents with equal sets only the first counts. Components that share a key are paired, once
-    however many keys they share, before their members are compared. Tables on the way go to ``folder``.
+    Of documents with equal sets only the first counts. Components that share a key are compared
+    before their members are. Tables on the way go to ``folder``.
     """
     first = profiles.where("n > 0 and id is not null").groupBy("digest", "n", "rare").agg(F.min("id").alias("id")).drop("digest")
     placed = shared.stored(
@@ -428,14 +532,16 @@ def _between(members: DataFrame, profiles: DataFrame, components: DataFrame, fol
     )
     by_key = Window.partitionBy("key")
     mixed = shared.stored(
-        grouped.withColumn("others", F.count("*").over(by_key) > 1).where("others").drop("others"), "mixed-keys", folder,
+        grouped.withColumn("groups", F.count("*").over(by_key)).where("groups > 1"), "mixed-keys", folder,
     )
     # Sets that have only common shingles in common differ in all their rare ones.
     alike = (F.col("key") % 2 == 0) | (F.col("rare_a") + F.col("rare_b") <= differences(F.col("most_a"), F.col("most_b")))
     sizes = (100 * F.col("most_a") >= PERCENT * F.col("least_b")) & (100 * F.col("most_b") >= PERCENT * F.col("least_a"))
-    a, b = (_side(mixed, x).withColumnRenamed(f"key_{x}", "key") for x in "ab")
+    few = mixed.where(F.col("groups") <= FEW_GROUPS)
+    a, b = (_side(few, x).withColumnRenamed(f"key_{x}", "key") for x in "ab")
     pairs = a.join(b, "key").where((F.col("component_a") < F.col("component_b")) & sizes & alike).select("component_a", "component_b").distinct()
-    near = shared.stored(_near(shared.stored(pairs, "component-pairs", folder), placed, profiles, folder), "near-components", folder)
+    balls, centres = _balls(mixed.select("component").distinct(), placed, profiles, folder)
+    near = shared.stored(_near(pairs, mixed.where(F.col("groups") > FEW_GROUPS), balls, centres, folder), "near-components", folder)
     return _close_members(near, placed, profiles, folder)
 
 
