@@ -29,6 +29,7 @@ whose documents are still in several groups need more comparisons, between group
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -176,16 +177,20 @@ def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         held, size = [], 0
 
         def often() -> pa.RecordBatch:
-            found, n = np.unique(np.concatenate(held), return_counts=True)
-            many = n >= max(COUNTED_LEAST, COMMON_SHARE * len(held) / 2)
-            return pa.RecordBatch.from_arrays([pa.array(found[many].view(np.int64)), pa.array(n[many])], schema=schema)
+            more = max(COUNTED_LEAST, math.ceil(COMMON_SHARE * len(held) / 2)) - 1
+            found = np.concatenate(held)
+            held.clear()
+            found.sort()
+            # Most shingles are rare. Only those that come again so many places further on are counted.
+            found, n = np.unique(found[: max(len(found) - more, 0)][found[more:] == found[: max(len(found) - more, 0)]], return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n + more)], schema=schema)
 
         for _, shingles in _sets(batches):
             held.append(shingles)
             size += len(shingles)
             if size >= COUNTED:
                 yield often()
-                held, size = [], 0
+                size = 0
         if held:
             yield often()
 
