@@ -161,7 +161,8 @@ def _folded(sketches: np.ndarray, length: int) -> np.ndarray:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
     for batch in batches:
         ids = batch.column("id").to_pylist()
-        for first, texts in words.in_groups(batch.column("text").to_pylist()):
+        # Only one group's texts are copied at a time.
+        for first, texts in words.in_groups(text.as_py() for text in batch.column("text")):
             yield from zip(ids[first:], words.shingle_sets(texts, SHINGLE_WORDS), strict=False)
 
 
@@ -174,24 +175,27 @@ def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     schema = pa.schema([("shingle", pa.int64()), ("n", pa.int64())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        # One buffer takes all sets in turn; it grows only for a text that is longer than usual.
+        held, size, documents = np.empty(COUNTED + COUNTED // 64, dtype=_U), 0, 0
 
         def often() -> pa.RecordBatch:
-            more = max(COUNTED_LEAST, math.ceil(COMMON_SHARE * len(held) / 2)) - 1
-            found = np.concatenate(held)
-            held.clear()
+            more = max(COUNTED_LEAST, math.ceil(COMMON_SHARE * documents / 2)) - 1
+            found = held[:size]
             found.sort()
             # Most shingles are rare. Only those that come again so many places further on are counted.
-            found, n = np.unique(found[: max(len(found) - more, 0)][found[more:] == found[: max(len(found) - more, 0)]], return_counts=True)
+            found, n = np.unique(found[: max(size - more, 0)][found[more:] == found[: max(size - more, 0)]], return_counts=True)
             return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n + more)], schema=schema)
 
         for _, shingles in _sets(batches):
-            held.append(shingles)
-            size += len(shingles)
+            end = size + len(shingles)
+            if end > len(held):
+                held = np.concatenate([held[:size], np.empty(len(shingles), dtype=_U)])
+            held[size:end] = shingles
+            size, documents = end, documents + 1
             if size >= COUNTED:
                 yield often()
-                size = 0
-        if held:
+                size = documents = 0
+        if documents:
             yield often()
 
     least = max(COMMON_LEAST, COMMON_SHARE * texts.select("id").count())

@@ -12,8 +12,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-#: Bytes hashed at a time; a piece grows beyond it only to finish a word.
-PIECE_BYTES = 1 << 20
+#: Bytes hashed at a time; a piece grows beyond it only to finish a word. Hashing takes some 60 bytes of memory for each.
+PIECE_BYTES = 1 << 17
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
