@@ -5,11 +5,10 @@ Each job reads a delivered table as a stream of files, in a few micro-batches
 its sink so that a stop and restart neither loses nor repeats a row:
 
 * the current cut-block layer is a stored table into which every micro-batch is merged;
-* stateful aggregations (per-tile counts) keep their
-  state in Spark's state store and run in update mode: each micro-batch
-  writes only the keys it changed, into a folder named by its batch id
-  (overwritten if the batch is replayed), and the current table is the row
-  of the newest batch per key;
+* running counts (roads per tile) keep the keys seen so far and what each
+  micro-batch adds in folders named by batch id, overwritten when a batch is
+  replayed; the current counts are the sums. Spark's state store is not used:
+  each of its tasks reports on all state partitions, so that traffic to the driver grows with their square;
 * append jobs write through the file sink, which commits each micro-batch
   exactly once;
 * jobs writing two outputs per batch use ``foreachBatch`` into folders named
@@ -24,7 +23,6 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from geoweave import functions as G
 from geoweave.operators import quarantine as Q
@@ -81,15 +79,6 @@ def _run(writer, checkpoint: str) -> None:
 BATCH = "_batch"
 
 
-def _changes_into(path: str):
-    """foreachBatch sink: the batch's changed rows into ``path/_batch=<id>``, idempotently."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
-
-    return write
-
-
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """Rows stored at ``path``, or no rows of ``schema`` when nothing was ever written."""
     try:
@@ -100,15 +89,6 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def current_from_changes(spark: SparkSession, path: str, key: str, schema) -> DataFrame:
-    """The newest changed row per key over all committed batches."""
-    columns = schema.fieldNames()
-    with_batch = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
-    changes = _read_or_empty(spark, path, with_batch)
-    newest = changes.groupBy(key).agg(F.max(F.struct(F.col(BATCH), *[F.col(c) for c in columns if c != key])).alias("_v"))
-    return newest.select(key, *[F.col("_v").getField(c).alias(c) for c in columns if c != key]).select(*columns)
-
-
 def cut_block_stream_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current cut-block layer kept up to date from streamed deliveries.
 
@@ -149,18 +129,30 @@ def cut_block_stream_habitat_overlay(spark: SparkSession, base_dir: str) -> Data
 
 
 def road_tile_stream_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Running per-tile counts of distinct roads, their km and the busiest licensee's roads."""
+    """Running per-tile counts of distinct roads, their km and the busiest licensee's roads.
+
+    Each micro-batch stores the roads that no earlier one had, and what these add to their tiles.
+    """
     folder = _folder(spark, base_dir, "road_tiles")
-    roads = stream_source(spark, base_dir, "roads").dropDuplicates(["INTEGRATED_ROADS_ID"])
-    length = F.coalesce(G.length(G.from_wkb("SHAPE")), F.lit(0.0))
-    counts = roads.groupBy("MAP_TILE").agg(
-        F.count(F.lit(1)).alias("ROADS"),
-        (F.sum(length) / 1_000.0).alias("KM"),
-        F.sum(F.when(F.col("CLIENT_NUMBER") == BUSY_CLIENT, 1).otherwise(0)).cast("bigint").alias("HOT_CLIENT_ROADS"),
-    )
-    _run(counts.writeStream.outputMode("update").foreachBatch(_changes_into(f"{folder}/changes")),
-         f"{folder}/_checkpoint_changes")
-    return current_from_changes(spark, f"{folder}/changes", "MAP_TILE", counts.schema)
+    seen_schema = "ROAD long, MAP_TILE string, METRES double, HOT boolean, _batch int"
+    added_schema = "MAP_TILE string, ROADS long, METRES double, HOT_CLIENT_ROADS long, _batch int"
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        roads = batch.dropDuplicates(["INTEGRATED_ROADS_ID"]).withColumnRenamed("INTEGRATED_ROADS_ID", "ROAD")
+        if batch_id:
+            seen = _read_or_empty(session, f"{folder}/seen", seen_schema).where(F.col(BATCH) < batch_id).select(F.col("ROAD").alias("_seen"))
+            roads = roads.join(seen, F.col("ROAD").eqNullSafe(F.col("_seen")), "left_anti")
+        length = F.coalesce(G.length(G.from_wkb("SHAPE")), F.lit(0.0))
+        new = f"{folder}/seen/{BATCH}={batch_id}"
+        roads.select("ROAD", "MAP_TILE", length.alias("METRES"), (F.col("CLIENT_NUMBER") == BUSY_CLIENT).alias("HOT")).write.mode("overwrite").parquet(new)
+        added = session.read.parquet(new).groupBy("MAP_TILE").agg(
+            F.count(F.lit(1)).alias("ROADS"), F.sum("METRES").alias("METRES"), F.count_if("HOT").alias("HOT_CLIENT_ROADS"))
+        added.write.mode("overwrite").parquet(f"{folder}/added/{BATCH}={batch_id}")
+
+    _run(stream_source(spark, base_dir, "roads").writeStream.foreachBatch(count), f"{folder}/_checkpoint_added")
+    return _read_or_empty(spark, f"{folder}/added", added_schema).groupBy("MAP_TILE").agg(
+        F.sum("ROADS").alias("ROADS"), (F.sum("METRES") / 1_000.0).alias("KM"), F.sum("HOT_CLIENT_ROADS").alias("HOT_CLIENT_ROADS"))
 
 
 def stream_geometry_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

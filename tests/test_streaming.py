@@ -109,3 +109,15 @@ def test_tables_of_many_files_stream_to_the_same_rows(spark, sf001, tmp_path):
     assert tiles == {r.MAP_TILE: (r.ROADS, round(r.KM, 6), r.HOT_CLIENT_ROADS) for r in jobs.road_tile_stream_counts(spark, sf001).collect()}
     assert rows(jobs.cut_block_stream_habitat_overlay(spark, base)) == rows(analyses.join_intersects_pairs(spark, sf001))
     assert max(int(p.rsplit("/", 1)[1]) for p in glob.glob(jobs._folder(spark, base, "*") + "/_checkpoint*/commits/[0-9]*")) < jobs.BATCHES
+
+
+def test_tile_counts_ignore_roads_delivered_before(spark, sf001, tmp_path):
+    base = str(tmp_path / "feed")
+    roads = spark.read.parquet(f"{sf001}/roads.parquet")
+    want = {r.MAP_TILE: (r.ROADS, round(r.KM, 6), r.HOT_CLIENT_ROADS) for r in jobs.road_tile_stream_counts(spark, sf001).collect()}
+    for part in (roads.where("INTEGRATED_ROADS_ID % 3 = 0"), roads, roads.where("INTEGRATED_ROADS_ID % 2 = 0")):
+        part.coalesce(1).write.mode("append").parquet(f"{base}/roads.parquet")
+        counts = jobs.road_tile_stream_counts(spark, base)
+    assert {r.MAP_TILE: (r.ROADS, round(r.KM, 6), r.HOT_CLIENT_ROADS) for r in counts.collect()} == want
+    # Tasks of a state store report on all its partitions, so what the driver gets would grow with their square.
+    assert not glob.glob(jobs._folder(spark, base, "road_tiles") + "/_checkpoint*/state")
